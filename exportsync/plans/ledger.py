@@ -23,7 +23,7 @@ EVENT_DDL = ("run_id bigint, job_name string, status string, at timestamp, "
 LEDGER_COLUMNS = ["id", "job_name", "status", "started_at", "finished_at", "row_count", "error"]
 
 
-def fold_run_events(events: DataFrame) -> DataFrame:
+def fold_run_events(events: DataFrame, distinct: bool = True) -> DataFrame:
     """One ledger row per run_id.
 
     Exact duplicate events count once.  ``started_at`` is the earliest
@@ -33,7 +33,9 @@ def fold_run_events(events: DataFrame) -> DataFrame:
     partial results map-side, so replayed or bursty runs do not skew it.
     """
     ev = events.select("run_id", "job_name", "status", "at",
-                       F.col("row_count").cast("bigint").alias("row_count"), "error").distinct()
+                       F.col("row_count").cast("bigint").alias("row_count"), "error")
+    if distinct:
+        ev = ev.distinct()
     is_end = F.col("status").isin("success", "error")
     end_rank = F.struct(F.col("at"), (F.col("status") == "error").alias("err"),
                         F.col("row_count"), F.col("error"))

@@ -59,13 +59,26 @@ class TableStore:
             raise FileNotFoundError(f"table {name} has no version under {self.root}")
         return self.spark.read.parquet(self.version_path(name, versions[-1]))
 
-    def write(self, name: str, df: DataFrame) -> DataFrame:
-        """Write ``df`` as the next version of ``name`` and return it read back."""
+    def write(self, name: str, df: DataFrame, version: int | None = None) -> DataFrame:
+        """Write ``df`` as version ``version`` of ``name`` (default: the next
+        one) and return it read back.  Writing a version that is already
+        complete does nothing, so a replayed stream batch that names its
+        version by batch id is idempotent."""
         versions = self.versions(name)
-        path = self.version_path(name, (versions[-1] + 1) if versions else 1)
-        df.write.mode("errorifexists").parquet(path)
+        if version is None:
+            version = (versions[-1] + 1) if versions else 1
+        path = self.version_path(name, version)
+        if version not in versions:
+            df.write.mode("overwrite").parquet(path)
         return self.spark.read.parquet(path)
 
+    def read_before(self, name: str, version: int) -> DataFrame:
+        """The newest complete version of ``name`` older than ``version``."""
+        older = [v for v in self.versions(name) if v < version]
+        if not older:
+            return self.read(name)
+        return self.spark.read.parquet(self.version_path(name, older[-1]))
+
     def register(self, name: str) -> None:
         """Expose the newest version as a temporary view named ``name``."""
         self.read(name).createOrReplaceTempView(name)
