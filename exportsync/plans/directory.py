@@ -89,3 +89,32 @@ def directory_load(spark: SparkSession, folder: str, write: bool = True,
     for w in winners[1:]:
         out = out.unionByName(w)
     return out
+
+
+# Reference SQL (DuckDB) for the snapshot choice; tests compare with it.
+
+_SNAPSHOT_FILES_SQL = """
+  SELECT export_id, path, modified_at, folder,
+         CASE WHEN starts_with(name, 'appointments_') AND suffix(name, '.csv') THEN 'appointments'
+              WHEN starts_with(name, 'customers_') AND suffix(name, '.csv') THEN 'customers'
+              WHEN starts_with(name, 'payments_') AND suffix(name, '.csv') THEN 'payments'
+         END AS entity
+  FROM (SELECT export_id, path, modified_at,
+               regexp_extract(path, '^(.*)/[^/]*$', 1) AS folder,
+               regexp_extract(path, '([^/]*)$', 1) AS name FROM export_files)
+"""
+
+LATEST_SNAPSHOT_SQL = f"""
+SELECT folder, entity, export_id, path, modified_at FROM (
+  SELECT *, row_number() OVER (PARTITION BY folder, entity
+                               ORDER BY modified_at DESC, path DESC, export_id DESC) AS rn
+  FROM ({_SNAPSHOT_FILES_SQL}) WHERE entity IS NOT NULL) WHERE rn = 1
+"""
+
+SNAPSHOT_SINCE_SQL = f"""
+SELECT folder, entity, export_id, path, modified_at FROM (
+  SELECT *, row_number() OVER (PARTITION BY folder, entity
+                               ORDER BY modified_at DESC, path DESC, export_id DESC) AS rn
+  FROM ({_SNAPSHOT_FILES_SQL})
+  WHERE entity IS NOT NULL AND modified_at >= TIMESTAMPTZ '2025-01-01 00:00:00+00') WHERE rn = 1
+"""

@@ -157,3 +157,34 @@ def conform_to_table(spark: SparkSession, folder: str, source_tz: str = "UTC",
     store.write("appointment_rejects", conformed.where(F.col("rejected")))
     return conformed.select("export_id", "line_no", "id", "starts_at", "rejected")
 
+
+
+# Reference SQL (DuckDB) for two of the jobs above; tests compare with it.
+
+STANDARDIZE_AMOUNTS_SQL = r"""
+WITH t AS (
+  SELECT export_id, line_no, 'total_amount' AS "column", total_amount AS text FROM payment_exports
+  UNION ALL SELECT export_id, line_no, 'paid_amount', paid_amount FROM payment_exports
+  UNION ALL SELECT export_id, line_no, 'due_amount', due_amount FROM payment_exports)
+SELECT export_id, line_no, "column", text,
+  CASE WHEN regexp_full_match(text, '[0-9]+\.?[0-9]*|\.[0-9]+')
+       THEN TRY_CAST(text AS DECIMAL(38, 9)) END AS default_value,
+  CASE WHEN regexp_full_match(text, '\$?-?([0-9]+|[0-9]{1,3}(\.[0-9]{3})+)')
+       THEN TRY_CAST(replace(replace(text, '$', ''), '.', '') AS DECIMAL(38, 9)) END AS locale_value
+FROM t
+"""
+
+NORMALIZE_HEADERS_SQL = """
+WITH h AS (
+  SELECT export_id,
+         string_split(CASE WHEN starts_with(header_line, chr(65279)) THEN substr(header_line, 2)
+                           ELSE header_line END, ',') AS parts
+  FROM export_files),
+p AS (SELECT export_id, unnest(parts) AS header, unnest(generate_series(1, len(parts))) AS col_no
+      FROM h),
+n AS (SELECT export_id, CAST(col_no AS INTEGER) AS col_no, header,
+             replace(lower(trim(header)), ' ', '_') AS name FROM p)
+SELECT export_id, col_no, header, name,
+       col_no = max(col_no) OVER (PARTITION BY export_id, name) AS kept
+FROM n
+"""

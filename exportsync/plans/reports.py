@@ -160,3 +160,55 @@ def export_reject_report(spark: SparkSession, folder: str, source_tz: str = "UTC
     return (per_file.join(files, "export_id")
             .select("export_id", "path", *[F.col(c).cast("bigint") for c in
                                           ("rows", "rejected", "null_dates", "hashed_ids")]))
+
+
+# Reference SQL (DuckDB, tables as views under their names) stating what the
+# reports above return; tests compare the Spark jobs with it.
+
+ENTITY_COUNTS_SQL = """
+SELECT 'appointments' AS entity, count(*) AS rows FROM appointment_state
+UNION ALL SELECT 'customers', count(*) FROM customer_state
+UNION ALL SELECT 'payments', count(*) FROM payment_state
+"""
+
+RECENT_APPOINTMENTS_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY created_at DESC NULLS LAST, id) AS INTEGER) AS rank,
+       id, customer_name, customer_email, service_name, starts_at, status
+FROM appointment_state ORDER BY created_at DESC NULLS LAST, id LIMIT 10
+"""
+
+RECENT_PAYMENTS_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY created_at DESC NULLS LAST, id) AS INTEGER) AS rank,
+       id, appointment_id, amount, currency, status, method, paid_at
+FROM payment_state ORDER BY created_at DESC NULLS LAST, id LIMIT 10
+"""
+
+RECENT_CUSTOMERS_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY created_at DESC NULLS LAST, id) AS INTEGER) AS rank,
+       id, name, email, phone, status
+FROM customer_state ORDER BY created_at DESC NULLS LAST, id LIMIT 10
+"""
+
+RUN_LEDGER_SQL = """
+WITH ev AS (SELECT DISTINCT run_id, job_name, status, "at", row_count, error FROM run_events),
+starts AS (
+  SELECT run_id, min("at") AS started_at, arg_min(job_name, "at") AS job_name
+  FROM ev WHERE status = 'running' GROUP BY run_id),
+ends AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY run_id ORDER BY "at" DESC, (status = 'error') DESC,
+                                 row_count DESC NULLS LAST, error DESC NULLS LAST) AS rn
+    FROM ev WHERE status IN ('success', 'error')) WHERE rn = 1)
+SELECT r.run_id AS id, coalesce(s.job_name, e.job_name) AS job_name,
+       coalesce(e.status, 'running') AS status, s.started_at, e."at" AS finished_at,
+       CASE WHEN e.status = 'success' THEN coalesce(e.row_count, 0) END AS row_count,
+       CASE WHEN e.status = 'error' THEN e.error END AS error
+FROM (SELECT DISTINCT run_id FROM ev) r
+LEFT JOIN starts s USING (run_id) LEFT JOIN ends e USING (run_id)
+"""
+
+RECENT_RUNS_SQL = f"""
+WITH ledger AS ({RUN_LEDGER_SQL})
+SELECT CAST(row_number() OVER (ORDER BY started_at DESC NULLS LAST, id) AS INTEGER) AS rank, *
+FROM ledger ORDER BY started_at DESC NULLS LAST, id LIMIT 10
+"""

@@ -18,11 +18,15 @@ TABLE_DDL: dict[str, str] = {
                  "finished_at timestamp, row_count bigint, error string"),
 }
 
+def column_names(ddl: str) -> list[str]:
+    """Column names of a flat DDL schema, read without a session."""
+    return [part.strip().split(" ")[0] for part in ddl.split(", ")]
+
+
 # Business columns each load overwrites on a key match: every column but the
 # key and the audit timestamps.
 UPDATE_COLUMNS: dict[str, list[str]] = {
-    name: [f.name for f in StructType.fromDDL(ddl).fields
-           if f.name not in ("id", "created_at", "updated_at")]
+    name: [c for c in column_names(ddl) if c not in ("id", "created_at", "updated_at")]
     for name, ddl in TABLE_DDL.items() if name != "job_runs"
 }
 

@@ -49,15 +49,36 @@ class TableStore:
     def exists(self, name: str) -> bool:
         return bool(self.versions(name))
 
+    def schema_path(self, name: str) -> str:
+        return f"{self.root}/{name}/_schema.ddl"
+
+    def declared_schema(self, name: str) -> str | None:
+        """The DDL schema declared for ``name`` (see ``declare``), if any."""
+        jvm, fs = self._fs()
+        path = jvm.org.apache.hadoop.fs.Path(self.schema_path(name))
+        if not fs.exists(path):
+            return None
+        return self.spark.read.text(self.schema_path(name)).first()[0]
+
+    def declare(self, name: str, ddl: str) -> None:
+        """Declare the schema of ``name``.  Readers use it, so a column added
+        here reads as null in files written before, with no data rewritten."""
+        self.spark.createDataFrame([(ddl,)], "value string").coalesce(1) \
+            .write.mode("overwrite").text(self.schema_path(name))
+
     def read(self, name: str) -> DataFrame:
         """The newest version of ``name``; an empty table of the known schema
         when nothing was written yet."""
         versions = self.versions(name)
+        ddl = self.declared_schema(name)
         if not versions:
+            if ddl:
+                return self.spark.createDataFrame([], ddl)
             if name in TABLE_DDL:
                 return empty_table(self.spark, name)
             raise FileNotFoundError(f"table {name} has no version under {self.root}")
-        return self.spark.read.parquet(self.version_path(name, versions[-1]))
+        reader = self.spark.read.schema(ddl) if ddl else self.spark.read
+        return reader.parquet(self.version_path(name, versions[-1]))
 
     def write(self, name: str, df: DataFrame, version: int | None = None) -> DataFrame:
         """Write ``df`` as version ``version`` of ``name`` (default: the next
