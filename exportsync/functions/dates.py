@@ -7,45 +7,38 @@ from pyspark.sql import functions as F
 
 from exportsync.functions.text import collapse_ws, col_
 
-# The accepted formats, tried in this order, as strptime-style patterns:
-# %d/%m/%Y %H:%M, %d-%m-%Y %H:%M, %Y-%m-%d %H:%M:%S, %Y-%m-%d %H:%M, %Y-%m-%d,
-# %d/%m/%Y, %d-%m-%Y.  Day, month, hour, minute and second take one or two
-# digits and the year exactly four.  Each entry is the whole-text pattern and
-# the order of its groups.
-DATE_FORMATS: list[tuple[str, tuple[str, ...]]] = [
-    (r"^(\d{1,2})/(\d{1,2})/(\d{4}) (\d{1,2}):(\d{1,2})$", ("d", "M", "y", "H", "m")),
-    (r"^(\d{1,2})-(\d{1,2})-(\d{4}) (\d{1,2}):(\d{1,2})$", ("d", "M", "y", "H", "m")),
-    (r"^(\d{4})-(\d{1,2})-(\d{1,2}) (\d{1,2}):(\d{1,2}):(\d{1,2})$", ("y", "M", "d", "H", "m", "s")),
-    (r"^(\d{4})-(\d{1,2})-(\d{1,2}) (\d{1,2}):(\d{1,2})$", ("y", "M", "d", "H", "m")),
-    (r"^(\d{4})-(\d{1,2})-(\d{1,2})$", ("y", "M", "d")),
-    (r"^(\d{1,2})/(\d{1,2})/(\d{4})$", ("d", "M", "y")),
-    (r"^(\d{1,2})-(\d{1,2})-(\d{4})$", ("d", "M", "y")),
+# The accepted formats, tried in this order, as Spark datetime patterns with
+# the whole-text shape each must have: day, month, hour, minute and second
+# take one or two digits and the year exactly four.  The shapes are
+# disjoint, so at most one format applies to a text.
+DATE_FORMATS: list[tuple[str, str]] = [
+    ("d/M/yyyy H:m", r"^\d{1,2}/\d{1,2}/\d{4} \d{1,2}:\d{1,2}$"),
+    ("d-M-yyyy H:m", r"^\d{1,2}-\d{1,2}-\d{4} \d{1,2}:\d{1,2}$"),
+    ("yyyy-M-d H:m:s", r"^\d{4}-\d{1,2}-\d{1,2} \d{1,2}:\d{1,2}:\d{1,2}$"),
+    ("yyyy-M-d H:m", r"^\d{4}-\d{1,2}-\d{1,2} \d{1,2}:\d{1,2}$"),
+    ("yyyy-M-d", r"^\d{4}-\d{1,2}-\d{1,2}$"),
+    ("d/M/yyyy", r"^\d{1,2}/\d{1,2}/\d{4}$"),
+    ("d-M-yyyy", r"^\d{1,2}-\d{1,2}-\d{4}$"),
 ]
 
-_ISO = (r"^(\d{4})-(\d{2})-(\d{2})T(\d{2}):(\d{2})(?::(\d{2})(\.\d+)?)?"
-        r"(Z|[+-]\d{2}:?\d{2})?$")
-
-
-def _one_format(text: Column, pattern: str, order: tuple[str, ...], tz: str) -> Column:
-    parts = {k: F.regexp_extract(text, pattern, i + 1).try_cast("int")
-             for i, k in enumerate(order)}
-    zero = F.lit(0)
-    h, m, s = parts.get("H", zero), parts.get("m", zero), parts.get("s", zero)
-    valid = (text.rlike(pattern) & h.between(0, 23) & m.between(0, 59) & s.between(0, 59))
-    ts = F.try_make_timestamp(parts["y"], parts["M"], parts["d"], h, m, s.try_cast("decimal(16,6)"),
-                              F.lit(tz))
-    return F.when(valid, ts)
+_ISO_SHAPE = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}(:\d{2}(\.\d{1,9})?)?(Z|[+-]\d{2}:?\d{2})?$"
+_ISO_PATTERN = "yyyy-MM-dd'T'HH:mm[:ss[.SSSSSSSSS]]XXX"
 
 
 def standardize_timestamp(c: Column | str, source_tz: str = "UTC") -> Column:
     """Parse date text by the accepted formats; null when none matches.
 
-    The text is stripped and inner white space collapsed first; the first
-    format giving a valid calendar date and time wins.  Text carries no zone
-    and is read in ``source_tz``.
+    The text is stripped and inner white space collapsed first.  Parsing is
+    strict: an impossible date (31/02) or time (24:00) gives null.  Text
+    carries no zone and is read in ``source_tz``, whatever the session zone.
     """
     text = collapse_ws(col_(c))
-    return F.coalesce(*[_one_format(text, p, o, source_tz) for p, o in DATE_FORMATS])
+    zoned = F.concat(text, F.lit(f" {source_tz}"))
+    out = None
+    for pattern, shape in DATE_FORMATS:
+        parsed = F.try_to_timestamp(zoned, F.lit(f"{pattern} VV"))
+        out = F.when(text.rlike(shape), parsed) if out is None else out.when(text.rlike(shape), parsed)
+    return out
 
 
 def iso_timestamp(c: Column | str) -> Column:
@@ -55,16 +48,12 @@ def iso_timestamp(c: Column | str) -> Column:
     text without one is read as UTC.
     """
     text = collapse_ws(col_(c))
-    g = [F.regexp_extract(text, _ISO, i) for i in range(1, 9)]
-    zone = F.when(g[7].isin("", "Z"), F.lit("+00:00")).otherwise(
-        F.regexp_replace(g[7], r"^([+-]\d{2}):?(\d{2})$", "$1:$2"))
-    seconds = F.concat(F.when(g[5] == "", F.lit("0")).otherwise(g[5]), g[6]).try_cast("decimal(16,6)")
-    hour, minute = g[3].try_cast("int"), g[4].try_cast("int")
-    valid = text.rlike(_ISO) & hour.between(0, 23) & minute.between(0, 59) & (seconds < 60)
-    return F.when(valid, F.try_make_timestamp(g[0].try_cast("int"), g[1].try_cast("int"), g[2].try_cast("int"),
-                                              hour, minute, seconds, zone))
+    with_zone = F.when(text.rlike(r"(Z|[+-]\d{2}:?\d{2})$"), text).otherwise(F.concat(text, F.lit("Z")))
+    colon_offset = F.regexp_replace(with_zone, r"([+-]\d{2})(\d{2})$", "$1:$2")
+    return F.when(text.rlike(_ISO_SHAPE), F.try_to_timestamp(colon_offset, F.lit(_ISO_PATTERN)))
 
 
 def utc_date(c: Column | str) -> Column:
     """Calendar date of an instant in UTC, whatever the session zone."""
-    return F.date_from_unix_date(F.floor(F.unix_micros(col_(c)) / F.lit(86_400_000_000)).try_cast("int"))
+    return F.date_from_unix_date(
+        F.floor(F.unix_micros(col_(c)) / F.lit(86_400_000_000)).cast("int"))

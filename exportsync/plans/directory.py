@@ -54,7 +54,7 @@ def newest_rows(spark: SparkSession, folder: str, entity: str, chosen: DataFrame
     against the (small, broadcast) choice."""
     cells_table, _, mapper = ENTITY_TABLES[entity]
     files = chosen.where(F.col("entity") == entity).select("export_id", "path", "modified_at")
-    cells = read_table(spark, folder, cells_table).join(
+    cells = read_table(spark, folder, cells_table, spread=True).join(
         broadcast_if_small(files.select("export_id")), "export_id", "left_semi")
     if entity == "appointments":
         records = records_by_header(cells, listing(spark, folder))

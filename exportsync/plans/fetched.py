@@ -31,7 +31,7 @@ SOURCE_PRIORITY = ("csv", "json")
 
 
 def _bodies(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, "http_bodies")
+    return read_table(spark, folder, "http_bodies", spread=True)
 
 
 def csv_payload_rows(spark: SparkSession, folder: str) -> DataFrame:

@@ -14,7 +14,7 @@ def listing(spark: SparkSession, folder: str) -> DataFrame:
 def appointment_records(spark: SparkSession, folder: str,
                         hyphen_to_underscore: bool = False) -> DataFrame:
     """Appointment export rows named by their file's own header line."""
-    return records_by_header(read_table(spark, folder, "appointment_exports"),
+    return records_by_header(read_table(spark, folder, "appointment_exports", spread=True),
                              listing(spark, folder), hyphen_to_underscore)
 
 
@@ -22,12 +22,12 @@ def customer_records(spark: SparkSession, folder: str, ordered: bool = False,
                      hyphen_to_underscore: bool = False) -> DataFrame:
     """Customer export rows named by the table's columns; ``ordered`` adds
     each file's path and modification time."""
-    return records_by_columns(read_table(spark, folder, "customer_exports"),
+    return records_by_columns(read_table(spark, folder, "customer_exports", spread=True),
                               listing(spark, folder) if ordered else None, hyphen_to_underscore)
 
 
 def payment_records(spark: SparkSession, folder: str, ordered: bool = False,
                     hyphen_to_underscore: bool = False) -> DataFrame:
     """Payment export rows named by the table's columns."""
-    return records_by_columns(read_table(spark, folder, "payment_exports"),
+    return records_by_columns(read_table(spark, folder, "payment_exports", spread=True),
                               listing(spark, folder) if ordered else None, hyphen_to_underscore)

@@ -16,7 +16,7 @@ from exportsync.sources.exports import read_table
 
 
 def _grid(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, "sheet_cells")
+    return read_table(spark, folder, "sheet_cells", spread=True)
 
 
 def sheet_header_rows(spark: SparkSession, folder: str) -> DataFrame:

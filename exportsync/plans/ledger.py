@@ -9,6 +9,7 @@ set of events into one ledger row per run.
 
 from __future__ import annotations
 
+import json
 import time
 import traceback
 import uuid
@@ -64,7 +65,12 @@ def new_run_id() -> int:
 
 
 class RunLedger:
-    """Appends run events as Parquet below ``root`` and folds them on read."""
+    """Appends run events below ``root`` and folds them on read.
+
+    Each event is one small JSON file written by the driver through the
+    cluster's file system API (no Spark job), named by run, status and a
+    random suffix so concurrent or replayed runs never overwrite each other.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -72,15 +78,26 @@ class RunLedger:
 
     def _append(self, run_id: int, job_name: str, status: str, row_count: int | None = None,
                 error: str | None = None, at: datetime | None = None) -> None:
-        at = at or datetime.now(timezone.utc)
-        row = [(run_id, job_name, status, at, row_count, error)]
-        self.spark.createDataFrame(row, EVENT_DDL).coalesce(1).write.mode("append").parquet(self.path)
+        at = (at or datetime.now(timezone.utc)).astimezone(timezone.utc)
+        event = {"run_id": run_id, "job_name": job_name, "status": status,
+                 "at": at.strftime("%Y-%m-%dT%H:%M:%S.%fZ"), "row_count": row_count,
+                 "error": error}
+        jvm = self.spark._jvm
+        name = f"{self.path}/{run_id}-{status}-{uuid.uuid4().hex[:8]}.json"
+        target = jvm.org.apache.hadoop.fs.Path(name)
+        fs = target.getFileSystem(self.spark._jsc.hadoopConfiguration())
+        stream = fs.create(target, False)
+        try:
+            stream.write(bytearray((json.dumps(event) + "\n").encode("utf-8")))
+        finally:
+            stream.close()
 
     def events(self) -> DataFrame:
-        try:
-            return self.spark.read.schema(EVENT_DDL).parquet(self.path)
-        except Exception:
+        jvm = self.spark._jvm
+        folder = jvm.org.apache.hadoop.fs.Path(self.path)
+        if not folder.getFileSystem(self.spark._jsc.hadoopConfiguration()).exists(folder):
             return self.spark.createDataFrame([], EVENT_DDL)
+        return self.spark.read.schema(EVENT_DDL).json(self.path)
 
     def ledger(self) -> DataFrame:
         return fold_run_events(self.events())

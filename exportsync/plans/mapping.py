@@ -47,7 +47,7 @@ def first_nonempty_field(spark: SparkSession, folder: str) -> DataFrame:
 
 def standardize_timestamps(spark: SparkSession, folder: str, source_tz: str = "UTC") -> DataFrame:
     """The appointment date text parsed by the accepted formats."""
-    return read_table(spark, folder, "appointment_exports").select(
+    return read_table(spark, folder, "appointment_exports", spread=True).select(
         "export_id", "line_no", "date", standardize_timestamp("date", source_tz).alias("parsed"))
 
 
@@ -75,7 +75,7 @@ AMOUNT_COLUMNS = ("total_amount", "paid_amount", "due_amount")
 
 def standardize_amounts(spark: SparkSession, folder: str) -> DataFrame:
     """Payment amount text in the default and in the locale mode."""
-    payments = read_table(spark, folder, "payment_exports")
+    payments = read_table(spark, folder, "payment_exports", spread=True)
     cells = F.array(*[F.struct(F.lit(c).alias("column"), F.col(c).alias("text"))
                       for c in AMOUNT_COLUMNS])
     return (payments.select("export_id", "line_no", F.inline(cells))

@@ -26,9 +26,20 @@ KEY_COLUMNS = ("export_id", "line_no")
 ORDER_COLUMNS = ("modified_at", "path", "export_id", "line_no")
 
 
-def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """One Parquet table ``<folder>/<name>.parquet``."""
-    return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+def read_table(spark: SparkSession, folder: str, name: str, spread: bool = False) -> DataFrame:
+    """One Parquet table ``<folder>/<name>.parquet``.
+
+    With ``spread``, a table whose files give fewer splits than the cluster
+    has cores is redistributed round-robin first, so that the per-row work
+    of mapping (regular expressions, hashing, JSON) uses every core.  A large
+    table already has more splits than cores and is read as it is.
+    """
+    df = spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+    if spread:
+        cores = spark.sparkContext.defaultParallelism
+        if df.rdd.getNumPartitions() < cores:
+            df = df.repartition(cores)
+    return df
 
 
 def header_names(header_line: Column | str, hyphen_to_underscore: bool = False) -> Column:
