@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from exportsync.schemas import TABLE_DDL
+from exportsync.schemas import TABLE_DDL, empty_frame
 from exportsync.sources.store import TableStore
 
 EXPECTED_TABLES = ("leads", "appointments", "customers", "payments", "job_runs")
@@ -65,7 +65,7 @@ def evolve_table_schema(store: TableStore,
             fields = list(want.fields)
         new_ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in fields)
         if not store.exists(name):
-            store.write(name, spark.createDataFrame([], new_ddl))
+            store.write(name, empty_frame(spark, new_ddl))
         if len(fields) > len(had) or store.declared_schema(name) != new_ddl:
             store.declare(name, new_ddl)
         rows += [(name, f.name, f.dataType.simpleString(), f.name in had) for f in fields]
@@ -81,7 +81,7 @@ def reset_tables(store: TableStore, tables: Sequence[str] = BOOKING_TABLES,
     """
     spark = store.spark
     for name in tables:
-        store.write(name, spark.createDataFrame([], store.read(name).schema))
+        store.write(name, empty_frame(spark, store.read(name).schema))
     counts = _counts(store, [t for t in report if store.exists(t)])
     flags = spark.createDataFrame([(t, t in tables) for t in report], "table string, emptied boolean")
     out = flags.join(counts, "table", "left").select(

@@ -15,7 +15,6 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from exportsync.functions.text import normalize_name
 from exportsync.functions.urls import site
 from exportsync.operators import profiles
 from exportsync.operators.conform import conform_timestamp
@@ -24,7 +23,8 @@ from exportsync.operators.joins import broadcast_if_small
 from exportsync.plans.loads import APPOINTMENT_OUT, RUN_TS, _store, load_table
 from exportsync.schemas import UPDATE_COLUMNS
 from exportsync.sources import bodies as B
-from exportsync.sources.exports import fields_map, read_table, winning_layout
+from exportsync.session import cut_lineage
+from exportsync.sources.exports import read_table
 from exportsync.sources.links import export_links
 
 SOURCE_PRIORITY = ("csv", "json")
@@ -73,17 +73,21 @@ def export_link_extract(spark: SparkSession, folder: str, page: str = "agenda")
 
 # ------------------------------------------------------------ source choice
 
-def source_rows(bodies: DataFrame) -> DataFrame:
-    """Candidate appointment rows of every source: ``(site, source,
-    priority, body_id, row_no)``."""
-    csv = (B.csv_payload_rows(bodies).where(F.col("row_no") > 0)
-           .select("body_id", "row_no", F.lit("csv").alias("source")))
-    js = B.json_items(bodies).select("body_id", F.col("item_no").alias("row_no"),
-                                     F.lit("json").alias("source"))
-    sites = bodies.select("body_id", site(F.col("url")).alias("site"))
-    rows = csv.unionByName(js).join(sites, "body_id")
+def source_candidates(bodies: DataFrame) -> DataFrame:
+    """Every candidate appointment row of every source, parsed once:
+    ``(site, source, priority, body_id, row_no, fetched_at, names, fields,
+    item)``.  CSV rows are the data records of CSV bodies, named by their
+    body's header (``names``, ``fields``); JSON rows are the items of JSON
+    bodies (``item``, a variant)."""
+    csv = (B.csv_named_rows(bodies, carry=["url", "fetched_at"])
+           .withColumn("source", F.lit("csv")))
+    js = (B.json_items(bodies).withColumnRenamed("item_no", "row_no")
+          .withColumn("source", F.lit("json")))
+    rows = csv.unionByName(js, allowMissingColumns=True)
     priority = F.array_position(F.array(*[F.lit(s) for s in SOURCE_PRIORITY]), F.col("source"))
-    return rows.withColumn("priority", priority.cast("int"))
+    return rows.select(site(F.col("url")).alias("site"), "source",
+                       priority.cast("int").alias("priority"), "body_id", "row_no", "fetched_at",
+                       "names", "fields", "item")
 
 
 def chosen_sources(rows: DataFrame, explicit: str | None = None) -> DataFrame:
@@ -102,50 +106,47 @@ def pick_sources(rows: DataFrame, explicit: str | None = None) -> DataFrame:
 
 
 def source_fallback(spark: SparkSession, folder: str, explicit: str | None = None) -> DataFrame:
-    """Per site, the rows of the first source that yields any."""
-    return pick_sources(source_rows(_bodies(spark, folder)), explicit).select(
-        "site", "source", "body_id", "row_no")
+    """Per site, the rows of the first source that yields any.
+
+    The bodies are parsed once into a checkpoint; the per-site choice and
+    the rows it keeps are both read from there."""
+    rows = cut_lineage(source_candidates(_bodies(spark, folder))
+                       .select("site", "source", "priority", "body_id", "row_no"))
+    return pick_sources(rows, explicit).select("site", "source", "body_id", "row_no")
 
 
 # ------------------------------------------------------------ booking sync
 
-def csv_records(bodies: DataFrame) -> DataFrame:
-    """CSV data rows as a record frame named by their body's header row."""
-    rows = B.csv_payload_rows(bodies)
-    names = F.transform("cells", lambda c: normalize_name(c))
-    heads = (rows.where(F.col("row_no") == 0)
-             .select("body_id", names.alias("names"))
-             .withColumn("layout", winning_layout(F.col("names"))))
-    meta = bodies.select("body_id", "fetched_at")
-    return (rows.where(F.col("row_no") > 0).join(heads, "body_id").join(meta, "body_id")
-            .select(F.col("body_id").alias("export_id"), F.col("row_no").alias("line_no"),
-                    "fetched_at", "names", fields_map(F.col("layout"), F.col("cells")).alias("fields")))
+BATCH_COLUMNS = ["body_id", "row_no", "fetched_at", "id", *B.APPOINTMENT_MEMBERS, "raw"]
 
 
-def booking_batch(bodies: DataFrame, explicit: str | None = None, source_tz: str = "UTC",
+def booking_batch(candidates: DataFrame, explicit: str | None = None, source_tz: str = "UTC",
                   rejects: list[DataFrame] | None = None) -> DataFrame:
     """Appointment rows of the chosen sources, mapped and with ids, ready to
-    deduplicate: id, business columns, raw, fetched_at, body_id, row_no."""
-    chosen = pick_sources(source_rows(bodies), explicit).select("body_id", "row_no", "source")
-    keep = broadcast_if_small(chosen.select("body_id", "source").distinct())
-
-    csv_bodies = bodies.join(keep.where(F.col("source") == "csv").select("body_id"), "body_id",
-                             "left_semi")
-    csv_mapped = profiles.map_appointments_standard(csv_records(csv_bodies), source_tz) \
-        .withColumnRenamed("export_id", "body_id").withColumnRenamed("line_no", "row_no")
-    csv_mapped = csv_mapped.join(bodies.select("body_id", "fetched_at"), "body_id")
-
-    json_bodies = bodies.join(keep.where(F.col("source") == "json").select("body_id"), "body_id",
-                              "left_semi")
-    api = B.backfill_ids(B.map_appointments_api(json_bodies))
-    conformed = conform_timestamp(api, "starts_at", source_tz)
+    deduplicate: body_id, row_no, fetched_at, id, business columns, raw.
+
+    ``candidates`` are the rows of ``source_candidates``.  CSV rows are
+    mapped by the standard profile; JSON items by member name, with natural
+    ids where theirs are missing and the start conformed, rejects (appended
+    to ``rejects``) set aside.
+    """
+    chosen = pick_sources(candidates, explicit)
+    csv = (chosen.where(F.col("source") == "csv")
+           .select(F.col("body_id").alias("export_id"), F.col("row_no").alias("line_no"),
+                   "fetched_at", "names", "fields"))
+    csv_mapped = (profiles.map_appointments_standard(csv, source_tz, extra=["fetched_at"])
+                  .withColumnRenamed("export_id", "body_id").withColumnRenamed("line_no", "row_no"))
+
+    items = (chosen.where(F.col("source") == "json")
+             .select("body_id", F.col("row_no").alias("item_no"), "fetched_at",
+                     F.lit(None).cast("string").alias("url"), "item"))
+    conformed = conform_timestamp(B.backfill_ids(B.map_items(items)), "starts_at", source_tz)
     if rejects is not None:
         rejects.append(conformed.where(F.col("rejected")).drop("_item"))
     json_mapped = (conformed.where(~F.col("rejected"))
                    .select("body_id", F.col("item_no").alias("row_no"), "fetched_at", "id",
                            *B.APPOINTMENT_MEMBERS, "raw"))
-    cols = ["body_id", "row_no", "fetched_at", "id", *B.APPOINTMENT_MEMBERS, "raw"]
-    return csv_mapped.select(*cols).unionByName(json_mapped.select(*cols))
+    return csv_mapped.select(*BATCH_COLUMNS).unionByName(json_mapped.select(*BATCH_COLUMNS))
 
 
 def booking_sync(spark: SparkSession, folder: str, explicit: str | None = None,
@@ -153,13 +154,16 @@ def booking_sync(spark: SparkSession, folder: str, explicit: str | None = None,
                  root: str | None = None) -> DataFrame:
     """Load fetched booking data into the appointments table and log the run.
 
-    Rejected JSON rows are written to ``appointment_rejects``.  When no
-    source has rows the table is left as it is.
+    The bodies are parsed once into a checkpoint in the shared folder, so
+    the source choice, the rejects, the dedupe and the merge all read parsed
+    rows and a lost executor recomputes from there.  Rejected JSON rows are
+    written to ``appointment_rejects``.  When no source has rows the table
+    is left as it is.
     """
     store, ledger = _store(spark, "booking_sync", root)
-    bodies = _bodies(spark, folder)
+    candidates = cut_lineage(source_candidates(_bodies(spark, folder)))
     rejects: list[DataFrame] = []
-    batch = booking_batch(bodies, explicit, source_tz, rejects)
+    batch = booking_batch(candidates, explicit, source_tz, rejects)
     store.write("appointment_rejects", rejects[0])
     last = dedupe_last_wins(batch, ["id"], ["fetched_at", "body_id", "row_no"])
     target = read_table(spark, folder, "appointment_state")

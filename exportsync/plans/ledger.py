@@ -19,6 +19,8 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from exportsync.schemas import empty_frame
+
 EVENT_DDL = ("run_id bigint, job_name string, status string, at timestamp, "
              "row_count bigint, error string")
 LEDGER_COLUMNS = ["id", "job_name", "status", "started_at", "finished_at", "row_count", "error"]
@@ -96,7 +98,7 @@ class RunLedger:
         jvm = self.spark._jvm
         folder = jvm.org.apache.hadoop.fs.Path(self.path)
         if not folder.getFileSystem(self.spark._jsc.hadoopConfiguration()).exists(folder):
-            return self.spark.createDataFrame([], EVENT_DDL)
+            return empty_frame(self.spark, EVENT_DDL)
         return self.spark.read.schema(EVENT_DDL).json(self.path)
 
     def ledger(self) -> DataFrame:

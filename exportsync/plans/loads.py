@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from datetime import datetime, timezone
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from exportsync.operators import profiles
@@ -55,8 +55,9 @@ def load_table(store: TableStore, ledger: RunLedger, table: str, target: DataFra
     """Merge ``batch`` into ``target``, write the next version of ``table``
     and record the run; returns the written table read back.
 
-    Rows affected (the batch's distinct keys, changed or not) are counted on
-    the written table as the rows stamped with this run's time.
+    Rows affected (the batch's distinct keys, changed or not) are the rows
+    stamped with this run's time.  They are counted by an observation while
+    the table is written, so the count costs no second pass over the table.
     """
     with ledger.run(job_name) as run:
         if supplied_only:
@@ -65,8 +66,11 @@ def load_table(store: TableStore, ledger: RunLedger, table: str, target: DataFra
             merged = merge_upsert(target, batch, ["id"],
                                   update_columns if update_columns is not None
                                   else UPDATE_COLUMNS[table], run_ts)
+        affected = Observation()
+        merged = merged.observe(
+            affected, F.count_if(F.col("updated_at") == _ts(run_ts)).alias("rows"))
         written = store.write(table, merged)
-        run.row_count = written.where(F.col("updated_at") == _ts(run_ts)).count()
+        run.row_count = int(affected.get["rows"])
     return written
 
 

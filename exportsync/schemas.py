@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 AUDIT = "created_at timestamp, updated_at timestamp"
@@ -35,5 +36,14 @@ def schema(name: str) -> StructType:
     return StructType.fromDDL(TABLE_DDL[name])
 
 
+def empty_frame(spark: SparkSession, struct: StructType | str) -> DataFrame:
+    """An empty DataFrame of ``struct``, planned in the JVM alone: an empty
+    range of one split, so no Python worker and no task per core starts."""
+    if isinstance(struct, str):
+        struct = StructType.fromDDL(struct)
+    return spark.range(0, 0, 1, 1).select(
+        *[F.lit(None).cast(f.dataType).alias(f.name) for f in struct.fields])
+
+
 def empty_table(spark: SparkSession, name: str) -> DataFrame:
-    return spark.createDataFrame([], schema(name))
+    return empty_frame(spark, schema(name))

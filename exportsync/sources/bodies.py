@@ -9,11 +9,14 @@ and unnested with ordinary array functions.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from exportsync.functions.json import variant_text
-from exportsync.functions.text import remove_bom
+from exportsync.functions.text import normalize_name, remove_bom
+from exportsync.sources.exports import fields_map, winning_layout
 
 # CSV grammar (comma separator, '"' quotes, '""' an escaped quote inside
 # quotes, quoted line breaks kept).  Possessive quantifiers keep the regex
@@ -52,21 +55,46 @@ def csv_cells(record: Column) -> Column:
     return F.transform(F.regexp_extract_all(record, F.lit(FIELD_PATTERN), 1), unquote)
 
 
-def csv_payload_rows(bodies: DataFrame) -> DataFrame:
+def _csv_texts(bodies: DataFrame, carry: Sequence[str]) -> DataFrame:
+    """Text of every body labelled CSV that is not HTML."""
+    return (bodies.where(has_type(F.col("content_type"), "text/csv"))
+            .select("body_id", *carry, body_text(F.col("body")).alias("_text"))
+            .where(~F.col("_text").startswith("<")))
+
+
+def csv_payload_rows(bodies: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     """One row per non-blank record of each CSV body:
-    ``(body_id, row_no, cells)``; row 0 is the header.
+    ``(body_id, *carry, row_no, cells)``; row 0 is the header.
 
     Bodies labelled CSV whose text starts with '<' are HTML (a login page,
     say) and give no rows.
     """
-    csv = (bodies.where(has_type(F.col("content_type"), "text/csv"))
-           .select("body_id", body_text(F.col("body")).alias("_text"))
-           .where(~F.col("_text").startswith("<")))
-    records = csv.select("body_id", F.posexplode(csv_records(F.col("_text"))).alias("row_no", "_rec"))
-    return records.select("body_id", F.col("row_no").cast("bigint"),
+    csv = _csv_texts(bodies, carry)
+    records = csv.select("body_id", *carry,
+                         F.posexplode(csv_records(F.col("_text"))).alias("row_no", "_rec"))
+    return records.select("body_id", *carry, F.col("row_no").cast("bigint"),
                           csv_cells(F.col("_rec")).alias("cells"))
 
 
+def csv_named_rows(bodies: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
+    """Data records of every CSV body named by the body's own header record:
+    ``(body_id, *carry, row_no, names, fields)`` with ``row_no > 0``.
+
+    The header is split and its winning layout resolved once per body,
+    before the records are exploded, so no join brings a header to its rows
+    and a body with many records costs one header parse.
+    """
+    recs = _csv_texts(bodies, carry).select("body_id", *carry,
+                                            csv_records(F.col("_text")).alias("_recs"))
+    named = (recs.withColumn("names", F.transform(csv_cells(F.get(F.col("_recs"), 0)),
+                                                  lambda c: normalize_name(c)))
+             .withColumn("_layout", winning_layout(F.col("names"))))
+    rows = named.select("body_id", *carry, "names", "_layout",
+                        F.posexplode("_recs").alias("row_no", "_rec")).where(F.col("row_no") > 0)
+    return rows.select("body_id", *carry, F.col("row_no").cast("bigint"), "names",
+                       fields_map(F.col("_layout"), csv_cells(F.col("_rec"))).alias("fields"))
+
+
 def parsed_json(bodies: DataFrame) -> DataFrame:
     """JSON bodies parsed to ``variant``; invalid JSON gives null."""
     return (bodies.where(has_type(F.col("content_type"), "application/json"))
@@ -105,10 +133,9 @@ def id_text(v: Column) -> Column:
     return variant_text(v)
 
 
-def keyed_items(bodies: DataFrame) -> DataFrame:
-    """Items that are non-empty objects with a non-null ``id`` member.
-    Ids "" and 0 are kept."""
-    items = json_items(bodies)
+def keyed(items: DataFrame) -> DataFrame:
+    """Items (as from ``json_items``) that are non-empty objects with a
+    non-null ``id`` member, with ``id`` as text.  Ids "" and 0 are kept."""
     is_object = F.schema_of_variant("item").startswith("OBJECT")
     ident = member(F.col("item"), "id")
     non_empty = F.size(F.coalesce(F.try_variant_get("item", "$", "map<string,variant>"),
@@ -118,18 +145,29 @@ def keyed_items(bodies: DataFrame) -> DataFrame:
             .withColumn("id", id_text(ident)))
 
 
+def keyed_items(bodies: DataFrame) -> DataFrame:
+    """Items of JSON bodies that carry an id (see ``keyed``)."""
+    return keyed(json_items(bodies))
+
+
 APPOINTMENT_MEMBERS = ("customer_name", "customer_email", "service_name", "starts_at", "status")
 
 
-def map_appointments_api(bodies: DataFrame) -> DataFrame:
-    """Appointments from JSON items by same-named members; start unparsed."""
+def map_items(items: DataFrame) -> DataFrame:
+    """Appointments from keyed JSON items by same-named members; start
+    unparsed; ``raw`` the item as JSON."""
     item = F.col("item")
-    return keyed_items(bodies).select(
+    return keyed(items).select(
         "body_id", "item_no", "fetched_at", "url", "id",
         *[variant_text(member(item, m)).alias(m) for m in APPOINTMENT_MEMBERS],
         F.to_json(item).alias("raw"), F.col("item").alias("_item"))
 
 
+def map_appointments_api(bodies: DataFrame) -> DataFrame:
+    """Appointments from the items of JSON bodies (see ``map_items``)."""
+    return map_items(json_items(bodies))
+
+
 def hash_part(v: Column) -> Column:
     """A member as hashed text: missing is '', JSON null is 'None'."""
     return (F.when(v.isNull(), F.lit("")).when(F.is_variant_null(v), F.lit("None"))

@@ -26,19 +26,33 @@ KEY_COLUMNS = ("export_id", "line_no")
 ORDER_COLUMNS = ("modified_at", "path", "export_id", "line_no")
 
 
+# Columns that identify one row of each raw input table.  Spreading a table
+# hashes on them: every row has its own key, so no value can skew a
+# partition, and the placement is the same on every retry of a lost task.
+ROW_KEYS: dict[str, tuple[str, ...]] = {
+    "appointment_exports": KEY_COLUMNS,
+    "customer_exports": KEY_COLUMNS,
+    "payment_exports": KEY_COLUMNS,
+    "sheet_cells": ("sheet_id", "row_no"),
+    "http_bodies": ("body_id",),
+}
+
+
 def read_table(spark: SparkSession, folder: str, name: str, spread: bool = False) -> DataFrame:
     """One Parquet table ``<folder>/<name>.parquet``.
 
     With ``spread``, a table whose files give fewer splits than the cluster
-    has cores is redistributed round-robin first, so that the per-row work
-    of mapping (regular expressions, hashing, JSON) uses every core.  A large
-    table already has more splits than cores and is read as it is.
+    has cores is redistributed first, hashed on its row key, so that the
+    per-row work of mapping (regular expressions, hashing, JSON) uses every
+    core.  A large table already has more splits than cores and is read as
+    it is, with no shuffle.
     """
     df = spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
     if spread:
         cores = spark.sparkContext.defaultParallelism
         if df.rdd.getNumPartitions() < cores:
-            df = df.repartition(cores)
+            keys = [k for k in ROW_KEYS.get(name, ()) if k in df.columns]
+            df = df.repartition(cores, *keys) if keys else df.repartition(cores)
     return df
 
 

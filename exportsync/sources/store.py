@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from exportsync.schemas import TABLE_DDL, empty_table
+from exportsync.schemas import TABLE_DDL, empty_frame, empty_table
 
 
 class TableStore:
@@ -58,13 +58,24 @@ class TableStore:
         path = jvm.org.apache.hadoop.fs.Path(self.schema_path(name))
         if not fs.exists(path):
             return None
-        return self.spark.read.text(self.schema_path(name)).first()[0]
+        stream = fs.open(path)
+        try:
+            data = jvm.org.apache.commons.io.IOUtils.toByteArray(stream)
+        finally:
+            stream.close()
+        return bytes(data).decode("utf-8")
 
     def declare(self, name: str, ddl: str) -> None:
         """Declare the schema of ``name``.  Readers use it, so a column added
-        here reads as null in files written before, with no data rewritten."""
-        self.spark.createDataFrame([(ddl,)], "value string").coalesce(1) \
-            .write.mode("overwrite").text(self.schema_path(name))
+        here reads as null in files written before, with no data rewritten.
+        The declaration is one small file written through the file system
+        API, with no Spark job."""
+        jvm, fs = self._fs()
+        stream = fs.create(jvm.org.apache.hadoop.fs.Path(self.schema_path(name)), True)
+        try:
+            stream.write(bytearray(ddl.encode("utf-8")))
+        finally:
+            stream.close()
 
     def read(self, name: str) -> DataFrame:
         """The newest version of ``name``; an empty table of the known schema
@@ -73,7 +84,7 @@ class TableStore:
         ddl = self.declared_schema(name)
         if not versions:
             if ddl:
-                return self.spark.createDataFrame([], ddl)
+                return empty_frame(self.spark, ddl)
             if name in TABLE_DDL:
                 return empty_table(self.spark, name)
             raise FileNotFoundError(f"table {name} has no version under {self.root}")

@@ -4,7 +4,7 @@ import json
 
 from pyspark.sql import functions as F
 
-from exportsync.plans.fetched import pick_sources, source_rows
+from exportsync.plans.fetched import pick_sources, source_candidates
 from exportsync.sources import bodies as B
 from exportsync.sources.links import export_links
 
@@ -79,10 +79,10 @@ def test_source_fallback_prefers_csv_then_json(spark):
         (4, "https://two.example/y", "application/json", json_body([{"id": 1}, {"id": 2}])),
     ])
     got = sorted((r.site, r.source, r.body_id, r.row_no)
-                 for r in pick_sources(source_rows(df)).collect())
+                 for r in pick_sources(source_candidates(df)).collect())
     assert got == [("https://one.example", "csv", 1, 1), ("https://two.example", "json", 4, 0),
                    ("https://two.example", "json", 4, 1)]
-    only_csv = pick_sources(source_rows(df), "csv").collect()
+    only_csv = pick_sources(source_candidates(df), "csv").collect()
     assert {r.site for r in only_csv} == {"https://one.example"}
 
 
