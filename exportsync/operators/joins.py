@@ -23,3 +23,26 @@ def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> Dat
     if df.limit(max_rows + 1).count() <= max_rows:
         return F.broadcast(df)
     return df
+
+
+# A key list pushed into a scan is collected on the driver and planned into
+# the query, so it is bounded too.  Parquet prunes row groups by the list's
+# values (or, for long lists, by its minimum and maximum).
+MAX_PUSHED_KEYS = 10_000
+
+
+def rows_with_keys(df: DataFrame, keys: DataFrame, column: str,
+                   max_keys: int = MAX_PUSHED_KEYS) -> DataFrame:
+    """Rows of ``df`` whose ``column`` is one of the values in ``keys``.
+
+    When ``keys`` holds at most ``max_keys`` distinct values they are pushed
+    into the scan of ``df`` as an ``IN`` filter, so row groups and files
+    holding none of them are skipped: loading the newest of thousands of
+    export files reads only that file's rows.  More keys fall back to a
+    semi-join against the (size-checked) key table.
+    """
+    distinct = keys.select(column).where(F.col(column).isNotNull()).distinct()
+    values = [r[0] for r in distinct.limit(max_keys + 1).collect()]
+    if len(values) <= max_keys:
+        return df.where(F.col(column).isin(values)) if values else df.limit(0)
+    return df.join(broadcast_if_small(distinct), column, "left_semi")

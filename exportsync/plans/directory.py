@@ -9,13 +9,13 @@ from pyspark.sql import functions as F
 
 from exportsync.operators import profiles
 from exportsync.operators.dedupe import dedupe_last_wins
-from exportsync.operators.joins import broadcast_if_small
+from exportsync.operators.joins import rows_with_keys
 from exportsync.plans.inputs import listing
 from exportsync.plans.loads import RUN_TS, _store, load_table, order_columns
 from exportsync.schemas import UPDATE_COLUMNS
-from exportsync.session import run_folder
+from exportsync.session import cut_lineage, run_folder
 from exportsync.sources import listing as L
-from exportsync.sources.exports import read_table, records_by_columns, records_by_header
+from exportsync.sources.exports import read_table, records_by_columns, records_by_header, spread_rows
 
 DEFAULT_CUTOFF = datetime(2025, 1, 1, tzinfo=timezone.utc)
 
@@ -50,12 +50,12 @@ ENTITY_TABLES = {
 
 def newest_rows(spark: SparkSession, folder: str, entity: str, chosen: DataFrame) -> DataFrame:
     """Standard-mapped rows of the chosen files of one entity, with their
-    export order; the cells are filtered to those files by a semi-join
-    against the (small, broadcast) choice."""
+    export order.  The chosen file ids are pushed into the cell scan, so
+    only the newest files' rows are read."""
     cells_table, _, mapper = ENTITY_TABLES[entity]
     files = chosen.where(F.col("entity") == entity).select("export_id", "path", "modified_at")
-    cells = read_table(spark, folder, cells_table, spread=True).join(
-        broadcast_if_small(files.select("export_id")), "export_id", "left_semi")
+    cells = rows_with_keys(read_table(spark, folder, cells_table), files, "export_id")
+    cells = spread_rows(cells)
     if entity == "appointments":
         records = records_by_header(cells, listing(spark, folder))
     else:
@@ -73,11 +73,12 @@ def directory_load(spark: SparkSession, folder: str, write: bool = True,
     rows.
     """
     store, ledger = _store(spark, "directory_load", root)
-    chosen = L.latest_snapshot(listing(spark, folder))
+    chosen = cut_lineage(L.latest_snapshot(listing(spark, folder)))
     winners = []
     for entity, (_, state_table, _) in ENTITY_TABLES.items():
         mapped = newest_rows(spark, folder, entity, chosen)
-        last = dedupe_last_wins(mapped, ["id"], order_columns())
+        # The winning rows feed both the load and the result: keep them once.
+        last = cut_lineage(dedupe_last_wins(mapped, ["id"], order_columns()))
         if write:
             load_table(store, ledger, entity, read_table(spark, folder, state_table),
                        last.select("id", *UPDATE_COLUMNS[entity]), run_ts, f"directory_{entity}")

@@ -25,7 +25,7 @@ from exportsync.plans.inputs import appointment_records, customer_records, payme
 from exportsync.plans.ledger import RunLedger
 from exportsync.plans.reports import recent_rows
 from exportsync.schemas import UPDATE_COLUMNS, empty_table
-from exportsync.session import run_folder
+from exportsync.session import cut_lineage, run_folder
 from exportsync.sources.exports import ORDER_COLUMNS, read_table
 from exportsync.sources.store import TableStore
 
@@ -135,12 +135,17 @@ def overlapping_exports_recent_bookings(spark: SparkSession, folder: str, n: int
     ``first_ts`` and the second at ``second_ts``.
     """
     store, ledger = _store(spark, "overlapping_exports", root)
-    mapped = mapped_appointments(spark, folder)
     split = F.lit(split_ts).cast("timestamp")
+    export = (F.when(F.col("modified_at") < split, F.lit(1))
+              .when(F.col("modified_at") >= split, F.lit(2)))
+    mapped = mapped_appointments(spark, folder).withColumn("_export", export)
+    # One scan and one shuffle dedupe both exports (the key is export and
+    # id).  The result, one row per id and export, is kept in the checkpoint
+    # folder, so each load reads it instead of mapping the cells again.
+    last = cut_lineage(last_per_key(mapped, ["_export", "id"], order_columns()))
     table = empty_table(spark, "appointments")
-    for part, ts in ((mapped.where(F.col("modified_at") < split), first_ts),
-                     (mapped.where(F.col("modified_at") >= split), second_ts)):
-        batch = deduped_appointments(part).select("id", *UPDATE_COLUMNS["appointments"])
+    for export_no, ts in ((1, first_ts), (2, second_ts)):
+        batch = last.where(F.col("_export") == export_no).select("id", *UPDATE_COLUMNS["appointments"])
         table = load_table(store, ledger, "appointments", table, batch, ts, "bookings")
     return recent_rows(table, ["id", "customer_name", "customer_email", "service_name",
                                "starts_at", "status"], n)

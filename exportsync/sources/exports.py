@@ -39,21 +39,25 @@ ROW_KEYS: dict[str, tuple[str, ...]] = {
 
 
 def read_table(spark: SparkSession, folder: str, name: str, spread: bool = False) -> DataFrame:
-    """One Parquet table ``<folder>/<name>.parquet``.
-
-    With ``spread``, a table whose files give fewer splits than the cluster
-    has cores is redistributed first, hashed on its row key, so that the
-    per-row work of mapping (regular expressions, hashing, JSON) uses every
-    core.  A large table already has more splits than cores and is read as
-    it is, with no shuffle.
-    """
+    """One Parquet table ``<folder>/<name>.parquet``; with ``spread``,
+    redistributed over the cores when it has few splits (see ``spread_rows``)."""
     df = spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
-    if spread:
-        cores = spark.sparkContext.defaultParallelism
-        if df.rdd.getNumPartitions() < cores:
-            keys = [k for k in ROW_KEYS.get(name, ()) if k in df.columns]
-            df = df.repartition(cores, *keys) if keys else df.repartition(cores)
-    return df
+    return spread_rows(df, ROW_KEYS.get(name, ())) if spread else df
+
+
+def spread_rows(df: DataFrame, keys: tuple[str, ...] | None = None) -> DataFrame:
+    """``df`` redistributed over the cores when it has fewer partitions than
+    the cluster has cores, so that the per-row work of mapping (regular
+    expressions, hashing, JSON) uses every core.  Rows are hashed on
+    ``keys`` (default: the export row key when present).  A large input
+    already has more splits than cores and is returned as it is, with no
+    shuffle."""
+    spark = df.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    keys = [k for k in (KEY_COLUMNS if keys is None else keys) if k in df.columns]
+    return df.repartition(cores, *keys) if keys else df.repartition(cores)
 
 
 def header_names(header_line: Column | str, hyphen_to_underscore: bool = False) -> Column:
