@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -38,9 +40,12 @@ def positional_columns(spark: SparkSession, folder: str) -> DataFrame:
     return sheets.headerless_rows(_grid(spark, folder)).select("sheet_id", "row_no", *cols)
 
 
-def lead_ids(spark: SparkSession, folder: str) -> DataFrame:
-    """The id of every lead record."""
-    recs = sheets.with_lead_id(sheets.lead_records(_grid(spark, folder)))
+def lead_ids(spark: SparkSession, folder: str,
+             id_fields: Sequence[str] = sheets.DEFAULT_ID_FIELDS,
+             email_as_id: bool = False) -> DataFrame:
+    """The id of every lead record: its own when non-empty, else a SHA-1 over
+    ``id_fields``, else (with ``email_as_id``) a non-empty email."""
+    recs = sheets.with_lead_id(sheets.lead_records(_grid(spark, folder)), id_fields, email_as_id)
     return recs.select("sheet_id", "row_no", "id")
 
 

@@ -62,6 +62,12 @@ def latest_snapshot(listing: DataFrame, cutoff: datetime | None = None,
     return newest_per(files, ["folder", "entity"], ["export_id", "path", "modified_at"])
 
 
+def _exists(spark, path: str) -> bool:
+    jvm = spark._jvm
+    target = jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark._jsc.hadoopConfiguration()).exists(target)
+
+
 def archive_snapshots(listing: DataFrame, archive_path: str) -> DataFrame:
     """Add export files to an archive partitioned by entity and UTC day; a
     later export of a day replaces that day's partition.  Returns the
@@ -75,14 +81,12 @@ def archive_snapshots(listing: DataFrame, archive_path: str) -> DataFrame:
     spark = listing.sparkSession
     new = listing.select("export_id", "entity", "path", "modified_at",
                          utc_date(F.col("modified_at")).alias("snapshot_date"))
-    try:
+    if _exists(spark, archive_path):
         old = spark.read.schema(ARCHIVE_DDL).parquet(archive_path)
         days = new.select("entity", "snapshot_date").distinct()
         old = old.join(days, ["entity", "snapshot_date"], "left_semi").select(*new.columns)
         candidates = cut_lineage(new.unionByName(old))
-    except Exception as exc:
-        if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
-            raise
+    else:
         candidates = new
     last = newest_per(candidates, ["entity", "snapshot_date"], ["export_id", "path", "modified_at"])
     (last.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
