@@ -188,3 +188,106 @@ SELECT export_id, col_no, header, name,
        col_no = max(col_no) OVER (PARTITION BY export_id, name) AS kept
 FROM n
 """
+
+# Appointment cells named by their file's header, as DuckDB SQL: ``names``
+# are the normalised header names and ``cells`` the row's cells in file
+# order; a name takes the cell at its last position.
+_NAMED_APPOINTMENTS_SQL = """
+WITH f AS (
+  SELECT export_id,
+         list_transform(string_split(CASE WHEN starts_with(header_line, chr(65279))
+                                          THEN substr(header_line, 2) ELSE header_line END, ','),
+                        lambda x: replace(lower(trim(x)), ' ', '_')) AS names
+  FROM export_files),
+r AS (
+  SELECT a.export_id, a.line_no, f.names,
+         [a.id, a.customer, a.customer_email, a.service, a."date", a.status, a.staff] AS cells
+  FROM appointment_exports a JOIN f USING (export_id))
+"""
+
+
+def _cell_sql(name: str) -> str:
+    return (f"CASE WHEN list_contains(names, '{name}') "
+            f"THEN cells[len(names) - list_position(list_reverse(names), '{name}') + 1] END")
+
+
+def _chain_sql(*names: str) -> str:
+    return "coalesce(" + ", ".join(f"nullif({_cell_sql(n)}, '')" for n in names) + ")"
+
+
+FIRST_NONEMPTY_FIELD_SQL = _NAMED_APPOINTMENTS_SQL + f"""
+SELECT export_id, line_no,
+       {_chain_sql("customer", "customer_name")} AS customer_name,
+       {_chain_sql("customer_email", "email")} AS customer_email,
+       {_chain_sql("service", "service_name")} AS service_name,
+       {_chain_sql("status")} AS status
+FROM r
+"""
+
+NATURAL_KEY_IDS_SQL = _NAMED_APPOINTMENTS_SQL + f"""
+SELECT export_id, line_no,
+       coalesce(given, substr(sha1(coalesce(email, '') || '|' || coalesce(start, '') || '|'
+                                   || coalesce(service, '')), 1, 16)) AS id,
+       given IS NULL AS generated
+FROM (SELECT export_id, line_no,
+             {_chain_sql("id", "appointment_id")} AS given,
+             {_chain_sql("customer_email", "email")} AS email,
+             {_chain_sql("date", "start_date", "starts_at")} AS start,
+             {_chain_sql("service", "service_name")} AS service
+      FROM r)
+"""
+
+
+def _detect_sql(passes: list[list[str]]) -> str:
+    picks = []
+    for tokens in passes:
+        test = " OR ".join(f"contains(x, '{t}')" for t in tokens)
+        picks.append(f"list_filter(names, lambda x: {test})[1]")
+    return picks[0] if len(picks) == 1 else "coalesce(" + ", ".join(picks) + ")"
+
+
+DETECT_COLUMNS_SQL = """
+WITH f AS (
+  SELECT export_id, entity,
+         list_transform(string_split(CASE WHEN starts_with(header_line, chr(65279))
+                                          THEN substr(header_line, 2) ELSE header_line END, ','),
+                        lambda x: replace(lower(trim(x)), ' ', '_')) AS names
+  FROM export_files),
+d AS (
+""" + "\n  UNION ALL\n".join(
+    f"  SELECT export_id, names, '{field}' AS field, {_detect_sql(passes)} AS header "
+    f"FROM f WHERE entity = '{entity}'"
+    for entity, fields in headers.DETECT_TOKENS.items() for field, passes in fields.items()) + """)
+SELECT export_id, field, header,
+       CASE WHEN header IS NOT NULL THEN CAST(list_position(names, header) AS INTEGER) END AS col_no
+FROM d
+"""
+
+# White space stripped and collapsed before dates are parsed, as a regular
+# expression class for DuckDB: the characters Python's str.strip() removes.
+_WS_SQL = (r"[\t\n\x{0b}\x{0c}\r\x{1c}-\x{1f} \x{85}\x{a0}\x{1680}\x{2000}-\x{200a}"
+           r"\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]")
+
+# The accepted date formats in order, each with the whole-text shape it
+# needs, as DuckDB strptime formats.
+_DATE_FORMATS_SQL = [
+    (r"\d{1,2}/\d{1,2}/\d{4} \d{1,2}:\d{1,2}", "%d/%m/%Y %H:%M"),
+    (r"\d{1,2}-\d{1,2}-\d{4} \d{1,2}:\d{1,2}", "%d-%m-%Y %H:%M"),
+    (r"\d{4}-\d{1,2}-\d{1,2} \d{1,2}:\d{1,2}:\d{1,2}", "%Y-%m-%d %H:%M:%S"),
+    (r"\d{4}-\d{1,2}-\d{1,2} \d{1,2}:\d{1,2}", "%Y-%m-%d %H:%M"),
+    (r"\d{4}-\d{1,2}-\d{1,2}", "%Y-%m-%d"),
+    (r"\d{1,2}/\d{1,2}/\d{4}", "%d/%m/%Y"),
+    (r"\d{1,2}-\d{1,2}-\d{4}", "%d-%m-%Y"),
+]
+
+STANDARDIZE_TIMESTAMPS_SQL = f"""
+WITH t AS (
+  SELECT export_id, line_no, "date",
+         regexp_replace(regexp_replace("date", '^{_WS_SQL}+|{_WS_SQL}+$', '', 'g'),
+                        '{_WS_SQL}+', ' ', 'g') AS s
+  FROM appointment_exports)
+SELECT export_id, line_no, "date",
+       CASE {" ".join(f"WHEN regexp_full_match(s, '{shape}') THEN try_strptime(s, '{fmt}')"
+                      for shape, fmt in _DATE_FORMATS_SQL)} END AS parsed
+FROM t
+"""

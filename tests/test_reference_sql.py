@@ -19,6 +19,10 @@ CASES = [
     (reports.recent_runs, reports.RECENT_RUNS_SQL),
     (mapping.standardize_amounts, mapping.STANDARDIZE_AMOUNTS_SQL),
     (mapping.normalize_headers, mapping.NORMALIZE_HEADERS_SQL),
+    (mapping.first_nonempty_field, mapping.FIRST_NONEMPTY_FIELD_SQL),
+    (mapping.natural_key_ids, mapping.NATURAL_KEY_IDS_SQL),
+    (mapping.detect_columns, mapping.DETECT_COLUMNS_SQL),
+    (mapping.standardize_timestamps, mapping.STANDARDIZE_TIMESTAMPS_SQL),
     (directory.latest_snapshot, directory.LATEST_SNAPSHOT_SQL),
     (directory.snapshot_since, directory.SNAPSHOT_SINCE_SQL),
 ]
