@@ -165,7 +165,8 @@ def booking_sync(spark: SparkSession, folder: str, explicit: str | None = None,
     rejects: list[DataFrame] = []
     batch = booking_batch(candidates, explicit, source_tz, rejects)
     store.write("appointment_rejects", rejects[0])
-    last = dedupe_last_wins(batch, ["id"], ["fetched_at", "body_id", "row_no"])
+    # The deduplicated batch is checked for rows and then merged: keep it once.
+    last = cut_lineage(dedupe_last_wins(batch, ["id"], ["fetched_at", "body_id", "row_no"]))
     target = read_table(spark, folder, "appointment_state")
     if last.isEmpty():
         with ledger.run("bookings") as run:
