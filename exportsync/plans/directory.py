@@ -11,7 +11,7 @@ from exportsync.operators import profiles
 from exportsync.operators.dedupe import dedupe_last_wins
 from exportsync.operators.joins import rows_with_keys
 from exportsync.plans.inputs import listing
-from exportsync.plans.loads import RUN_TS, _store, load_table, order_columns
+from exportsync.plans.loads import RUN_TS, _store, counted, load_table, order_columns
 from exportsync.schemas import UPDATE_COLUMNS
 from exportsync.session import cut_lineage, run_folder
 from exportsync.sources import listing as L
@@ -76,12 +76,13 @@ def directory_load(spark: SparkSession, folder: str, write: bool = True,
     chosen = cut_lineage(L.latest_snapshot(listing(spark, folder)))
     winners = []
     for entity, (_, state_table, _) in ENTITY_TABLES.items():
-        mapped = newest_rows(spark, folder, entity, chosen)
+        mapped, given = counted(newest_rows(spark, folder, entity, chosen))
         # The winning rows feed both the load and the result: keep them once.
         last = cut_lineage(dedupe_last_wins(mapped, ["id"], order_columns()))
         if write:
             load_table(store, ledger, entity, read_table(spark, folder, state_table),
-                       last.select("id", *UPDATE_COLUMNS[entity]), run_ts, f"directory_{entity}")
+                       last.select("id", *UPDATE_COLUMNS[entity]), run_ts, f"directory_{entity}",
+                       input_rows=given)
         else:
             with ledger.run(f"directory_{entity}") as run:
                 run.row_count = 0

@@ -23,6 +23,7 @@ from exportsync.schemas import empty_frame
 
 EVENT_DDL = ("run_id bigint, job_name string, status string, at timestamp, "
              "row_count bigint, error string")
+REPORT_DDL = "run_id bigint, table string, input_rows bigint, affected bigint, dropped bigint"
 LEDGER_COLUMNS = ["id", "job_name", "status", "started_at", "finished_at", "row_count", "error"]
 
 
@@ -77,23 +78,43 @@ class RunLedger:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.path = f"{root.rstrip('/')}/run_events"
+        self.reports_path = f"{root.rstrip('/')}/load_reports"
 
-    def _append(self, run_id: int, job_name: str, status: str, row_count: int | None = None,
-                error: str | None = None, at: datetime | None = None) -> None:
-        at = (at or datetime.now(timezone.utc)).astimezone(timezone.utc)
-        event = {"run_id": run_id, "job_name": job_name, "status": status,
-                 "at": at.strftime("%Y-%m-%dT%H:%M:%S.%fZ"), "row_count": row_count,
-                 "error": error}
+    def _write_json(self, name: str, record: dict) -> None:
+        """One small JSON file, written through the file system API."""
         jvm = self.spark._jvm
-        name = f"{self.path}/{run_id}-{status}-{uuid.uuid4().hex[:8]}.json"
         target = jvm.org.apache.hadoop.fs.Path(name)
         fs = target.getFileSystem(self.spark._jsc.hadoopConfiguration())
         stream = fs.create(target, False)
         try:
-            stream.write(bytearray((json.dumps(event) + "\n").encode("utf-8")))
+            stream.write(bytearray((json.dumps(record) + "\n").encode("utf-8")))
         finally:
             stream.close()
 
+    def _append(self, run_id: int, job_name: str, status: str, row_count: int | None = None,
+                error: str | None = None, at: datetime | None = None) -> None:
+        at = (at or datetime.now(timezone.utc)).astimezone(timezone.utc)
+        event = {"run_id": run_id, "job_name": job_name, "status": status,
+                 "at": at.strftime("%Y-%m-%dT%H:%M:%S.%fZ"), "row_count": row_count,
+                 "error": error}
+        self._write_json(f"{self.path}/{run_id}-{status}-{uuid.uuid4().hex[:8]}.json", event)
+
+    def report(self, run_id: int, table: str, input_rows: int, affected: int) -> None:
+        """Record what a load did to ``table``: rows it was given, keys it
+        inserted or updated, and rows dropped before the merge (duplicates
+        and null keys)."""
+        self._write_json(f"{self.reports_path}/{run_id}-{table}-{uuid.uuid4().hex[:8]}.json",
+                         {"run_id": run_id, "table": table, "input_rows": input_rows,
+                          "affected": affected, "dropped": input_rows - affected})
+
+    def reports(self) -> DataFrame:
+        """Load reports: one row per load that recorded one."""
+        jvm = self.spark._jvm
+        folder = jvm.org.apache.hadoop.fs.Path(self.reports_path)
+        if not folder.getFileSystem(self.spark._jsc.hadoopConfiguration()).exists(folder):
+            return empty_frame(self.spark, REPORT_DDL)
+        return self.spark.read.schema(REPORT_DDL).json(self.reports_path)
+
     def events(self) -> DataFrame:
         jvm = self.spark._jvm
         folder = jvm.org.apache.hadoop.fs.Path(self.path)

@@ -49,28 +49,38 @@ def _ts(run_ts: datetime) -> Column:
     return F.lit(run_ts).cast("timestamp")
 
 
+def counted(df: DataFrame) -> tuple[DataFrame, Observation]:
+    """``df`` with an observation that counts its rows when a load reads it."""
+    rows = Observation()
+    return df.observe(rows, F.count(F.lit(1)).alias("rows")), rows
+
+
 def load_table(store: TableStore, ledger: RunLedger, table: str, target: DataFrame,
                batch: DataFrame, run_ts: datetime, job_name: str,
-               update_columns: list[str] | None = None, supplied_only: bool = False) -> DataFrame:
+               update_columns: list[str] | None = None, supplied_only: bool = False,
+               input_rows: Observation | None = None) -> DataFrame:
     """Merge ``batch`` into ``target``, write the next version of ``table``
     and record the run; returns the written table read back.
 
-    Rows affected (the batch's distinct keys, changed or not) are the rows
-    stamped with this run's time.  They are counted by an observation while
-    the table is written, so the count costs no second pass over the table.
+    Rows affected are the batch's keys, inserted or updated (changed or
+    not).  They are counted by an observation while the table is written,
+    so the count costs no second pass over the table.  With ``input_rows``
+    (see ``counted``) the load also reports the rows it was given and the
+    rows dropped before the merge.
     """
     with ledger.run(job_name) as run:
         if supplied_only:
-            merged = merge_supplied(target, batch, ["id"], run_ts)
+            merged = merge_supplied(target, batch, ["id"], run_ts, with_action=True)
         else:
             merged = merge_upsert(target, batch, ["id"],
                                   update_columns if update_columns is not None
-                                  else UPDATE_COLUMNS[table], run_ts)
+                                  else UPDATE_COLUMNS[table], run_ts, with_action=True)
         affected = Observation()
-        merged = merged.observe(
-            affected, F.count_if(F.col("updated_at") == _ts(run_ts)).alias("rows"))
-        written = store.write(table, merged)
+        merged = merged.observe(affected, F.count_if(F.col("action") != "keep").alias("rows"))
+        written = store.write(table, merged.drop("action"))
         run.row_count = int(affected.get["rows"])
+        if input_rows is not None:
+            ledger.report(run.run_id, table, int(input_rows.get["rows"]), run.row_count)
     return written
 
 
@@ -106,10 +116,14 @@ def appointment_batch(spark: SparkSession, folder: str) -> DataFrame:
 
 def upsert(spark: SparkSession, folder: str, run_ts: datetime = RUN_TS,
            root: str | None = None) -> DataFrame:
-    """Merge all deduplicated appointments into the stored appointment table."""
+    """Merge all deduplicated appointments into the stored appointment table;
+    the run's ledger row counts the rows affected and its load report the
+    rows dropped before the merge."""
     store, ledger = _store(spark, "upsert", root)
+    mapped, given = counted(mapped_appointments(spark, folder))
+    batch = deduped_appointments(mapped).select("id", *UPDATE_COLUMNS["appointments"])
     written = load_table(store, ledger, "appointments", read_table(spark, folder, "appointment_state"),
-                         appointment_batch(spark, folder), run_ts, "bookings")
+                         batch, run_ts, "bookings", input_rows=given)
     return written.select(*APPOINTMENT_OUT)
 
 
@@ -158,11 +172,11 @@ def customers_sync(spark: SparkSession, folder: str, run_ts: datetime = RUN_TS,
     """Load every customer export by the standard profile into the customers
     table; repeat downloads of a file change nothing beyond the original."""
     store, ledger = _store(spark, "customers_sync", root)
-    mapped = profiles.map_customers_standard(customer_records(spark, folder, ordered=True),
-                                             keep_order=True)
+    mapped, given = counted(profiles.map_customers_standard(
+        customer_records(spark, folder, ordered=True), keep_order=True))
     batch = last_per_key(mapped, ["id"], order_columns()).select("id", *UPDATE_COLUMNS["customers"])
     written = load_table(store, ledger, "customers", read_table(spark, folder, "customer_state"),
-                         batch, run_ts, "customers")
+                         batch, run_ts, "customers", input_rows=given)
     return written.select(*CUSTOMER_OUT)
 
 
@@ -171,11 +185,11 @@ def upsert_supplied_columns(spark: SparkSession, folder: str, run_ts: datetime =
     """Load compact-profile customers, updating only the columns the batch
     supplies, so the stored status survives."""
     store, ledger = _store(spark, "upsert_supplied_columns", root)
-    mapped = profiles.map_customers_compact(
-        customer_records(spark, folder, ordered=True, hyphen_to_underscore=True), keep_order=True)
+    mapped, given = counted(profiles.map_customers_compact(
+        customer_records(spark, folder, ordered=True, hyphen_to_underscore=True), keep_order=True))
     batch = last_per_key(mapped, ["id"], order_columns()).select("id", "name", "email", "phone", "raw")
     written = load_table(store, ledger, "customers", read_table(spark, folder, "customer_state"),
-                         batch, run_ts, "customers", supplied_only=True)
+                         batch, run_ts, "customers", supplied_only=True, input_rows=given)
     return written.select(*CUSTOMER_OUT)
 
 
@@ -186,10 +200,10 @@ def payments_locale_load(spark: SparkSession, folder: str, run_ts: datetime = RU
     """Load payment exports whose amount sits in ``total_amount`` and date in
     ``appointment_date``, reading amounts like ``$120.000`` in locale mode."""
     store, ledger = _store(spark, "payments_locale_load", root)
-    mapped = profiles.map_payments_standard(
+    mapped, given = counted(profiles.map_payments_standard(
         payment_records(spark, folder, ordered=True), amount_aliases=["total_amount"],
-        date_aliases=["appointment_date"], locale_amounts=True, keep_order=True)
+        date_aliases=["appointment_date"], locale_amounts=True, keep_order=True))
     batch = last_per_key(mapped, ["id"], order_columns()).select("id", *UPDATE_COLUMNS["payments"])
     written = load_table(store, ledger, "payments", read_table(spark, folder, "payment_state"),
-                         batch, run_ts, "payments")
+                         batch, run_ts, "payments", input_rows=given)
     return written.select(*PAYMENT_OUT)
