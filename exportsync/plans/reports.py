@@ -123,13 +123,16 @@ def load_summary(spark: SparkSession, folder: str) -> DataFrame:
     })
 
 
-def approx_contact_profile(spark: SparkSession, folder: str, rsd: float = 0.01) -> DataFrame:
+def approx_contact_profile(spark: SparkSession, folder: str, rsd: float = 0.015) -> DataFrame:
     """Per appointment export file: rows, and approximate distinct customer
     emails (stripped, lower-cased, empty not counted) and ids.
 
     HyperLogLog++ sketches merge map-side, so a file holding a third of all
     rows, or one email on a tenth of them, costs one small sketch per task.
-    With ``rsd=0.01`` the 5% bound holds with wide margin.
+    The sketch is sized to the accuracy asked for: ``rsd=0.015`` gives 8,192
+    registers (a standard error of about 1.2%), so 5% is four standard
+    errors and an estimate is within it with probability far above 0.95,
+    at half the memory per file that 1% would take.
     """
     from exportsync.plans import mapping
     mapped = mapping.map_appointments_standard(spark, folder)
