@@ -7,20 +7,27 @@ from pyspark.sql import functions as F
 
 # A broadcast side is copied to every executor, so its size must be bounded.
 # File listings, header layouts and per-site summaries have one row per file
-# or site; below this many rows they are broadcast, above it they are joined
-# by a shuffle like any other table.
+# or site; below this many rows and bytes they are broadcast, above it they
+# are joined by a shuffle like any other table.
 MAX_BROADCAST_ROWS = 200_000
+MAX_BROADCAST_BYTES = 64 * 1024 * 1024
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """``df`` marked for broadcast when it has at most ``max_rows`` rows.
+def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS,
+                       max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
+    """``df`` marked for broadcast when it has at most ``max_rows`` rows
+    whose JSON text totals at most ``max_bytes``.
 
-    The check reads at most ``max_rows + 1`` rows, so its cost is bounded
+    The probe reads at most ``max_rows + 1`` rows, so its cost is bounded
     even when the side turns out to be large; a large side is returned
     unmarked and Spark plans a shuffle join (or adaptive execution turns it
     into a broadcast from measured sizes).
     """
-    if df.limit(max_rows + 1).count() <= max_rows:
+    probe = df.limit(max_rows + 1).agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.coalesce(F.sum(F.length(F.to_json(F.struct(*[F.col(c) for c in df.columns])))),
+                   F.lit(0)).alias("bytes")).first()
+    if probe["rows"] <= max_rows and probe["bytes"] <= max_bytes:
         return F.broadcast(df)
     return df
 

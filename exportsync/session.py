@@ -14,6 +14,9 @@ def get_session(master: str | None = None, app_name: str = "exportsync",
 
     Adaptive execution stays on so that shuffles coalesce, skewed joins split
     and small sides become broadcasts from runtime sizes.  Times are UTC.
+    Checkpoint files of DataFrames that are no longer referenced are removed
+    by Spark's cleaner, so a long-running scheduler does not fill the shared
+    checkpoint folder.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
@@ -23,6 +26,7 @@ def get_session(master: str | None = None, app_name: str = "exportsync",
                .config("spark.sql.adaptive.enabled", "true")
                .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
                .config("spark.sql.adaptive.skewJoin.enabled", "true")
+               .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
                .config("spark.ui.enabled", "false"))
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
