@@ -98,16 +98,18 @@ def id_profile(spark: SparkSession, folder: str) -> DataFrame:
 
 def load_summary_of(batches: dict[str, DataFrame]) -> DataFrame:
     """Per entity and in total: input rows, rows affected (distinct non-null
-    ids) and rows dropped before the load (duplicates plus null keys)."""
+    ids) and rows dropped before the load (duplicates plus null keys).
+
+    One rollup over the batches gives both levels in one pass: counting
+    distinct (entity, id) pairs is the per-entity distinct count on entity
+    rows and their sum on the total row, so the mappers run once.
+    """
     out = None
     for entity, df in batches.items():
         part = df.select(F.lit(entity).alias("entity"), "id")
         out = part if out is None else out.unionByName(part)
-    per = out.groupBy("entity").agg(F.count(F.lit(1)).alias("input_rows"),
-                                    F.count_distinct("id").alias("affected"))
-    total = per.agg(F.lit(None).cast("string").alias("entity"),
-                    F.sum("input_rows").alias("input_rows"), F.sum("affected").alias("affected"))
-    both = per.unionByName(total)
+    both = out.rollup("entity").agg(F.count(F.lit(1)).alias("input_rows"),
+                                    F.count_distinct("entity", "id").alias("affected"))
     return both.select("entity", F.col("input_rows").cast("bigint"),
                        F.col("affected").cast("bigint"),
                        (F.col("input_rows") - F.col("affected")).cast("bigint").alias("dropped"))
