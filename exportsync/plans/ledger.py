@@ -27,19 +27,20 @@ REPORT_DDL = "run_id bigint, table string, input_rows bigint, affected bigint, d
 LEDGER_COLUMNS = ["id", "job_name", "status", "started_at", "finished_at", "row_count", "error"]
 
 
-def fold_run_events(events: DataFrame, distinct: bool = True) -> DataFrame:
+def fold_run_events(events: DataFrame) -> DataFrame:
     """One ledger row per run_id.
 
-    Exact duplicate events count once.  ``started_at`` is the earliest
-    'running' event; the end event is the 'success' or 'error' event with
-    the latest time, an error winning a tie.  A success reports its row
-    count (null as 0); an error reports its text.  The aggregation combines
-    partial results map-side, so replayed or bursty runs do not skew it.
+    ``started_at`` is the earliest 'running' event; the end event is the
+    'success' or 'error' event with the latest time, an error winning a
+    tie.  A success reports its row count (null as 0); an error reports its
+    text.  Every aggregate here (a minimum, a maximum by a total order) gives
+    the same result when an event is seen twice, so exact duplicates count
+    once with no separate dedupe shuffle, and a stream can fold replayed
+    events as they come.  The aggregation combines partial results
+    map-side, so replayed or bursty runs do not skew it.
     """
     ev = events.select("run_id", "job_name", "status", "at",
                        F.col("row_count").cast("bigint").alias("row_count"), "error")
-    if distinct:
-        ev = ev.distinct()
     is_end = F.col("status").isin("success", "error")
     end_rank = F.struct(F.col("at"), (F.col("status") == "error").alias("err"),
                         F.col("row_count"), F.col("error"))
