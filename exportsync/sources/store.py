@@ -102,7 +102,8 @@ class TableStore:
         path = self.version_path(name, version)
         if version not in versions:
             df.write.mode("overwrite").parquet(path)
-        return self.spark.read.parquet(path)
+        # The writer's schema is known, so reading back infers nothing.
+        return self.spark.read.schema(df.schema).parquet(path)
 
     def read_before(self, name: str, version: int) -> DataFrame:
         """The newest complete version of ``name`` older than ``version``."""
