@@ -121,8 +121,8 @@ def map_appointments_fuzzy(records: DataFrame, wide: bool = False,
 
 # ------------------------------------------------------------------- customers
 
-def map_customers_standard(records: DataFrame, keep_order: bool = False) -> DataFrame:
-    """Standard customer profile: first and last name joined, status
+def customers_standard_fields() -> dict[str, Column]:
+    """Standard customer fields: first and last name joined, status
     'active' when the export has no status column, natural id."""
     name = strip(F.concat(text_or_empty(field("first_name")), F.lit(" "),
                           text_or_empty(field("last_name"))))
@@ -130,34 +130,44 @@ def map_customers_standard(records: DataFrame, keep_order: bool = False) -> Data
     ident = F.coalesce(chain("id", "customer_id"),
                        natural_key([text_or_empty(email), name, text_or_empty(phone)]))
     status = F.when(F.array_contains("names", "status"), field("status")).otherwise(F.lit("active"))
-    return _finish(records, [
-        ident.alias("id"), name.alias("name"), email.alias("email"), phone.alias("phone"),
-        status.alias("status"), raw_json("fields").alias("raw"),
-    ], keep_order)
+    return {"id": ident, "name": name, "email": email, "phone": phone, "status": status,
+            "raw": raw_json("fields")}
 
 
-def map_customers_compact(records: DataFrame, keep_order: bool = False) -> DataFrame:
-    """Compact customer profile: one name column, id from the email alone,
+def customers_compact_fields() -> dict[str, Column]:
+    """Compact customer fields: one name column, id from the email alone,
     no status."""
     email = field("email")
     ident = F.coalesce(chain("id", "customer_id"),
                        F.when(~is_empty(email), natural_key([email])))
-    return _finish(records, [
-        ident.alias("id"), chain("full_name", "name").alias("name"), email.alias("email"),
-        chain("phone", "phone_number").alias("phone"), raw_json("fields").alias("raw"),
-    ], keep_order)
+    return {"id": ident, "name": chain("full_name", "name"), "email": email,
+            "phone": chain("phone", "phone_number"), "raw": raw_json("fields")}
+
+
+def customers_fuzzy_fields() -> dict[str, Column]:
+    """Fuzzy customer fields: detected headers and a fingerprint id."""
+    return {"id": fingerprint_if_empty(_detected("customers", "id")),
+            **{f: _detected("customers", f) for f in ("name", "email", "phone", "status")},
+            "raw": raw_json("fields")}
+
+
+def _named(fields: dict[str, Column]) -> list[Column]:
+    return [c.alias(n) for n, c in fields.items()]
+
+
+def map_customers_standard(records: DataFrame, keep_order: bool = False) -> DataFrame:
+    """Standard customer profile (see ``customers_standard_fields``)."""
+    return _finish(records, _named(customers_standard_fields()), keep_order)
+
+
+def map_customers_compact(records: DataFrame, keep_order: bool = False) -> DataFrame:
+    """Compact customer profile (see ``customers_compact_fields``)."""
+    return _finish(records, _named(customers_compact_fields()), keep_order)
 
 
 def map_customers_fuzzy(records: DataFrame, keep_order: bool = False) -> DataFrame:
-    """Fuzzy customer profile: detected headers and a fingerprint id."""
-    return _finish(records, [
-        fingerprint_if_empty(_detected("customers", "id")).alias("id"),
-        _detected("customers", "name").alias("name"),
-        _detected("customers", "email").alias("email"),
-        _detected("customers", "phone").alias("phone"),
-        _detected("customers", "status").alias("status"),
-        raw_json("fields").alias("raw"),
-    ], keep_order)
+    """Fuzzy customer profile (see ``customers_fuzzy_fields``)."""
+    return _finish(records, _named(customers_fuzzy_fields()), keep_order)
 
 
 # -------------------------------------------------------------------- payments

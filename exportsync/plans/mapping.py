@@ -8,7 +8,7 @@ expression.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from exportsync.functions.amounts import default_amount, locale_amount
@@ -129,9 +129,36 @@ def map_payments_fuzzy(spark: SparkSession, folder: str) -> DataFrame:
     return profiles.map_payments_fuzzy(payment_records(spark, folder))
 
 
+ALIGNED = ("id", "name", "email", "phone", "status")
+
+
 def align_batches(spark: SparkSession, folder: str) -> DataFrame:
     """Customer rows of the three mapper shapes in one batch, by column name;
-    columns a shape lacks are null."""
+    columns a shape lacks are null.
+
+    The three shapes are projections of one record frame, so the exports
+    are scanned once and each row is unnested into its three shapes.  When
+    a column name holds a hyphen the compact shape names columns
+    differently, and the shapes are mapped separately and unioned.
+    """
+    cells = read_table(spark, folder, "customer_exports")
+    if any("-" in c for c in cells.columns):
+        return _align_by_union(spark, folder)
+    shapes = {"standard": profiles.customers_standard_fields(),
+              "compact": profiles.customers_compact_fields(),
+              "fuzzy": profiles.customers_fuzzy_fields()}
+
+    def shape(name: str, fields: dict[str, Column]) -> Column:
+        return F.struct(F.lit(name).alias("profile"),
+                        *[fields.get(f, F.lit(None).cast("string")).alias(f) for f in ALIGNED])
+
+    records = customer_records(spark, folder)
+    return records.select("export_id", "line_no",
+                          F.inline(F.array(*[shape(n, c) for n, c in shapes.items()]))).select(
+        "profile", "export_id", "line_no", *ALIGNED)
+
+
+def _align_by_union(spark: SparkSession, folder: str) -> DataFrame:
     shapes = {
         "standard": map_customers_standard(spark, folder),
         "compact": map_customers_compact(spark, folder),
@@ -141,7 +168,7 @@ def align_batches(spark: SparkSession, folder: str) -> DataFrame:
     for name, df in shapes.items():
         df = df.drop("raw").withColumn("profile", F.lit(name))
         out = df if out is None else out.unionByName(df, allowMissingColumns=True)
-    return out.select("profile", "export_id", "line_no", "id", "name", "email", "phone", "status")
+    return out.select("profile", "export_id", "line_no", *ALIGNED)
 
 
 def conform_to_table(spark: SparkSession, folder: str, source_tz: str = "UTC",
