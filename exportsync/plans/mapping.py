@@ -318,3 +318,18 @@ SELECT export_id, line_no, "date",
                       for shape, fmt in _DATE_FORMATS_SQL)} END AS parsed
 FROM t
 """
+
+# The fingerprint over every (winning) header name and its stripped cell,
+# sorted by name: pairs are sorted as (name, value) structs, so the order is
+# by name, not by the "name=value" text.
+ROW_FINGERPRINT_IDS_SQL = _NAMED_APPOINTMENTS_SQL + f"""
+SELECT export_id, line_no,
+       sha1(array_to_string(list_transform(list_sort(pairs), lambda p: p.k || '=' || p.v), '|'))
+         AS fingerprint
+FROM (SELECT export_id, line_no,
+             [{{'k': names[i],
+                'v': coalesce(regexp_replace(cells[i], '^{_WS_SQL}+|{_WS_SQL}+$', '', 'g'), 'None')}}
+              FOR i IN range(1, len(names) + 1)
+              IF i = len(names) - list_position(list_reverse(names), names[i]) + 1] AS pairs
+      FROM r)
+"""

@@ -23,6 +23,7 @@ CASES = [
     (mapping.natural_key_ids, mapping.NATURAL_KEY_IDS_SQL),
     (mapping.detect_columns, mapping.DETECT_COLUMNS_SQL),
     (mapping.standardize_timestamps, mapping.STANDARDIZE_TIMESTAMPS_SQL),
+    (mapping.row_fingerprint_ids, mapping.ROW_FINGERPRINT_IDS_SQL),
     (directory.latest_snapshot, directory.LATEST_SNAPSHOT_SQL),
     (directory.snapshot_since, directory.SNAPSHOT_SINCE_SQL),
 ]
