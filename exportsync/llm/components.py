@@ -1,0 +1,44 @@
+"""Connected components of a graph kept as a table of links."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, functions as F
+
+from exportsync.session import cut_lineage
+
+
+def _to_smallest(links: DataFrame, larger_only: bool) -> DataFrame:
+    """Link the neighbours of each node to the smallest node among them and itself.
+
+    With `larger_only` the neighbours above the node are moved, otherwise those below it and
+    the node itself.  Both keep the components as they are.
+    """
+    both = links.union(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
+    if not larger_only:
+        both = both.where("b < a")
+    smallest = both.groupBy("a").agg(F.least("a", F.min("b")).alias("least"))
+    moved = both.join(smallest, "a")
+    if larger_only:
+        moved = moved.where("b > a").select(F.col("b").alias("a"), F.col("least").alias("b"))
+    else:
+        moved = moved.select(F.col("b").alias("a"), F.col("least").alias("b")).union(
+            smallest.select("a", F.col("least").alias("b")))
+    return moved.where("a > b").distinct()
+
+
+def connected_components(links: DataFrame) -> DataFrame:
+    """`node` and `component` (its smallest node) of every linked node but the smallest ones.
+
+    `links` has the numeric columns `a` and `b`.  Alternating the two star steps shrinks the
+    longest path by a constant factor, so few rounds are needed; a round never gathers the
+    neighbours of a node in one place, only their minimum.
+    """
+    links = links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")
+                         ).where("a > b").distinct()
+    before = None
+    while True:
+        links = cut_lineage(_to_smallest(_to_smallest(links, True), False))
+        state = links.agg(F.count("a"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
+        if state == before:
+            return links.select(F.col("a").alias("node"), F.col("b").alias("component"))
+        before = state
