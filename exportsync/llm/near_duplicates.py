@@ -9,11 +9,14 @@ their sets is at least `similarity`, and a class is a connected group of links.
    their number, so the weights mean the same at every size.
 2. Each text gets 64 improved consistent weighted samples, in 16 bands of 4.  Texts with a
    similarity of 0.8 share a band with a probability of 0.9998.
-3. Exact copies are folded into one text.  In each band bucket every text is compared with one
-   leader by its exact weighted Jaccard similarity, and links form classes.
-4. Buckets that still hold several classes get the comparisons that could join them: texts
-   outside the leader's class against the texts of other classes.  Texts whose classes are
-   joined already are never compared, so a large group of copies costs its size, not its square.
+3. Exact copies are folded into one text.  Texts that share a bucket are compared with the
+   bucket's leader, the text that meets the most others.  A comparison first looks at a sketch of
+   the samples and then takes the exact weighted Jaccard similarity.  Links form classes.
+4. In buckets that still hold several classes, every text is compared with a few drawn partners.
+   What is left is compared wherever two texts of different classes share one of their rarest
+   shingles, which no pair of similar texts can avoid.  Texts whose classes are joined are never
+   compared again, so a large group of near copies, or of texts around one common passage, costs
+   about its size, not its square.
 
 Null text counts as empty.  Equal texts always share a class, wordless ones included; other
 wordless texts stand alone.  Rows may repeat and ids may be null: each row gets its text's class.
@@ -35,6 +38,8 @@ from exportsync.session import cut_lineage
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 BANDS, BAND_ROWS = 16, 4
+SKETCH = BANDS * BAND_ROWS // 16
+DRAWS = 4
 CELL_BITS = 18
 CELL_BLOCK = 4096
 
@@ -111,11 +116,12 @@ class WeightedSampler:
         new, times = new[by_text], times[by_text]
         return text[new], hashes[new], (times * self.weights[_cells(hashes[new])]).astype(np.float32)
 
-    def bands_of(self, found: Words) -> tuple[np.ndarray, np.ndarray]:
-        """Texts with words, and the bucket of each in every band."""
+    def bands_of(self, found: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Texts with words, the bucket of each in every band, and its sketch: four bits of each
+        sample, then the weight of the whole text."""
         text, hashes, weight = self.weighted(found)
         if not len(text):
-            return text, np.empty((0, self.bands), np.int64)
+            return text, np.empty((0, self.bands), np.int64), np.empty((0, SKETCH + 1), np.int64)
         first = np.flatnonzero(np.concatenate(([True], text[1:] != text[:-1])))
         log_weight, low = np.log(weight), np.uint64(0xFFFF)
         samples = np.empty((len(first), len(self.seeds)), np.float32)
@@ -132,7 +138,25 @@ class WeightedSampler:
         key = np.broadcast_to(np.arange(self.bands, dtype=np.uint64), bits.shape[:2])
         for i in range(self.rows):
             key = mix(key * np.uint64(31) + bits[:, :, i] + np.uint64(1))
-        return text[first], key.view(np.int64)
+        four = (mix(bits.reshape(len(first), SKETCH, -1)) & np.uint64(15)) << np.arange(0, 64, 4, np.uint64)
+        total = np.add.reduceat(weight.astype(np.float64), first).astype(np.int64)
+        sketch = np.column_stack((np.bitwise_or.reduce(four, axis=2).view(np.int64), total))
+        return text[first], key.view(np.int64), sketch
+
+    def rarest(self, found: Words, least: float) -> tuple[np.ndarray, np.ndarray]:
+        """Text and hash of the rarest shingles of each text, up to a share of 1 - `least` of its weight.
+
+        Two texts with a similarity of `least` or more have one of these in common: if their
+        first common shingle, by rarity, came later in one of them, what they share would weigh
+        less than that share.
+        """
+        text, hashes, weight = self.weighted(found)
+        order = np.lexsort((hashes, -self.weights[_cells(hashes)], text))
+        text, hashes, weight = text[order], hashes[order], weight[order].astype(np.float64)
+        total = np.bincount(text, weight, found.texts)
+        before = np.cumsum(weight) - weight - (np.cumsum(total) - total)[text]
+        rare = before <= (1 - least) * total[text] * (1 + 1e-6) + 1e-6
+        return text[rare], hashes[rare]
 
     def similarity(self, a: pa.Array, b: pa.Array) -> np.ndarray:
         """Weighted Jaccard similarity of the texts of two columns, row by row."""
@@ -155,11 +179,13 @@ def _bander(sampler) -> Callable:
     def band(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             bands: list = [[]] * batch.num_rows
+            sketches: list = [[]] * batch.num_rows
             for start, _, found in slices(batch.column("text")):
-                for text, keys in zip(*sampler.value.bands_of(found)):
-                    bands[start + text] = keys
+                for text, keys, sketch in zip(*sampler.value.bands_of(found)):
+                    bands[start + text], sketches[start + text] = keys, sketch
             yield pa.record_batch({"id": batch.column("id"), "digest": batch.column("digest"),
-                                   "bands": pa.array(bands, pa.list_(pa.int64()))})
+                                   "bands": pa.array(bands, pa.list_(pa.int64())),
+                                   "sketch": pa.array(sketches, pa.list_(pa.int64()))})
     return band
 
 
@@ -173,10 +199,72 @@ def _verifier(sampler, least: float) -> Callable:
     return verify
 
 
+def _rarest(sampler, least: float) -> Callable:
+    def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start, _, found in slices(batch.column("text")):
+                text, shingles = sampler.value.rarest(found, least)
+                rows = batch.select(["node", "component", "sketch"]).take(pa.array(text + start))
+                yield pa.RecordBatch.from_arrays([*rows.columns, pa.array(shingles.view(np.int64))],
+                                                 [*rows.schema.names, "shingle"])
+    return emit
+
+
 def _digest(text: Column) -> Column:
     return F.unhex(F.md5(F.coalesce(text, F.lit(""))))
 
 
+def _alike(a: str, b: str, similarity: float) -> Column:
+    """Whether two sketches allow the similarity.
+
+    The lighter text must weigh at least `similarity` of the heavier one.  Texts with a similarity
+    of 0.8 differ in 12 of 64 samples on average, and in more than 26 once in 20,000 pairs.
+    """
+    weights = F.col(a)[SKETCH], F.col(b)[SKETCH]
+    different = F.lit(0)
+    for i in range(SKETCH):
+        x = F.col(a)[i].bitwiseXOR(F.col(b)[i])
+        x = x.bitwiseOR(F.shiftrightunsigned(x, 1))
+        x = x.bitwiseOR(F.shiftrightunsigned(x, 2)).bitwiseAND(F.lit(0x1111111111111111))
+        different = different + F.bit_count(x)
+    differs = (1 - similarity) * 15 / 16
+    most = BANDS * BAND_ROWS * differs + 4.5 * (BANDS * BAND_ROWS * differs * (1 - differs)) ** 0.5
+    return (F.least(*weights) + 1 >= F.greatest(*weights) * similarity) & (different <= most)
+
+
+def _open_buckets(shared: DataFrame, classes: DataFrame) -> DataFrame:
+    """The rows of the buckets whose texts belong to several classes so far."""
+    of = shared.join(classes, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    mixed = of.groupBy("bucket").agg(F.min("component").alias("least"), F.max("component").alias("most")
+                                     ).where("least < most").select("bucket")
+    return cut_lineage(of.join(mixed, "bucket"))
+
+
+def _drawn_pairs(of: DataFrame, similarity: float) -> DataFrame:
+    """Pairs of every text with a few partners drawn for its bucket."""
+    draws = [F.min(F.struct(F.xxhash64("node", F.lit(i)), "node", "component", "sketch"))
+             for i in range(DRAWS)]
+    partners = of.groupBy("bucket").agg(F.array(*draws).alias("drawn")).select(
+        "bucket", F.explode("drawn").alias("drawn"))
+    return _joining_pairs(of, partners, "bucket", similarity)
+
+
+def _rare_pairs(rare: DataFrame, similarity: float) -> DataFrame:
+    """Pairs of texts that share one of their rarest shingles."""
+    mixed = rare.groupBy("shingle").agg(F.min("component").alias("least"), F.max("component").alias("most")
+                                        ).where("least < most")
+    rare = cut_lineage(rare.join(mixed, "shingle"))
+    partners = rare.where("component > least").select(
+        "shingle", F.struct("node", "component", "sketch").alias("drawn"))
+    return _joining_pairs(rare, partners, "shingle", similarity)
+
+
+def _joining_pairs(of: DataFrame, partners: DataFrame, key: str, similarity: float) -> DataFrame:
+    near = (F.col("drawn.component") != F.col("component")) & _alike("drawn.sketch", "sketch", similarity)
+    return of.join(partners, key).where(near).select(
+        F.least("drawn.node", "node").alias("a"), F.greatest("drawn.node", "node").alias("b")).distinct()
+
+
 def text_classes(docs: DataFrame, *, id: str = "doc_id", text: str = "text",
                  similarity: float = SIMILARITY) -> DataFrame:
     """The class of each distinct text: `digest` (MD5 of the text), the text's smallest id `id`
@@ -186,46 +274,51 @@ def text_classes(docs: DataFrame, *, id: str = "doc_id", text: str = "text",
                        F.coalesce(column(docs, text), F.lit("")).alias("text"))
     sampler = spark.sparkContext.broadcast(WeightedSampler(cell_weights(rows.select("text"))))
     id_type = rows.schema["id"].dataType.simpleString()
-    banded = rows.mapInArrow(_bander(sampler), f"id {id_type}, digest binary, bands array<bigint>")
-    texts = cut_lineage(banded.groupBy("digest").agg(F.min("id").alias("id"), F.first("bands").alias("bands"))
-                        .withColumn("node", F.monotonically_increasing_id()))
+    banded = rows.mapInArrow(_bander(sampler), f"id {id_type}, digest binary, bands array<bigint>, "
+                             "sketch array<bigint>")
+    texts = cut_lineage(banded.groupBy("digest").agg(
+        F.min("id").alias("id"), F.first("bands").alias("bands"), F.first("sketch").alias("sketch")
+    ).withColumn("node", F.monotonically_increasing_id()))
+
+    def with_text(nodes: DataFrame) -> DataFrame:
+        wanted = texts.select("node", "digest", F.col("id").alias("first_id")).join(nodes, "node")
+        return rows.join(wanted, "digest").where(F.col("id").eqNullSafe(F.col("first_id")))
 
     def verified(pairs: DataFrame) -> DataFrame:
         """The pairs of nodes whose texts are similar enough."""
-        nodes = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-        wanted = texts.join(nodes, "node").select("node", "digest", F.col("id").alias("first_id"))
-        bodies = rows.join(wanted, "digest").where(F.col("id").eqNullSafe(F.col("first_id")))
+        bodies = with_text(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct())
         side = lambda x: bodies.select(F.col("node").alias(x), F.col("text").alias(f"text_{x}"))
         return cut_lineage(pairs.join(side("a"), "a").join(side("b"), "b")
                            .mapInArrow(_verifier(sampler, similarity), "a bigint, b bigint").distinct())
 
-    buckets = texts.select("node", F.explode("bands").alias("bucket"))
-    leaders = buckets.groupBy("bucket").agg(F.min("node").alias("leader"), F.count("*").alias("n")
-                                            ).where("n > 1").drop("n")
-    shared = cut_lineage(buckets.join(leaders, "bucket"))
-    compared = cut_lineage(shared.where("node <> leader").select(
-        F.col("leader").alias("a"), F.col("node").alias("b")).distinct())
+    buckets = texts.select("node", "sketch", F.explode("bands").alias("bucket"))
+    sizes = buckets.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
+    shared = cut_lineage(buckets.join(sizes, "bucket"))
+    met = shared.groupBy("node").agg(F.sum("n").alias("met"))
+    leaders = shared.join(met, "node").groupBy("bucket").agg(
+        F.max(F.struct("met", "node", "sketch")).alias("leader"))
+    shared = cut_lineage(shared.drop("n").join(leaders, "bucket"))
+    near = (F.col("leader.node") != F.col("node")) & _alike("leader.sketch", "sketch", similarity)
+    compared = cut_lineage(shared.where(near).select(F.col("leader.node").alias("a"), F.col("node").alias("b")).distinct())
     links = verified(compared)
     classes = connected_components(links)
 
-    of = shared.join(classes, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    mixed = of.groupBy("bucket").agg(F.min("component").alias("least"), F.max("component").alias("most")
-                                     ).where("least < most")
-    of = cut_lineage(of.join(mixed, "bucket").select("bucket", "node", "leader", "component"))
-    main = of.where("node = leader").select("bucket", F.col("component").alias("main"))
-    outside = of.join(main, "bucket").where("component <> main").select(
-        "bucket", F.col("node").alias("a"), F.col("component").alias("a_component"))
-    open_pairs = outside.join(of, "bucket").where("a_component <> component").select(
-        F.least("a", "node").alias("a"), F.greatest("a", "node").alias("b")).distinct()
-    more = verified(cut_lineage(open_pairs.join(compared, ["a", "b"], "left_anti")))
-    if not more.isEmpty():
-        classes = connected_components(links.union(more))
+    drawn = cut_lineage(_drawn_pairs(_open_buckets(shared, classes), similarity)
+                        .join(compared, ["a", "b"], "left_anti"))
+    links = links.union(verified(drawn))
+    classes = connected_components(links)
+    left = _open_buckets(shared, classes).select("node", "component", "sketch").distinct()
+    rare = with_text(left).select("node", "component", "sketch", "text").mapInArrow(
+        _rarest(sampler, similarity), "node bigint, component bigint, sketch array<bigint>, shingle bigint")
+    last = cut_lineage(_rare_pairs(rare, similarity).join(compared.union(drawn), ["a", "b"], "left_anti"))
+    classes = connected_components(links.union(verified(last)))
 
     of = texts.select("node", "digest", "id").join(classes, "node", "left").withColumn(
         "component", F.coalesce("component", "node"))
     best = of.groupBy("component").agg(F.min(F.struct(F.isnull("id"), "id", "node")).alias("best"))
     return of.join(best, "component").select(
-        "digest", "id", F.col("best.id").alias("class_id"), (F.col("best.node") == F.col("node")).alias("keeper"))
+        "digest", "id", F.col("best.id").alias("class_id"),
+        (F.col("best.node") == F.col("node")).alias("keeper"))
 
 
 def with_class(docs: DataFrame, name: str, *, id: str = "doc_id", text: str = "text", **options) -> DataFrame:

@@ -20,6 +20,8 @@ LOWER = np.where((_CODES >= 65) & (_CODES <= 90), _CODES + 32, _CODES).astype(np
 IN_WORD = (((_CODES >= 48) & (_CODES <= 57)) | ((_CODES >= 65) & (_CODES <= 90))
            | ((_CODES >= 97) & (_CODES <= 122)) | (_CODES >= 128))
 
+MARKS = ~IN_WORD & (_CODES > 32) & (_CODES < 127)
+
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 _MIX_1 = np.uint64(0xBF58476D1CE4E5B9)
 _MIX_2 = np.uint64(0x94D049BB133111EB)
@@ -93,9 +95,9 @@ def bytes_of(column: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray
     return data[offsets[0]:offsets[-1]], offsets - offsets[0]
 
 
-def _hash_words(data: np.ndarray, edges: np.ndarray) -> tuple[np.ndarray, ...]:
+def _hash_words(data: np.ndarray, edges: np.ndarray, of: np.ndarray) -> tuple[np.ndarray, ...]:
     """Starts, ends and hashes of the words in `data`; `edges` are positions no word crosses."""
-    inside = IN_WORD[data]
+    inside = of[data]
     first = inside.copy()
     first[1:] &= ~inside[:-1]
     last = inside.copy()
@@ -114,16 +116,19 @@ def _hash_words(data: np.ndarray, edges: np.ndarray) -> tuple[np.ndarray, ...]:
     return starts, ends, mix(np.add.reduceat(values, starts - starts[0]))
 
 
-def words_of(data: np.ndarray, offsets: np.ndarray) -> Words:
-    """Words of texts that lie one after another in `data`; long stretches are cut between words."""
+def words_of(data: np.ndarray, offsets: np.ndarray, of: np.ndarray = IN_WORD) -> Words:
+    """Words of texts that lie one after another in `data`, or runs of other bytes given by `of`.
+
+    Long stretches are handled in parts that are cut between words.
+    """
     parts, at = [], 0
     while at < len(data):
         to = min(len(data), at + SLICE_BYTES)
-        while to < len(data) and IN_WORD[data[to - 1]]:  # a word must not be cut
-            gap = np.flatnonzero(~IN_WORD[data[to:to + SLICE_BYTES]])
+        while to < len(data) and of[data[to - 1]]:  # a word must not be cut
+            gap = np.flatnonzero(~of[data[to:to + SLICE_BYTES]])
             to = to + int(gap[0]) + 1 if len(gap) else min(len(data), to + SLICE_BYTES)
         low, high = np.searchsorted(offsets, [at, to])
-        starts, ends, hashes = _hash_words(data[at:to], offsets[low:high + 1] - at)
+        starts, ends, hashes = _hash_words(data[at:to], offsets[low:high + 1] - at, of)
         parts.append((starts + at, ends + at, hashes))
         at = to
     empty = np.empty(0, np.int64)
