@@ -4,7 +4,8 @@ A source's target and size give the expected number of copies of its documents.
 taken for certain.  The fraction is decided by pivotal rounding: two documents exchange expected
 words, one giving what the other gains, until one of them is taken or left for certain; the other
 goes on to meet the next.  The exchange is random, keeps each document's expected copies and never
-changes the source's total, so a source misses its target by at most one document.
+changes the source's total, so a source misses its target by at most one document.  Long documents
+meet first, so the last one open is usually short.
 
 The meetings form a tree: documents are dealt into chunks, each chunk leaves one undecided
 document, and those are dealt into chunks again.  No task sees more than about `CHUNK` documents of
@@ -73,7 +74,7 @@ def _meet(state: Column, other: Column) -> Column:
 
 
 def _with_mass(unit: Column, mass: Column) -> Column:
-    return F.struct(unit.key.alias("key"), unit.id.alias("id"), unit.size.alias("size"), mass.alias("mass"))
+    return F.struct(unit.order.alias("order"), unit.key.alias("key"), unit.id.alias("id"), unit.size.alias("size"), mass.alias("mass"))
 
 
 def rounded(units: DataFrame) -> DataFrame:
@@ -87,7 +88,7 @@ def rounded(units: DataFrame) -> DataFrame:
     key = F.xxhash64("id", F.lit(3))
     chunks = F.ceil(F.col("rows") / CHUNK)
     left = units.select("source", F.pmod(key, chunks).alias("chunk"), F.struct(
-        key.alias("key"), "id", F.col("size").cast("double").alias("size"), "mass").alias("unit"))
+        (-F.col("size")).alias("order"), key.alias("key"), "id", F.col("size").cast("double").alias("size"), "mass").alias("unit"))
     most, out = (units.agg(F.max(chunks)).first()[0] or 1), None
     while True:
         met = F.aggregate(F.slice("units", F.lit(2), F.size("units")),
