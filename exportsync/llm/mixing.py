@@ -4,8 +4,9 @@ A source's target and size give the expected number of copies of its documents.
 taken for certain.  The fraction is decided by pivotal rounding: two documents exchange expected
 words, one giving what the other gains, until one of them is taken or left for certain; the other
 goes on to meet the next.  The exchange is random, keeps each document's expected copies and never
-changes the source's total, so a source misses its target by at most one document.  Long documents
-meet first, so the last one open is usually short.
+changes the source's total.  The last open document of a source is rounded to the nearer side, so a
+source misses its target by at most half a document.  Long documents meet first, so the last one is
+usually short.
 
 The meetings form a tree: documents are dealt into chunks, each chunk leaves one undecided
 document, and those are dealt into chunks again.  No task sees more than about `CHUNK` documents of
@@ -99,8 +100,7 @@ def rounded(units: DataFrame) -> DataFrame:
         out = decided if out is None else out.union(decided)
         if most <= 1:
             last = F.col("met.open")
-            draw = F.shiftrightunsigned(F.xxhash64(last.key, F.lit(7)), 11) / F.lit(2.0 ** 53)
-            return out.union(left.select("source", last.id, draw * last.size < last.mass))
+            return out.union(left.select("source", last.id, (2 * last.mass > last.size)))
         most = -(-most // CHUNK)
         left = left.select("source", F.floor(F.col("chunk") / CHUNK).alias("chunk"),
                            F.col("met.open").alias("unit"))
