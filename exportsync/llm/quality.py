@@ -5,8 +5,8 @@ all grades, and ordered thresholds cut it: P(grade > k) = sigmoid(score - thresh
 the expected grade and the probability of each tail; a document is kept if P(grade = 2) is at
 least 0.5.
 
-The score adds hashed features of the whole text: which words and which runs of punctuation occur
-in it, and how often words repeat or carry marks.  Only features of `MIN_TEXTS` rated texts or more
+The score adds hashed features of the whole text: which words, beginnings of words and runs of
+punctuation occur in it, and how often words repeat or carry marks.  Only features of `MIN_TEXTS` rated texts or more
 count, and small weights are pulled to zero, so rare words don't stand in for a grade.
 
 The model is fitted on at most `SAMPLE` rated documents, chosen by a hash of their ids, so reruns
@@ -25,13 +25,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
 from exportsync.llm.frames import column, free_name
-from exportsync.llm.words import MARKS, Words, mix, slices, words_of
+from exportsync.llm.words import LOWER, MARKS, Words, mix, slices, words_of
 
 BITS = 18
 SAMPLE = 12_000
-MIN_TEXTS = 8
+MIN_TEXTS = 20
 STEPS = 300
 SHARE_STEPS = 10
+STEMS = (4, 5)
 
 RATING = "struct<expected_grade: double, p_above_0: double, p_above_1: double, keep: boolean>"
 
@@ -41,6 +42,15 @@ def _distinct(text: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndar
     return pairs >> BITS, pairs & ((1 << BITS) - 1)
 
 
+def _stems(found: Words, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """Text and hash of the first `length` bytes of each longer word."""
+    longer = np.flatnonzero(found.ends - found.starts > length)
+    hashes = np.full(len(longer), length, np.uint64)
+    for i in range(length):
+        hashes = hashes * np.uint64(257) + LOWER[found.data[found.starts[longer] + i]]
+    return found.text[longer], mix(hashes)
+
+
 def features(found: Words) -> tuple[np.ndarray, np.ndarray]:
     """Text and feature number of every feature that occurs in the texts."""
     marks = words_of(found.data, found.offsets, MARKS)
@@ -50,8 +60,9 @@ def features(found: Words) -> tuple[np.ndarray, np.ndarray]:
               np.minimum(marks.counts() / counts, 2)]
     steps = [(np.arange(found.texts), mix(np.uint64(1000 * (i + 1)) + (x * SHARE_STEPS).astype(np.uint64)))
              for i, x in enumerate(shares)]
+    stems = [_stems(found, n) for n in STEMS]
     text, hashes = (np.concatenate(x) for x in zip(
-        (found.text, found.hashes), (marks.text, mix(marks.hashes)), *steps))
+        (found.text, found.hashes), (marks.text, mix(marks.hashes)), *steps, *stems))
     return _distinct(text, hashes)
 
 
