@@ -12,11 +12,11 @@ their sets is at least `similarity`, and a class is a connected group of links.
 3. Exact copies are folded into one text.  Texts that share a bucket are compared with the
    bucket's leader, the text that meets the most others.  A comparison first looks at a sketch of
    the samples and then takes the exact weighted Jaccard similarity.  Links form classes.
-4. In buckets that still hold several classes, every text is compared with a few drawn partners.
-   What is left is compared wherever two texts of different classes share one of their rarest
-   shingles, which no pair of similar texts can avoid.  Texts whose classes are joined are never
-   compared again, so a large group of near copies, or of texts around one common passage, costs
-   about its size, not its square.
+4. In buckets that still hold several classes, texts are compared wherever two texts of different
+   classes share one of their rarest shingles, which no pair of similar texts can avoid, and what
+   is less rare could still make them similar.  Texts whose classes are joined are never compared
+   again, so a large group of near copies, or of texts around one common passage, costs about its
+   size, not its square.
 
 Null text counts as empty.  Equal texts always share a class, wordless ones included; other
 wordless texts stand alone.  Rows may repeat and ids may be null: each row gets its text's class.
@@ -39,7 +39,6 @@ SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 BANDS, BAND_ROWS = 16, 4
 SKETCH = BANDS * BAND_ROWS // 16
-DRAWS = 4
 CELL_BITS = 18
 CELL_BLOCK = 4096
 
@@ -123,17 +122,26 @@ class WeightedSampler:
         if not len(text):
             return text, np.empty((0, self.bands), np.int64), np.empty((0, SKETCH + 1), np.int64)
         first = np.flatnonzero(np.concatenate(([True], text[1:] != text[:-1])))
-        log_weight, low = np.log(weight), np.uint64(0xFFFF)
+        log_weight = np.log(weight)
         samples = np.empty((len(first), len(self.seeds)), np.float32)
         for i, seed in enumerate(self.seeds):
             x = (hashes ^ seed) * np.uint64(0xD6E8FEB86659FD93)
             x ^= x >> np.uint64(32)
             x *= np.uint64(0xD6E8FEB86659FD93)
-            r = self.r[(x >> np.uint64(16)) & low]
-            c = self.exponential[x >> np.uint64(48)] + self.exponential[(x >> np.uint64(32)) & low]
-            b = (x & low).astype(np.float32) / np.float32(1 << 16)
-            t = np.floor(log_weight / r + b)
-            samples[:, i] = np.minimum.reduceat(np.log(c) - r * (t - b + 1), first)
+            draws = x.view(np.uint16).reshape(-1, 4)
+            r = self.r.take(draws[:, 1])
+            c = self.exponential.take(draws[:, 2])
+            c += self.exponential.take(draws[:, 3])
+            b = draws[:, 0] * np.float32(2.0 ** -16)
+            t = log_weight / r
+            t += b
+            np.floor(t, out=t)
+            t -= b
+            t += np.float32(1)
+            t *= r
+            np.log(c, out=c)
+            c -= t
+            samples[:, i] = np.minimum.reduceat(c, first)
         bits = samples.view(np.uint32).astype(np.uint64).reshape(len(first), self.bands, self.rows)
         key = np.broadcast_to(np.arange(self.bands, dtype=np.uint64), bits.shape[:2])
         for i in range(self.rows):
@@ -143,8 +151,9 @@ class WeightedSampler:
         sketch = np.column_stack((np.bitwise_or.reduce(four, axis=2).view(np.int64), total))
         return text[first], key.view(np.int64), sketch
 
-    def rarest(self, found: Words, least: float) -> tuple[np.ndarray, np.ndarray]:
-        """Text and hash of the rarest shingles of each text, up to a share of 1 - `least` of its weight.
+    def rarest(self, found: Words, least: float) -> tuple[np.ndarray, ...]:
+        """The rarest shingles of each text, up to a share of 1 - `least` of its weight: text, hash,
+        and the weight of the shingle and all less rare ones.
 
         Two texts with a similarity of `least` or more have one of these in common: if their
         first common shingle, by rarity, came later in one of them, what they share would weigh
@@ -156,7 +165,7 @@ class WeightedSampler:
         total = np.bincount(text, weight, found.texts)
         before = np.cumsum(weight) - weight - (np.cumsum(total) - total)[text]
         rare = before <= (1 - least) * total[text] * (1 + 1e-6) + 1e-6
-        return text[rare], hashes[rare]
+        return text[rare], hashes[rare], (total[text] - before)[rare]
 
     def similarity(self, a: pa.Array, b: pa.Array) -> np.ndarray:
         """Weighted Jaccard similarity of the texts of two columns, row by row."""
@@ -203,10 +212,10 @@ def _rarest(sampler, least: float) -> Callable:
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start, _, found in slices(batch.column("text")):
-                text, shingles = sampler.value.rarest(found, least)
+                text, shingles, rest = sampler.value.rarest(found, least)
                 rows = batch.select(["node", "component", "sketch"]).take(pa.array(text + start))
-                yield pa.RecordBatch.from_arrays([*rows.columns, pa.array(shingles.view(np.int64))],
-                                                 [*rows.schema.names, "shingle"])
+                yield pa.RecordBatch.from_arrays([*rows.columns, pa.array(shingles.view(np.int64)), pa.array(rest)],
+                                                 [*rows.schema.names, "shingle", "rest"])
     return emit
 
 
@@ -240,29 +249,22 @@ def _open_buckets(shared: DataFrame, classes: DataFrame) -> DataFrame:
     return cut_lineage(of.join(mixed, "bucket"))
 
 
-def _drawn_pairs(of: DataFrame, similarity: float) -> DataFrame:
-    """Pairs of every text with a few partners drawn for its bucket."""
-    draws = [F.min(F.struct(F.xxhash64("node", F.lit(i)), "node", "component", "sketch"))
-             for i in range(DRAWS)]
-    partners = of.groupBy("bucket").agg(F.array(*draws).alias("drawn")).select(
-        "bucket", F.explode("drawn").alias("drawn"))
-    return _joining_pairs(of, partners, "bucket", similarity)
-
-
 def _rare_pairs(rare: DataFrame, similarity: float) -> DataFrame:
-    """Pairs of texts that share one of their rarest shingles."""
+    """Pairs of texts that share one of their rarest shingles and can still be similar.
+
+    At the first shingle that two texts share, by rarity, all that is rarer is not shared, so they
+    share at most the lighter rest.  Pairs for which that is too little are left out.
+    """
     mixed = rare.groupBy("shingle").agg(F.min("component").alias("least"), F.max("component").alias("most")
                                         ).where("least < most")
     rare = cut_lineage(rare.join(mixed, "shingle"))
     partners = rare.where("component > least").select(
-        "shingle", F.struct("node", "component", "sketch").alias("drawn"))
-    return _joining_pairs(rare, partners, "shingle", similarity)
-
-
-def _joining_pairs(of: DataFrame, partners: DataFrame, key: str, similarity: float) -> DataFrame:
-    near = (F.col("drawn.component") != F.col("component")) & _alike("drawn.sketch", "sketch", similarity)
-    return of.join(partners, key).where(near).select(
-        F.least("drawn.node", "node").alias("a"), F.greatest("drawn.node", "node").alias("b")).distinct()
+        "shingle", F.struct("node", "component", "sketch", "rest").alias("other"))
+    total = F.col("sketch")[SKETCH] + F.col("other.sketch")[SKETCH]
+    enough = F.least("rest", "other.rest") * (1 + similarity) * (1 + 1e-6) >= total * similarity
+    near = (F.col("other.component") != F.col("component")) & _alike("other.sketch", "sketch", similarity)
+    return rare.join(partners, "shingle").where(near & enough).select(
+        F.least("other.node", "node").alias("a"), F.greatest("other.node", "node").alias("b")).distinct()
 
 
 def text_classes(docs: DataFrame, *, id: str = "doc_id", text: str = "text",
@@ -280,13 +282,8 @@ def text_classes(docs: DataFrame, *, id: str = "doc_id", text: str = "text",
         F.min("id").alias("id"), F.first("bands").alias("bands"), F.first("sketch").alias("sketch")
     ).withColumn("node", F.monotonically_increasing_id()))
 
-    def with_text(nodes: DataFrame) -> DataFrame:
-        wanted = texts.select("node", "digest", F.col("id").alias("first_id")).join(nodes, "node")
-        return rows.join(wanted, "digest").where(F.col("id").eqNullSafe(F.col("first_id")))
-
     def verified(pairs: DataFrame) -> DataFrame:
         """The pairs of nodes whose texts are similar enough."""
-        bodies = with_text(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct())
         side = lambda x: bodies.select(F.col("node").alias(x), F.col("text").alias(f"text_{x}"))
         return cut_lineage(pairs.join(side("a"), "a").join(side("b"), "b")
                            .mapInArrow(_verifier(sampler, similarity), "a bigint, b bigint").distinct())
@@ -300,17 +297,17 @@ def text_classes(docs: DataFrame, *, id: str = "doc_id", text: str = "text",
     shared = cut_lineage(shared.drop("n").join(leaders, "bucket"))
     near = (F.col("leader.node") != F.col("node")) & _alike("leader.sketch", "sketch", similarity)
     compared = cut_lineage(shared.where(near).select(F.col("leader.node").alias("a"), F.col("node").alias("b")).distinct())
+    # Only texts that meet others are needed again.
+    wanted = texts.select("node", "digest", F.col("id").alias("first_id")).join(met.select("node"), "node")
+    bodies = cut_lineage(rows.join(wanted, "digest").where(F.col("id").eqNullSafe(F.col("first_id")))
+                         .select("node", "text"))
     links = verified(compared)
     classes = connected_components(links)
 
-    drawn = cut_lineage(_drawn_pairs(_open_buckets(shared, classes), similarity)
-                        .join(compared, ["a", "b"], "left_anti"))
-    links = links.union(verified(drawn))
-    classes = connected_components(links)
     left = _open_buckets(shared, classes).select("node", "component", "sketch").distinct()
-    rare = with_text(left).select("node", "component", "sketch", "text").mapInArrow(
-        _rarest(sampler, similarity), "node bigint, component bigint, sketch array<bigint>, shingle bigint")
-    last = cut_lineage(_rare_pairs(rare, similarity).join(compared.union(drawn), ["a", "b"], "left_anti"))
+    rare = bodies.join(left, "node").select("node", "component", "sketch", "text").mapInArrow(
+        _rarest(sampler, similarity), "node bigint, component bigint, sketch array<bigint>, shingle bigint, rest double")
+    last = cut_lineage(_rare_pairs(rare, similarity).join(compared, ["a", "b"], "left_anti"))
     classes = connected_components(links.union(verified(last)))
 
     of = texts.select("node", "digest", "id").join(classes, "node", "left").withColumn(
