@@ -9,11 +9,11 @@ from exportsync.functions.text import col_
 
 AMOUNT_TYPE = "decimal(38,9)"
 
-# Default mode: plain digits with at most one decimal point.
-_PLAIN = r"^(\d+\.?\d*|\.\d+)$"
+# Default mode: plain digits with at most one decimal point, digits after it.
+_PLAIN = r"^(\d+(\.\d+)?|\.\d+)\z"
 # Locale mode: optional currency symbol, optional minus, then digits either
 # plain or grouped in threes by '.', which separates thousands.
-_GROUPED = r"^\$?-?(\d+|\d{1,3}(\.\d{3})+)$"
+_GROUPED = r"^\$?-?(\d+|\d{1,3}(\.\d{3})+)\z"
 
 
 def default_amount(c: Column | str) -> Column:
@@ -31,6 +31,6 @@ def locale_amount(c: Column | str, symbol: str = "$", thousands: str = ".") -> C
     pattern = _GROUPED
     if symbol != "$" or thousands != ".":
         pattern = (r"^" + ("\\" + symbol if symbol else "") + r"?-?(\d+|\d{1,3}(\\" + thousands
-                   + r"\d{3})+)$")
+                   + r"\d{3})+)\z")
     digits = F.regexp_replace(text, r"[^0-9-]", "")
     return F.when(text.rlike(pattern), digits.try_cast(AMOUNT_TYPE))

@@ -6,7 +6,6 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, MapType, StructType, VariantType
 
 
 def drop_null_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -24,15 +23,12 @@ def dedupe_last_wins(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -
     Rows with a null key are dropped.  This is a grouped ``max_by``, so each
     map task first reduces its own rows to one per key before the shuffle:
     a key that holds a large share of all rows costs no more than any other.
-    Order ties are broken by the remaining columns, so the pick is
-    deterministic; rows equal in every column are copies and any is right.
+    The ``order`` columns must tell the rows of a key apart, but for copies of
+    one row; only they are compared, so each value is shuffled once.
     """
     keys = list(keys)
     payload = [c for c in df.columns if c not in keys]
-    orderable = {f.name for f in df.schema.fields
-                 if not isinstance(f.dataType, (MapType, ArrayType, StructType, VariantType))}
-    rank = F.struct(*[F.col(c) for c in order],
-                    *[F.col(c) for c in payload if c not in order and c in orderable])
+    rank = F.struct(*[F.col(c) for c in order])
     last = (drop_null_keys(df, keys)
             .groupBy(*keys)
             .agg(F.max_by(F.struct(*[F.col(c) for c in payload]), rank).alias("_last")))

@@ -1,55 +1,20 @@
-"""Join helpers with an explicit bound on what is broadcast."""
+"""Reading the rows of chosen keys."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# A broadcast side is copied to every executor, so its size must be bounded.
-# File listings, header layouts and per-site summaries have one row per file
-# or site; below this many rows and bytes they are broadcast, above it they
-# are joined by a shuffle like any other table.
-MAX_BROADCAST_ROWS = 200_000
-MAX_BROADCAST_BYTES = 64 * 1024 * 1024
 
-
-def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS,
-                       max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
-    """``df`` marked for broadcast when it has at most ``max_rows`` rows
-    whose JSON text totals at most ``max_bytes``.
-
-    The probe reads at most ``max_rows + 1`` rows, so its cost is bounded
-    even when the side turns out to be large; a large side is returned
-    unmarked and Spark plans a shuffle join (or adaptive execution turns it
-    into a broadcast from measured sizes).
-    """
-    probe = df.limit(max_rows + 1).agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.coalesce(F.sum(F.length(F.to_json(F.struct(*[F.col(c) for c in df.columns])))),
-                   F.lit(0)).alias("bytes")).first()
-    if probe["rows"] <= max_rows and probe["bytes"] <= max_bytes:
-        return F.broadcast(df)
-    return df
-
-
-# A key list pushed into a scan is collected on the driver and planned into
-# the query, so it is bounded too.  Parquet prunes row groups by the list's
-# values (or, for long lists, by its minimum and maximum).
-MAX_PUSHED_KEYS = 10_000
-
-
-def rows_with_keys(df: DataFrame, keys: DataFrame, column: str,
-                   max_keys: int = MAX_PUSHED_KEYS) -> DataFrame:
+def rows_with_keys(df: DataFrame, keys: DataFrame, column: str) -> DataFrame:
     """Rows of ``df`` whose ``column`` is one of the values in ``keys``.
 
-    When ``keys`` holds at most ``max_keys`` distinct values they are pushed
-    into the scan of ``df`` as an ``IN`` filter, so row groups and files
-    holding none of them are skipped: loading the newest of thousands of
-    export files reads only that file's rows.  More keys fall back to a
-    semi-join against the (size-checked) key table.
+    The lowest and highest key are pushed into the scan of ``df``, so row
+    groups outside their range are skipped, and a semi-join keeps the rows
+    of the keys.  Loads mostly read the newest files, whose ids lie together.
     """
-    distinct = keys.select(column).where(F.col(column).isNotNull()).distinct()
-    values = [r[0] for r in distinct.limit(max_keys + 1).collect()]
-    if len(values) <= max_keys:
-        return df.where(F.col(column).isin(values)) if values else df.limit(0)
-    return df.join(broadcast_if_small(distinct), column, "left_semi")
+    keys = keys.select(column).where(F.col(column).isNotNull()).distinct()
+    low, high = keys.agg(F.min(column), F.max(column)).first()
+    if low is None:
+        return df.limit(0)
+    return df.where(F.col(column).between(low, high)).join(keys, column, "left_semi").select(*df.columns)

@@ -19,7 +19,6 @@ from exportsync.functions.urls import site
 from exportsync.operators import profiles
 from exportsync.operators.conform import conform_timestamp
 from exportsync.operators.dedupe import dedupe_last_wins
-from exportsync.operators.joins import broadcast_if_small
 from exportsync.plans.loads import APPOINTMENT_OUT, RUN_TS, _store, load_table
 from exportsync.schemas import UPDATE_COLUMNS
 from exportsync.sources import bodies as B
@@ -31,7 +30,7 @@ SOURCE_PRIORITY = ("csv", "json")
 
 
 def _bodies(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, "http_bodies", spread=True)
+    return read_table(spark, folder, "http_bodies")
 
 
 def csv_payload_rows(spark: SparkSession, folder: str) -> DataFrame:
@@ -101,7 +100,7 @@ def chosen_sources(rows: DataFrame, explicit: str | None = None) -> DataFrame:
 def pick_sources(rows: DataFrame, explicit: str | None = None) -> DataFrame:
     """The rows of each site's chosen source.  The choice has one row per
     site and is broadcast when small."""
-    choice = broadcast_if_small(chosen_sources(rows, explicit))
+    choice = chosen_sources(rows, explicit)
     return rows.join(choice, ["site", "source"], "left_semi")
 
 

@@ -150,7 +150,6 @@ def export_reject_report(spark: SparkSession, folder: str, source_tz: str = "UTC
     conform step, empty start dates, and ids that had to be hashed."""
     from exportsync.operators import profiles
     from exportsync.operators.conform import conform_timestamp
-    from exportsync.operators.joins import broadcast_if_small
     from exportsync.plans.inputs import appointment_records, listing
     _, generated = profiles.appointment_natural_id()
     records = appointment_records(spark, folder).withColumn("hashed", generated)
@@ -161,7 +160,7 @@ def export_reject_report(spark: SparkSession, folder: str, source_tz: str = "UTC
         F.count_if("rejected").alias("rejected"),
         F.count_if(~F.col("rejected") & F.col("starts_at").isNull()).alias("null_dates"),
         F.count_if("hashed").alias("hashed_ids"))
-    files = broadcast_if_small(listing(spark, folder).select("export_id", "path"))
+    files = listing(spark, folder).select("export_id", "path")
     return (per_file.join(files, "export_id")
             .select("export_id", "path", *[F.col(c).cast("bigint") for c in
                                           ("rows", "rejected", "null_dates", "hashed_ids")]))

@@ -24,7 +24,7 @@ from exportsync.sources.exports import fields_map, winning_layout
 _QUOTED = r'"(?:[^"]++|"")*+"'
 _FIELD = rf'(?:{_QUOTED}[^,\r\n"]*+|[^,\r\n]*+)'
 RECORD_PATTERN = rf"({_FIELD}(?:,{_FIELD})*+)(?:\r\n|\n|\r|\z)"
-FIELD_PATTERN = rf"(?:^|,)({_FIELD})"
+FIELD_PATTERN = rf",({_FIELD})"  # for a record with a comma before it
 _UNQUOTE = r'(?s)^"((?:[^"]++|"")*+)"(.*)$'
 
 
@@ -52,7 +52,7 @@ def csv_records(text: Column) -> Column:
 
 def csv_cells(record: Column) -> Column:
     """The cells of one raw CSV record."""
-    return F.transform(F.regexp_extract_all(record, F.lit(FIELD_PATTERN), 1), unquote)
+    return F.transform(F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(FIELD_PATTERN), 1), unquote)
 
 
 def _csv_texts(bodies: DataFrame, carry: Sequence[str]) -> DataFrame:
@@ -95,14 +95,28 @@ def csv_named_rows(bodies: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
                        fields_map(F.col("_layout"), csv_cells(F.col("_rec"))).alias("fields"))
 
 
+# A variant holds at most 128 MiB.
+VARIANT_BYTES = 128 * 1024 * 1024
+
+
 def parsed_json(bodies: DataFrame) -> DataFrame:
-    """JSON bodies parsed to ``variant``; invalid JSON gives null."""
+    """JSON bodies as text and parsed to ``variant``; invalid JSON gives null,
+    as do bodies too large for one variant.  Of members with one name, the
+    last counts."""
+    bodies.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    text = F.make_valid_utf8(F.col("body").cast("string"))
     return (bodies.where(has_type(F.col("content_type"), "application/json"))
-            .select("body_id", "url", "fetched_at",
-                    F.try_parse_json(F.make_valid_utf8(F.col("body").cast("string"))).alias("_doc")))
+            .select("body_id", "url", "fetched_at", text.alias("_text"), F.try_parse_json(text).alias("_doc")))
+
+
+def _items_of_large(text: Column) -> Column:
+    """Items of an envelope, cut out as texts first and then parsed one by one."""
+    top = F.from_json(text, "array<string>")
+    data = F.from_json(text, "data array<string>").data
+    return F.transform(F.when(F.ltrim(text).startswith("["), top).otherwise(data), F.try_parse_json)
 
 
-def json_items(bodies: DataFrame) -> DataFrame:
+def json_items(bodies: DataFrame, variant_bytes: int = VARIANT_BYTES) -> DataFrame:
     """Items of JSON envelopes: the elements of a top-level array, or of the
     ``data`` array of a top-level object.  ``(body_id, item_no, item)`` with
     ``item`` a variant (SQL null for a JSON null element)."""
@@ -110,7 +124,8 @@ def json_items(bodies: DataFrame) -> DataFrame:
     top = F.try_variant_get(doc, "$", "array<variant>")
     data = F.when(F.schema_of_variant(doc).startswith("OBJECT"),
                   F.try_variant_get(doc, "$.data", "array<variant>"))
-    items = F.coalesce(top, data)
+    large = F.octet_length("_text") >= variant_bytes
+    items = F.when(large, _items_of_large(F.col("_text"))).otherwise(F.coalesce(top, data))
     return (parsed_json(bodies)
             .select("body_id", "url", "fetched_at", F.posexplode(items).alias("item_no", "_item"))
             .select("body_id", "url", "fetched_at", F.col("item_no").cast("bigint"),
@@ -130,7 +145,9 @@ def member(item: Column, name: str) -> Column:
 
 def id_text(v: Column) -> Column:
     """An id as text: numbers in plain decimal, strings as they are."""
-    return variant_text(v)
+    plain = F.try_variant_get(v, "$", "decimal(38,9)").cast("string")
+    return F.when(F.schema_of_variant(v).isin("DOUBLE", "FLOAT") & plain.isNotNull(),
+                  F.regexp_replace(plain, r"\.?0+$", "")).otherwise(variant_text(v))
 
 
 def keyed(items: DataFrame) -> DataFrame:

@@ -20,44 +20,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from exportsync.functions.text import normalize_name, remove_bom
-from exportsync.operators.joins import broadcast_if_small
 
 KEY_COLUMNS = ("export_id", "line_no")
 ORDER_COLUMNS = ("modified_at", "path", "export_id", "line_no")
 
 
-# Columns that identify one row of each raw input table.  Spreading a table
-# hashes on them: every row has its own key, so no value can skew a
-# partition, and the placement is the same on every retry of a lost task.
-ROW_KEYS: dict[str, tuple[str, ...]] = {
-    "appointment_exports": KEY_COLUMNS,
-    "customer_exports": KEY_COLUMNS,
-    "payment_exports": KEY_COLUMNS,
-    "sheet_cells": ("sheet_id", "row_no"),
-    "http_bodies": ("body_id",),
-}
-
-
-def read_table(spark: SparkSession, folder: str, name: str, spread: bool = False) -> DataFrame:
-    """One Parquet table ``<folder>/<name>.parquet``; with ``spread``,
-    redistributed over the cores when it has few splits (see ``spread_rows``)."""
-    df = spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
-    return spread_rows(df, ROW_KEYS.get(name, ())) if spread else df
-
-
-def spread_rows(df: DataFrame, keys: tuple[str, ...] | None = None) -> DataFrame:
-    """``df`` redistributed over the cores when it has fewer partitions than
-    the cluster has cores, so that the per-row work of mapping (regular
-    expressions, hashing, JSON) uses every core.  Rows are hashed on
-    ``keys`` (default: the export row key when present).  A large input
-    already has more splits than cores and is returned as it is, with no
-    shuffle."""
-    spark = df.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    keys = [k for k in (KEY_COLUMNS if keys is None else keys) if k in df.columns]
-    return df.repartition(cores, *keys) if keys else df.repartition(cores)
+def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """One Parquet table ``<folder>/<name>.parquet``."""
+    return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
 def header_names(header_line: Column | str, hyphen_to_underscore: bool = False) -> Column:
@@ -107,7 +77,7 @@ def records_by_header(cells: DataFrame, listing: DataFrame,
     """
     cols = cell_columns(cells)
     rows = cells.select(*KEY_COLUMNS, F.array(*[F.col(c) for c in cols]).alias("_cells"))
-    files = broadcast_if_small(file_layouts(listing, hyphen_to_underscore))
+    files = file_layouts(listing, hyphen_to_underscore)
     return (rows.join(files, "export_id")
             .select("export_id", "line_no", "path", "modified_at", "names",
                     fields_map(F.col("layout"), F.col("_cells")).alias("fields")))
@@ -126,7 +96,7 @@ def records_by_columns(cells: DataFrame, listing: DataFrame | None = None,
                         lambda p: normalize_name(p, hyphen_to_underscore))
     rows = cells.select(*KEY_COLUMNS, F.array(*[F.col(c) for c in cols]).alias("_cells"))
     if listing is not None:
-        files = broadcast_if_small(listing.select("export_id", "path", "modified_at"))
+        files = listing.select("export_id", "path", "modified_at")
         rows = rows.join(files, "export_id", "left")
     else:
         rows = (rows.withColumn("path", F.lit(None).cast("string"))

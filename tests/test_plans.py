@@ -31,9 +31,8 @@ def plan_of(df):
 @pytest.mark.parametrize("job", MAPPERS, ids=[j.__name__ for j in MAPPERS])
 def test_mappers_neither_shuffle_nor_call_python(spark, sf001, job):
     plan = plan_of(job(spark, sf001))
-    # The only exchanges allowed: broadcasts of bounded sides and the
-    # spread of a single-split input over the cores.
-    assert "ENSURE_REQUIREMENTS" not in plan, plan
+    # The only exchanges are broadcasts of small sides.
+    assert not re.search(r"(?<!Broadcast)Exchange", plan), plan
     assert not [n for n in PYTHON_NODES if n in plan], plan
 
 
@@ -46,7 +45,7 @@ def test_dedupe_combines_before_the_shuffle(spark, sf001):
 def test_newest_files_are_pushed_into_the_scan(spark, sf001):
     chosen = L.latest_snapshot(listing(spark, sf001))
     plan = plan_of(directory.newest_rows(spark, sf001, "customers", chosen))
-    assert re.search(r"PushedFilters: \[[^\]]*In\(export_id", plan), plan
+    assert re.search(r"PushedFilters: \[[^\]]*GreaterThanOrEqual\(export_id", plan), plan
 
 
 def test_merge_is_one_join(spark, sf001):
