@@ -130,18 +130,28 @@ def _emit_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
                 feature[a:b].astype(np.int32).tobytes() for a, b in zip(edges, edges[1:])]})
 
 
+def _fit_sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One model from all rows, or none if they hold fewer than two grades."""
+    sample = pa.Table.from_batches(batches, pa.schema([("grade", pa.int32()), ("features", pa.binary())]))
+    grades = sample["grade"].to_numpy().astype(np.int64)
+    if len(np.unique(grades)) > 1:
+        each = [np.frombuffer(x.as_buffer(), np.int32) for x in sample["features"]]
+        model = fit(np.repeat(np.arange(len(each), dtype=np.int32), [len(x) for x in each]),
+                    np.concatenate(each), grades)
+        yield pa.record_batch({"weights": [model.weights.astype(np.float32).tobytes()],
+                               "thresholds": [model.thresholds.tolist()]})
+
+
 def fit_on(docs: DataFrame, ratings: DataFrame, *, id: str = "doc_id", text: str = "text",
            sample: int = SAMPLE) -> OrdinalModel | None:
     """Fit the model on at most `sample` rated documents; `ratings` has `id` and `grade` (0, 1, 2)."""
     chosen = ratings.where("id IS NOT NULL AND grade IS NOT NULL").orderBy(F.xxhash64("id"), "grade").limit(sample)
     rated = docs.select(column(docs, id).alias("id"), column(docs, text).alias("text")).join(
         F.broadcast(chosen), "id").select("grade", "text")  # `sample` rows of two numbers
-    rows = rated.mapInArrow(_emit_features, "grade int, features binary").collect()
-    grades = np.array([r.grade for r in rows], np.int64)
-    if len(np.unique(grades)) < 2:
-        return None
-    each = [np.frombuffer(r.features, np.int32) for r in rows]
-    return fit(np.repeat(np.arange(len(rows)), [len(x) for x in each]), np.concatenate(each).astype(np.int64), grades)
+    # The sample is bounded, so one task can fit the model; only the weights reach the driver.
+    model = rated.mapInArrow(_emit_features, "grade int, features binary").repartition(1).mapInArrow(
+        _fit_sample, "weights binary, thresholds array<double>").first()
+    return model and OrdinalModel(np.frombuffer(model.weights, np.float32), np.array(model.thresholds))
 
 
 def _rater(model, text: str, name: str) -> Callable:
