@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from exportsync.functions.amounts import AMOUNT_TYPE
 from exportsync.functions.dates import iso_timestamp, standardize_timestamp
 from exportsync.functions.text import strip
 
@@ -25,6 +27,20 @@ def conform_timestamp(df: DataFrame, column: str, source_tz: str = "UTC") -> Dat
             .drop("_parsed"))
 
 
+def conform_amount(df: DataFrame, column: str) -> DataFrame:
+    """Turn text ``column`` into a decimal amount and add ``rejected``.
+
+    Null, '' and '-' mean no amount: the result is null and the row is
+    accepted.  Any other text that is no number is rejected and kept in
+    ``rejected_text``.  Numeric columns are left as they are.
+    """
+    if not isinstance(df.schema[column].dataType, T.StringType):
+        return df.withColumns({"rejected": F.lit(False), "rejected_text": F.lit(None).cast("string")})
+    text, amount = F.col(column), F.col(column).try_cast(AMOUNT_TYPE)
+    bad = text.isNotNull() & ~strip(text).isin("", "-") & amount.isNull()
+    return df.withColumns({"rejected": bad, "rejected_text": F.when(bad, text), column: amount})
+
+
 def split_rejects(df: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(accepted, rejected) halves of a conformed frame."""
     return df.where(~F.col("rejected")), df.where(F.col("rejected"))

@@ -44,7 +44,7 @@ def text_or_empty(c: Column) -> Column:
 
 
 def _finish(records: DataFrame, cols: list[Column], keep_order: bool,
-            extra: Sequence[str] = ()) -> DataFrame:
+            extra: Sequence[str | Column] = ()) -> DataFrame:
     passed = [c for c in ORDER_PASSTHROUGH if keep_order and c in records.columns]
     return records.select("export_id", "line_no", *cols, *passed, *extra)
 
@@ -223,12 +223,14 @@ def map_payments_compact(records: DataFrame, source_tz: str = "UTC",
     ], keep_order)
 
 
-def map_payments_fuzzy(records: DataFrame, keep_order: bool = False) -> DataFrame:
+def map_payments_fuzzy(records: DataFrame, keep_order: bool = False,
+                       extra: Sequence[Column] = ()) -> DataFrame:
     """Fuzzy payment profile: detected headers, every value as text, no
-    default currency, a fingerprint id when the id is empty."""
+    default currency, a fingerprint id when the id is empty.  ``extra``
+    adds columns of the record."""
     return _finish(records, [
         fingerprint_if_empty(_detected("payments", "id")).alias("id"),
         *[_detected("payments", f).alias(f)
           for f in ("appointment_id", "amount", "currency", "status", "method", "paid_at")],
         raw_json("fields").alias("raw"),
-    ], keep_order)
+    ], keep_order, extra)

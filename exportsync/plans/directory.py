@@ -75,16 +75,15 @@ def directory_load(spark: SparkSession, folder: str, write: bool = True,
     chosen = cut_lineage(L.latest_snapshot(listing(spark, folder)))
     winners = []
     for entity, (_, state_table, _) in ENTITY_TABLES.items():
-        mapped, given = counted(newest_rows(spark, folder, entity, chosen))
-        # The winning rows feed both the load and the result: keep them once.
-        last = cut_lineage(dedupe_last_wins(mapped, ["id"], order_columns()))
-        if write:
-            load_table(store, ledger, entity, read_table(spark, folder, state_table),
-                       last.select("id", *UPDATE_COLUMNS[entity]), run_ts, f"directory_{entity}",
-                       input_rows=given)
-        else:
-            with ledger.run(f"directory_{entity}") as run:
-                run.row_count = 0
+        with ledger.run(f"directory_{entity}") as run:
+            mapped, given = counted(newest_rows(spark, folder, entity, chosen))
+            # The winning rows feed both the load and the result: keep them once.
+            last = cut_lineage(dedupe_last_wins(mapped, ["id"], order_columns()))
+            run.row_count = 0
+            if write:
+                load_table(store, ledger, entity, read_table(spark, folder, state_table),
+                           last.select("id", *UPDATE_COLUMNS[entity]), run_ts,
+                           f"directory_{entity}", input_rows=given, run=run)
         winners.append(last.select(F.lit(entity).alias("entity"), "id", "export_id", "line_no"))
     out = winners[0]
     for w in winners[1:]:

@@ -160,17 +160,18 @@ def booking_sync(spark: SparkSession, folder: str, explicit: str | None = None,
     is left as it is.
     """
     store, ledger = _store(spark, "booking_sync", root)
-    candidates = cut_lineage(source_candidates(_bodies(spark, folder)))
-    rejects: list[DataFrame] = []
-    batch = booking_batch(candidates, explicit, source_tz, rejects)
-    store.write("appointment_rejects", rejects[0])
-    # The deduplicated batch is checked for rows and then merged: keep it once.
-    last = cut_lineage(dedupe_last_wins(batch, ["id"], ["fetched_at", "body_id", "row_no"]))
-    target = read_table(spark, folder, "appointment_state")
-    if last.isEmpty():
-        with ledger.run("bookings") as run:
+    with ledger.run("bookings") as run:
+        candidates = cut_lineage(source_candidates(_bodies(spark, folder)))
+        rejects: list[DataFrame] = []
+        batch = booking_batch(candidates, explicit, source_tz, rejects)
+        store.write("appointment_rejects", rejects[0])
+        # The deduplicated batch is checked for rows and then merged: keep it once.
+        last = cut_lineage(dedupe_last_wins(batch, ["id"], ["fetched_at", "body_id", "row_no"]))
+        table = read_table(spark, folder, "appointment_state")
+        if last.isEmpty():
             run.row_count = 0
-        return target.select(*APPOINTMENT_OUT)
-    written = load_table(store, ledger, "appointments", target,
-                         last.select("id", *UPDATE_COLUMNS["appointments"]), run_ts, "bookings")
-    return written.select(*APPOINTMENT_OUT)
+        else:
+            table = load_table(store, ledger, "appointments", table,
+                               last.select("id", *UPDATE_COLUMNS["appointments"]), run_ts,
+                               "bookings", run=run)
+    return table.select(*APPOINTMENT_OUT)

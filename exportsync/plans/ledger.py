@@ -126,11 +126,19 @@ class RunLedger:
     def ledger(self) -> DataFrame:
         return fold_run_events(self.events())
 
+    def is_open(self, run_id: int) -> bool:
+        """Whether the run has started and has no end event."""
+        return not self.ledger().where((F.col("id") == run_id) & (F.col("status") == "running")).isEmpty()
+
+    def close(self, run_id: int, job_name: str, row_count: int) -> None:
+        """Record the success of a run whose process ended before it could."""
+        self._append(run_id, job_name, "success", row_count=row_count)
+
     @contextmanager
     def run(self, job_name: str, run_id: int | None = None):
         """Record one run around a block.  The block sets ``run.row_count``;
         an exception is recorded as an error event with its trace and raised."""
-        handle = _Run(run_id if run_id is not None else new_run_id())
+        handle = Run(run_id if run_id is not None else new_run_id())
         self._append(handle.run_id, job_name, "running")
         try:
             yield handle
@@ -141,7 +149,9 @@ class RunLedger:
         self._append(handle.run_id, job_name, "success", row_count=handle.row_count)
 
 
-class _Run:
+class Run:
+    """A run that is under way."""
+
     def __init__(self, run_id: int):
         self.run_id = run_id
         self.row_count: int | None = None

@@ -12,17 +12,20 @@ real start time of the run.
 
 from __future__ import annotations
 
+from contextlib import nullcontext
 from datetime import datetime, timezone
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from exportsync.operators import profiles
+from exportsync.operators.conform import conform_amount, split_rejects
 from exportsync.operators.dedupe import dedupe_last_wins as last_per_key
 from exportsync.operators.merge import upsert as merge_upsert
 from exportsync.operators.merge import upsert_supplied_columns as merge_supplied
 from exportsync.plans.inputs import appointment_records, customer_records, payment_records
-from exportsync.plans.ledger import RunLedger
+from exportsync.plans.ledger import Run, RunLedger
 from exportsync.plans.reports import recent_rows
 from exportsync.schemas import UPDATE_COLUMNS, empty_table
 from exportsync.session import cut_lineage, run_folder
@@ -58,17 +61,27 @@ def counted(df: DataFrame) -> tuple[DataFrame, Observation]:
 def load_table(store: TableStore, ledger: RunLedger, table: str, target: DataFrame,
                batch: DataFrame, run_ts: datetime, job_name: str,
                update_columns: list[str] | None = None, supplied_only: bool = False,
-               input_rows: Observation | None = None) -> DataFrame:
+               input_rows: Observation | None = None, run: Run | None = None) -> DataFrame:
     """Merge ``batch`` into ``target``, write the next version of ``table``
     and record the run; returns the written table read back.
 
+    A job that reads or parses its input eagerly opens the run itself and
+    passes it as ``run``, so that a failure there is recorded too.
+
+    Amounts given as text become decimals first.  Rows whose amount cannot
+    be read go to the table ``<table>_rejects``; the others are loaded.
+
     Rows affected are the batch's keys, inserted or updated (changed or
     not).  They are counted by an observation while the table is written,
     so the count costs no second pass over the table.  With ``input_rows``
     (see ``counted``) the load also reports the rows it was given and the
     rows dropped before the merge.
     """
-    with ledger.run(job_name) as run:
+    with nullcontext(run) if run else ledger.run(job_name) as run:
+        if "amount" in batch.columns and isinstance(batch.schema["amount"].dataType, T.StringType):
+            accepted, rejected = split_rejects(conform_amount(batch, "amount"))
+            store.write(f"{table}_rejects", rejected.drop("rejected", "amount"))
+            batch = accepted.drop("rejected", "rejected_text")
         if supplied_only:
             merged = merge_supplied(target, batch, ["id"], run_ts, with_action=True)
         else:

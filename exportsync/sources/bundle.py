@@ -5,7 +5,7 @@ appointments), a pair (appointments, customers) or a mapping naming up to
 three entities.  ``route_bundle`` turns any of these, or one DataFrame with
 an ``entity`` column, into a ``dict`` of DataFrames keyed by entity.
 
-``BundleSource`` lets user code run on executors as a Spark data source: the
+``bundle_source`` lets user code run on executors as a Spark data source: the
 user function is called once per partition (for example one per site or
 per page of an API) and yields ``(entity, record)`` pairs; records become
 key-sorted JSON text, ready for the mappers.
@@ -67,25 +67,27 @@ class _Reader(DataSourceReader):
             yield (entity, json.dumps(record, ensure_ascii=False, sort_keys=True, default=str))
 
 
-class BundleSource(DataSource):
-    """Data source ``booking_bundle``: ``fetch(partition)`` runs on executors.
+def bundle_source(fetch: Callable[[object], Iterator[tuple[str, dict]]],
+                  partitions: Sequence[object] = (None,), name: str = "booking_bundle"
+                  ) -> type[DataSource]:
+    """A data source whose partitions are read by ``fetch(partition)`` on executors.
 
-    Register an instance's class with ``spark.dataSource.register`` after
-    setting ``BundleSource.fetch`` and ``BundleSource.partition_values``.
+    Pass it to ``spark.dataSource.register`` and read it with
+    ``spark.read.format(name).load()``.  The class is made here, around the
+    function, so that it reaches the executors together with it.
     """
+    class BundleSource(DataSource):
+        @classmethod
+        def name(cls):
+            return name
 
-    fetch: Callable[[object], Iterator[tuple[str, dict]]] | None = None
-    partition_values: Sequence[object] = (None,)
+        def schema(self):
+            return "entity string, record string"
 
-    @classmethod
-    def name(cls):
-        return "booking_bundle"
+        def reader(self, schema):
+            return _Reader(fetch, partitions)
 
-    def schema(self):
-        return "entity string, record string"
-
-    def reader(self, schema):
-        return _Reader(type(self).fetch, type(self).partition_values)
+    return BundleSource
 
 
 def records_as_columns(records: DataFrame, columns: Sequence[str]) -> DataFrame:
