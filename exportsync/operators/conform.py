@@ -36,8 +36,9 @@ def conform_amount(df: DataFrame, column: str) -> DataFrame:
     """
     if not isinstance(df.schema[column].dataType, T.StringType):
         return df.withColumns({"rejected": F.lit(False), "rejected_text": F.lit(None).cast("string")})
-    text, amount = F.col(column), F.col(column).try_cast(AMOUNT_TYPE)
-    bad = text.isNotNull() & ~strip(text).isin("", "-") & amount.isNull()
+    text = F.col(column)
+    amount = F.when(text.rlike(r"^-?[0-9]+(\.[0-9]+)?\z"), text.try_cast(AMOUNT_TYPE))
+    bad = text.isNotNull() & ~text.isin("", "-") & amount.isNull()
     return df.withColumns({"rejected": bad, "rejected_text": F.when(bad, text), column: amount})
 
 

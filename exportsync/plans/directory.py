@@ -7,15 +7,14 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from exportsync.operators import profiles
 from exportsync.operators.dedupe import dedupe_last_wins
 from exportsync.operators.joins import rows_with_keys
-from exportsync.plans.inputs import listing
+from exportsync.plans.inputs import ENTITY_TABLES, listing, mapped_exports
 from exportsync.plans.loads import RUN_TS, _store, counted, load_table, order_columns
 from exportsync.schemas import UPDATE_COLUMNS
 from exportsync.session import cut_lineage, run_folder
 from exportsync.sources import listing as L
-from exportsync.sources.exports import read_table, records_by_columns, records_by_header
+from exportsync.sources.exports import read_table
 
 DEFAULT_CUTOFF = datetime(2025, 1, 1, tzinfo=timezone.utc)
 
@@ -40,26 +39,14 @@ def snapshot_archive(spark: SparkSession, folder: str, archive_path: str | None
     return L.archive_snapshots(listing(spark, folder), path)
 
 
-ENTITY_TABLES = {
-    # entity: (cells table, state table, mapper)
-    "customers": ("customer_exports", "customer_state", profiles.map_customers_standard),
-    "appointments": ("appointment_exports", "appointment_state", profiles.map_appointments_standard),
-    "payments": ("payment_exports", "payment_state", profiles.map_payments_standard),
-}
-
-
 def newest_rows(spark: SparkSession, folder: str, entity: str, chosen: DataFrame) -> DataFrame:
     """Standard-mapped rows of the chosen files of one entity, with their
     export order.  The chosen file ids are pushed into the cell scan, so
     only the newest files' rows are read."""
-    cells_table, _, mapper = ENTITY_TABLES[entity]
-    files = chosen.where(F.col("entity") == entity).select("export_id", "path", "modified_at")
-    cells = rows_with_keys(read_table(spark, folder, cells_table), files, "export_id")
-    if entity == "appointments":
-        records = records_by_header(cells, listing(spark, folder))
-    else:
-        records = records_by_columns(cells, files)
-    return mapper(records, keep_order=True)
+    files = listing(spark, folder).join(
+        chosen.where(F.col("entity") == entity).select("export_id"), "export_id", "left_semi")
+    cells = rows_with_keys(read_table(spark, folder, ENTITY_TABLES[entity][0]), files, "export_id")
+    return mapped_exports(entity, cells, files.withColumn("entity", F.lit(entity)))
 
 
 def directory_load(spark: SparkSession, folder: str, write: bool = True,

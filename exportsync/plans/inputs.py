@@ -3,9 +3,18 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from exportsync.operators import profiles
 from exportsync.sources.exports import read_table, records_by_columns, records_by_header
 
+ENTITY_TABLES = {
+    # entity: (cells table, state table, mapper)
+    "customers": ("customer_exports", "customer_state", profiles.map_customers_standard),
+    "appointments": ("appointment_exports", "appointment_state", profiles.map_appointments_standard),
+    "payments": ("payment_exports", "payment_state", profiles.map_payments_standard),
+}
+
 
 def listing(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "export_files")
@@ -31,3 +40,13 @@ def payment_records(spark: SparkSession, folder: str, ordered: bool = False,
     """Payment export rows named by the table's columns."""
     return records_by_columns(read_table(spark, folder, "payment_exports"),
                               listing(spark, folder) if ordered else None, hyphen_to_underscore)
+
+
+def mapped_exports(entity: str, cells: DataFrame, files: DataFrame) -> DataFrame:
+    """Standard-mapped rows of the listed files of one entity, with their export order."""
+    files = files.where(F.col("entity") == entity)
+    if entity == "appointments":
+        records = records_by_header(cells, files)
+    else:
+        records = records_by_columns(cells, files).where("path IS NOT NULL")
+    return ENTITY_TABLES[entity][2](records, keep_order=True)

@@ -6,10 +6,10 @@ from collections.abc import Sequence
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from exportsync.functions.text import is_empty
+from exportsync.functions.text import is_empty, strip
 from exportsync.operators.dedupe import dedupe_last_wins
 from exportsync.plans.loads import RUN_TS, _store, load_table
 from exportsync.schemas import empty_table
@@ -80,3 +80,27 @@ def leads_sync(spark: SparkSession, folder: str, run_ts: datetime = RUN_TS,
     batch = ready_leads(_grid(spark, folder)).select("id", "name", "email", "phone", "source", "raw")
     written = load_table(store, ledger, "leads", empty_table(spark, "leads"), batch, run_ts, "sheets")
     return written.select("id", "name", "email", "phone", "source", "created_at", "updated_at")
+
+
+def lead_bookings(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each lead became a customer: bookings under its email, the first start, money charged.
+
+    Payments are summed per booking and bookings per email before leads are joined, so an email
+    that very many bookings share is one row there.
+    """
+    def email(column: str) -> Column:
+        return F.nullif(F.lower(strip(column)), F.lit(""))
+
+    money = F.sum(F.when(F.col("currency") == "CLP", F.col("amount")))
+    paid = read_table(spark, folder, "payment_state").where("appointment_id IS NOT NULL").groupBy(
+        F.col("appointment_id").alias("id")).agg(F.count("*").alias("payments"), money.alias("amount_clp"))
+    booked = read_table(spark, folder, "appointment_state").select(
+        "id", email("customer_email").alias("_email"), "starts_at").where("_email IS NOT NULL").join(
+        paid, "id", "left").groupBy("_email").agg(
+        F.count("*").alias("bookings"), F.min("starts_at").alias("first_starts_at"),
+        F.sum("payments").alias("payments"), F.sum("amount_clp").alias("amount_clp"))
+    return leads_sync(spark, folder).select("id", "email", email("email").alias("_email")).join(
+        booked, "_email", "left").select(
+        "id", "email", F.coalesce("bookings", F.lit(0)).alias("bookings"), "first_starts_at",
+        F.coalesce("payments", F.lit(0)).alias("payments"),
+        F.coalesce("amount_clp", F.lit(0)).cast("decimal(38,9)").alias("amount_clp"))

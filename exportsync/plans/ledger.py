@@ -148,6 +148,39 @@ class RunLedger:
             raise
         self._append(handle.run_id, job_name, "success", row_count=handle.row_count)
 
+    def _append_all(self, runs: DataFrame, status: str) -> None:
+        """Append one event for each row of ``runs``, as one Spark job."""
+        given = set(runs.columns)
+        columns = {"status": F.lit(status), "at": F.lit(datetime.now(timezone.utc)).cast("timestamp"),
+                   "row_count": F.lit(None).cast("bigint"), "error": F.lit(None).cast("string")}
+        events = runs.withColumns({c: v for c, v in columns.items() if c not in given})
+        events.select("run_id", "job_name", *columns).write.mode("append").json(self.path)
+
+    @contextmanager
+    def runs(self, runs: DataFrame):
+        """Record every run of ``runs`` (run_id, job_name) around one block that loads them together.
+
+        The block sets ``ends`` to how each ended: run_id, job_name, row_count, and ``error`` for a
+        run that failed on its own.  An exception is recorded for all of them and raised.
+        """
+        self._append_all(runs, "running")
+        handle = RunGroup()
+        try:
+            yield handle
+        except BaseException as exc:
+            text = f"{type(exc).__name__}: {exc}\n{traceback.format_exc()}"
+            self._append_all(runs.withColumn("error", F.lit(text)), "error")
+            raise
+        self._append_all(handle.ends.withColumn(
+            "status", F.when(F.col("error").isNull(), "success").otherwise("error")), "success")
+
+
+class RunGroup:
+    """Runs that are under way together."""
+
+    def __init__(self):
+        self.ends: DataFrame | None = None
+
 
 class Run:
     """A run that is under way."""

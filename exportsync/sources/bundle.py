@@ -90,6 +90,34 @@ def bundle_source(fetch: Callable[[object], Iterator[tuple[str, dict]]],
     return BundleSource
 
 
+def name_lists(bundle) -> dict[str, list]:
+    """The record lists of a bundle of plain Python values, by entity (see the module's text)."""
+    if isinstance(bundle, Mapping):
+        return {e: bundle[e] for e in ENTITIES if isinstance(bundle.get(e), list)}
+    if len(bundle) == 2 and all(isinstance(part, list) for part in bundle):
+        return dict(zip(ENTITIES, bundle))
+    return {"appointments": list(bundle)}
+
+
+def source_records(results: DataFrame, read: Callable[[object], object], column: str) -> DataFrame:
+    """``results`` with ``records``, what the user function ``read`` makes of ``column`` on executors.
+
+    ``read`` gets one value and returns a bundle, or None when the source failed; then ``records``
+    is null.  Each record has its entity, its place in its list and its JSON text.  Values that
+    are no objects are no records.
+    """
+    def records(value):
+        bundle = None if value is None else read(value)
+        if bundle is None:
+            return None
+        return [(entity, i, json.dumps(record, ensure_ascii=False, sort_keys=True, default=str))
+                for entity, rows in name_lists(bundle).items()
+                for i, record in enumerate(rows) if isinstance(record, Mapping)]
+
+    shape = "array<struct<entity: string, item_no: bigint, record: string>>"
+    return results.withColumn("records", F.udf(records, shape)(column))
+
+
 def records_as_columns(records: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Turn JSON ``record`` text into string columns by name (missing -> null)."""
     doc = F.try_parse_json("record")

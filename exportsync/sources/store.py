@@ -105,6 +105,12 @@ class TableStore:
         # The writer's schema is known, so reading back infers nothing.
         return self.spark.read.schema(df.schema).parquet(path)
 
+    def read_after(self, name: str, version: int) -> DataFrame | None:
+        """All complete versions of ``name`` newer than ``version`` together, or
+        None; for tables whose versions each hold one batch of changes."""
+        newer = [v for v in self.versions(name) if v > version]
+        return self.spark.read.parquet(*[self.version_path(name, v) for v in newer]) if newer else None
+
     def read_before(self, name: str, version: int) -> DataFrame:
         """The newest complete version of ``name`` older than ``version``."""
         older = [v for v in self.versions(name) if v < version]
