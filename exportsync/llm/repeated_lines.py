@@ -1,12 +1,18 @@
-"""Remove lines that repeat across a corpus, keeping their first occurrence.
+"""Remove lines and long passages that repeat across a corpus, keeping their first occurrence.
 
-Lines are compared by their lower-cased words, so case, punctuation and spacing don't matter.  A
-line of `min_words` words or more is kept in the document with the smallest id that has it, at its
+Text is compared by its lower-cased words, so case, punctuation and spacing don't matter.  A line
+of `min_words` words or more is kept in the document with the smallest id that has it, at its
 first place there, and cut from all others.  Shorter lines (headings, greetings, licence notes) are
 set phrases that documents share by right; they stay.
 
-The digests of the lines are grouped over the whole corpus; only a count and the first place are
-kept for each, so a line that a third of all documents share costs no more than others.
+So that a passage is also found inside lines that differ around it, a line of more than `PASSAGE`
+words is compared by runs of so many words.  Runs start where the hash of two words is the
+smallest among its neighbours, so the same passage has runs at the same places wherever it stands,
+and at the line's start and end, so a whole repeated line is cut whole.  Every repeated passage of
+more than 50 words on one line is found, but for some words at its ends.
+
+The digests of the runs are grouped over the whole corpus; only a count and the first place are
+kept for each, so a run that a third of all documents share costs no more than others.
 
 Null text has no lines and stays null.  Ids may be null or repeat: documents are told apart by id
 and text, null ids come last, and rows equal in both are one document, treated alike.
@@ -25,34 +31,73 @@ from exportsync.llm.words import Words, mix, slices
 from exportsync.session import cut_lineage
 
 MIN_WORDS = 16
+PASSAGE = 25
+
+
+def _sliding(of: np.ufunc, values: np.ndarray, n: int) -> np.ndarray:
+    """`of` (minimum or maximum) over each `n` values in a row."""
+    have = 1
+    while have < n:
+        step = min(have, n - have)
+        values = of(values[:-step], values[step:])
+        have += step
+    return values
+
 
+def _cuts(hashes: np.ndarray, line: np.ndarray) -> np.ndarray:
+    """Whether each word's hash is the smallest of some `PASSAGE` words in a row on its line."""
+    if len(hashes) < PASSAGE:
+        return np.zeros(len(hashes), bool)
+    pairs = mix(hashes + np.append(mix(hashes[1:]), np.uint64(0)))
+    least = _sliding(np.minimum, pairs, PASSAGE)
+    least[line[:len(least)] != line[PASSAGE - 1:]] = 0
+    edge = np.zeros(PASSAGE - 1, np.uint64)
+    return _sliding(np.maximum, np.concatenate((edge, least, edge)), PASSAGE) == pairs
 
-def _lines(found: Words, min_words: int) -> tuple[np.ndarray, ...]:
-    """Text, start, end (code points, line break included) and two hashes of each long line."""
+
+def _runs(found: Words, min_words: int) -> tuple[np.ndarray, ...]:
+    """Text, start, end (code points) and hash of each run of words to compare.
+
+    The runs of a line cover it, line break included.
+    """
+    if not len(found.starts):
+        return (np.empty(0, np.int64),) * 4
+    size = max(PASSAGE, min_words)
     breaks = np.flatnonzero(found.data == 10) + 1
     edges = np.unique(np.concatenate((found.offsets, breaks)))
     line = np.searchsorted(edges, found.starts, side="right") - 1
-    first = np.flatnonzero(np.concatenate(([True], line[1:] != line[:-1]))) if len(line) else line
-    counts = np.diff(np.append(first, len(line)))
-    place = (np.arange(len(line)) - np.repeat(first, counts)).astype(np.uint64)
-    digests = [np.add.reduceat(mix(found.hashes ^ mix(place + np.uint64(seed))), first)
-               if len(first) else np.empty(0, np.uint64) for seed in (1, 1 << 40)]
-    long = counts >= min_words
+    opens = np.flatnonzero(np.concatenate(([True], line[1:] != line[:-1])))
+    closes = np.append(opens[1:], len(line))
+    place = (np.arange(len(line)) - np.repeat(opens, closes - opens)).astype(np.uint64)
+    whole = np.add.reduceat(mix(found.hashes ^ mix(place + np.uint64(1))), opens)
+    short = (closes - opens >= min_words) & (closes - opens < size)
+    long = closes - opens >= size
+
+    inner = np.flatnonzero(_cuts(found.hashes, line))
+    inner = inner[inner + size <= np.repeat(closes, closes - opens)[inner]]
+    first = np.unique(np.concatenate((inner, opens[long], closes[long] - size)))
+    at, hashes = found.windows(size)
+    hashes = hashes[np.searchsorted(at, first)]
+
+    first, last = np.concatenate((first, opens[short])), np.concatenate((first + size, closes[short]))
+    opening = np.isin(first, opens)
+    start = np.where(opening, edges[line[first]], found.starts[first])
+    end = np.where(np.isin(last, closes), edges[line[first] + 1], found.starts[np.minimum(last, len(line) - 1)])
     points = np.concatenate(([0], np.cumsum((found.data & 0xC0) != 0x80)))
-    which, text = line[first[long]], found.text[first[long]]
+    text = found.text[first]
     begin = points[found.offsets[text]]
-    return (text, points[edges[which]] - begin, points[edges[which + 1]] - begin,
-            *(d[long].view(np.int64) for d in digests))
+    return (text, points[start] - begin, points[end] - begin,
+            np.concatenate((hashes, whole[short])).view(np.int64))
 
 
-def _emit_lines(min_words: int):
+def _emit_runs(min_words: int):
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start, _, found in slices(batch.column("text")):
-                text, *rest = _lines(found, min_words)
+                text, *rest = _runs(found, min_words)
                 rows = batch.select(["id", "row"]).take(pa.array(text + start))
                 yield pa.RecordBatch.from_arrays([*rows.columns, *map(pa.array, rest)],
-                                                 ["id", "row", "start", "end", "line", "check"])
+                                                 ["id", "row", "start", "end", "run"])
     return emit
 
 
@@ -63,22 +108,29 @@ def _row(docs: DataFrame, id: str, text: str) -> Column:
 
 def repeated_spans(docs: DataFrame, *, id: str = "doc_id", text: str = "text",
                    min_words: int = MIN_WORDS) -> DataFrame:
-    """`row` (digest of id and text) and `spans` of the repeated lines, for documents that have any."""
+    """`row` (digest of id and text) and `spans` of the repeated text, for documents that have any."""
     rows = docs.select(column(docs, id).alias("id"), _row(docs, id, text).alias("row"),
                        column(docs, text).alias("text"))
     id_type = rows.schema["id"].dataType.simpleString()
-    lines = cut_lineage(rows.mapInArrow(_emit_lines(min_words), f"id {id_type}, row binary, start bigint, "
-                                        "end bigint, line bigint, check bigint"))
-    place = F.struct(F.isnull("id").alias("last"), "id", "row", "start")
-    firsts = lines.groupBy("line", "check").agg(F.min(place).alias("first"), F.count("*").alias("n")
-                                                ).where("n > 1").drop("n")
-    return lines.join(firsts, ["line", "check"]).where(place != F.col("first")).groupBy("row").agg(
-        F.array_sort(F.collect_set(F.struct("start", "end"))).alias("spans"))
+    runs = cut_lineage(rows.mapInArrow(_emit_runs(min_words), f"id {id_type}, row binary, start bigint, "
+                                       "end bigint, run bigint"))
+    firsts = runs.groupBy("run").agg(
+        F.min(F.struct(F.isnull("id").alias("last"), "id", "row", "start", "end")).alias("first"),
+        F.count("*").alias("n")).where("n > 1").drop("n")
+    # A run that overlaps its own first place, as in one word repeated, is part of what is kept.
+    later = (F.col("row") != F.col("first.row")) | (F.col("start") >= F.col("first.end"))
+    found = runs.join(firsts, "run").where(later).groupBy("row").agg(
+        F.array_sort(F.collect_set(F.struct("start", "end"))).alias("found"))
+    # Runs that touch form one span, from a run with none before it to one with none after it.
+    opening = F.filter("found", lambda x, i: (i == 0) | (F.get("found", i - 1).end < x.start))
+    closing = F.filter("found", lambda x, i: (i == F.size("found") - 1) | (F.get("found", i + 1).start > x.end))
+    return found.select("row", F.zip_with(opening, closing, lambda a, b: F.struct(
+        a.start.alias("start"), b.end.alias("end"))).alias("spans"))
 
 
 def without_repeated_lines(docs: DataFrame, name: str = "removed", *, id: str = "doc_id", text: str = "text",
                            min_words: int = MIN_WORDS) -> DataFrame:
-    """`docs` with the repeated lines cut from the text, and in column `name` where they were.
+    """`docs` with the repeated lines and passages cut from the text, and in column `name` where they were.
 
     The spans are code points of the given text, end exclusive, in order.
     """
@@ -96,6 +148,6 @@ def without_repeated_lines(docs: DataFrame, name: str = "removed", *, id: str =
 
 
 def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document's text without the long lines that an earlier document has."""
+    """Each document's text without the long lines and passages that an earlier document has."""
     docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text")
     return without_repeated_lines(docs).withColumn("n_removed", F.size("removed").cast("bigint"))

@@ -154,6 +154,22 @@ def test_repeated_lines_keep_their_first_place(spark):
     assert repeated_lines.without_repeated_lines(docs(spark, texts).limit(0)).count() == 0
 
 
+def test_repeated_passages_inside_different_lines(spark):
+    passages = [prose(100 + i, 51) for i in range(40)]
+    texts = [f"{prose(200 + i, i % 23)} {p}, {prose(300 + i, 17)}" for i, p in enumerate(passages)]
+    texts += [f"x\n{prose(400 + i, 30)}. {ascii_upper(p)} {prose(500 + i, i % 19)}\ny" for i, p in enumerate(passages)]
+    texts += [prose(600, 3000), " ".join(["same"] * 3000), prose(601, 20) + " " + prose(602, 12), prose(603, 20) + " " + prose(602, 12)]
+    out = {r.doc_id: r for r in repeated_lines.without_repeated_lines(docs(spark, texts)).collect()}
+    for i, passage in enumerate(passages):
+        first, second = out[i], out[i + 40]
+        assert first.text == texts[i] and len(second.removed) == 1
+        cut = plain_words(texts[i + 40][second.removed[0].start:second.removed[0].end])
+        assert len(cut) >= 25 and " ".join(cut) in " ".join(plain_words(passage))
+        assert plain_words(second.text)[:31] == plain_words(texts[i + 40])[:31]
+    assert out[80].text == texts[80] and [out[i].text for i in (82, 83)] == texts[82:]
+    assert len(plain_words(out[81].text)) == 25
+
+
 def test_quality_on_held_out_documents(spark, data_dir):
     from pyspark.sql import functions as F
     folder = f"{data_dir}/sf0.1"
