@@ -32,6 +32,8 @@ from exportsync.session import cut_lineage
 
 MIN_WORDS = 16
 PASSAGE = 25
+# At most so many runs, those with the largest shares of all repeats, are broadcast.
+FREQUENT = 10_000
 
 
 def _sliding(of: np.ufunc, values: np.ndarray, n: int) -> np.ndarray:
@@ -114,12 +116,17 @@ def repeated_spans(docs: DataFrame, *, id: str = "doc_id", text: str = "text",
     id_type = rows.schema["id"].dataType.simpleString()
     runs = cut_lineage(rows.mapInArrow(_emit_runs(min_words), f"id {id_type}, row binary, start bigint, "
                                        "end bigint, run bigint"))
-    firsts = runs.groupBy("run").agg(
+    firsts = cut_lineage(runs.groupBy("run").agg(
         F.min(F.struct(F.isnull("id").alias("last"), "id", "row", "start", "end")).alias("first"),
-        F.count("*").alias("n")).where("n > 1").drop("n")
+        F.count("*").alias("n")).where("n > 1"))
+    # Runs with over 1 / FREQUENT of all repeats are at most FREQUENT; their rows stay where they are.
+    repeats = firsts.agg(F.sum("n")).first()[0] or 0
+    frequent = F.broadcast(firsts.where(F.col("n") * FREQUENT > repeats))
+    placed = runs.join(frequent, "run").unionByName(
+        runs.join(frequent.select("run"), "run", "left_anti").join(firsts, "run"))
     # A run that overlaps its own first place, as in one word repeated, is part of what is kept.
     later = (F.col("row") != F.col("first.row")) | (F.col("start") >= F.col("first.end"))
-    found = runs.join(firsts, "run").where(later).groupBy("row").agg(
+    found = placed.where(later).groupBy("row").agg(
         F.array_sort(F.collect_set(F.struct("start", "end"))).alias("found"))
     # Runs that touch form one span, from a run with none before it to one with none after it.
     opening = F.filter("found", lambda x, i: (i == 0) | (F.get("found", i - 1).end < x.start))
