@@ -3,13 +3,14 @@
 Text is compared by its lower-cased words, so case, punctuation and spacing don't matter.  A line
 of `min_words` words or more is kept in the document with the smallest id that has it, at its
 first place there, and cut from all others.  Shorter lines (headings, greetings, licence notes) are
-set phrases that documents share by right; they stay.
+set phrases that documents share by right; alone, they stay.
 
-So that a passage is also found inside lines that differ around it, a line of more than `PASSAGE`
-words is compared by runs of so many words.  Runs start where the hash of two words is the
-smallest among its neighbours, so the same passage has runs at the same places wherever it stands,
-and at the line's start and end, so a whole repeated line is cut whole.  Every repeated passage of
-more than 50 words on one line is found, but for some words at its ends.
+So that a passage is also found inside lines that differ around it, or wrapped into short lines,
+the words of a document are also compared by runs of `PASSAGE` words, whatever lines they are on.
+Runs start where the hash of two words is the smallest among its neighbours, so the same passage has
+runs at the same places wherever it stands, and at the start and end of each line and document, so
+whole repeated lines and documents are cut whole.  Every repeated passage of more than 50 words is
+found, but for some words at its ends.
 
 The digests of the runs are grouped over the whole corpus; only a count and the first place are
 kept for each, so a run that a third of all documents share costs no more than others.
@@ -46,21 +47,27 @@ def _sliding(of: np.ufunc, values: np.ndarray, n: int) -> np.ndarray:
     return values
 
 
-def _cuts(hashes: np.ndarray, line: np.ndarray) -> np.ndarray:
-    """Whether each word's hash is the smallest of some `PASSAGE` words in a row on its line."""
+def _cuts(hashes: np.ndarray, text: np.ndarray) -> np.ndarray:
+    """Whether each word's hash is the smallest of some `PASSAGE` words in a row in its text."""
     if len(hashes) < PASSAGE:
         return np.zeros(len(hashes), bool)
     pairs = mix(hashes + np.append(mix(hashes[1:]), np.uint64(0)))
     least = _sliding(np.minimum, pairs, PASSAGE)
-    least[line[:len(least)] != line[PASSAGE - 1:]] = 0
+    least[text[:len(least)] != text[PASSAGE - 1:]] = 0
     edge = np.zeros(PASSAGE - 1, np.uint64)
     return _sliding(np.maximum, np.concatenate((edge, least, edge)), PASSAGE) == pairs
 
 
+def _parts(part: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """First word of each part (line or text) and the word after its last; `part` numbers them by word."""
+    opens = np.flatnonzero(np.concatenate(([True], part[1:] != part[:-1])))
+    return opens, np.append(opens[1:], len(part))
+
+
 def _runs(found: Words, min_words: int) -> tuple[np.ndarray, ...]:
     """Text, start, end (code points) and hash of each run of words to compare.
 
-    The runs of a line cover it, line break included.
+    The runs of a line or text cover it, line breaks included.
     """
     if not len(found.starts):
         return (np.empty(0, np.int64),) * 4
@@ -68,28 +75,33 @@ def _runs(found: Words, min_words: int) -> tuple[np.ndarray, ...]:
     breaks = np.flatnonzero(found.data == 10) + 1
     edges = np.unique(np.concatenate((found.offsets, breaks)))
     line = np.searchsorted(edges, found.starts, side="right") - 1
-    opens = np.flatnonzero(np.concatenate(([True], line[1:] != line[:-1])))
-    closes = np.append(opens[1:], len(line))
-    place = (np.arange(len(line)) - np.repeat(opens, closes - opens)).astype(np.uint64)
-    whole = np.add.reduceat(mix(found.hashes ^ mix(place + np.uint64(1))), opens)
-    short = (closes - opens >= min_words) & (closes - opens < size)
-    long = closes - opens >= size
-
-    inner = np.flatnonzero(_cuts(found.hashes, line))
-    inner = inner[inner + size <= np.repeat(closes, closes - opens)[inner]]
-    first = np.unique(np.concatenate((inner, opens[long], closes[long] - size)))
+
+    opens, closes = _parts(found.text)
+    inner = np.flatnonzero(_cuts(found.hashes, found.text))
+    long, short = [inner[inner + size <= np.repeat(closes, closes - opens)[inner]]], []
+    for part in (line, found.text):
+        opens, closes = _parts(part)
+        words = closes - opens
+        long += [opens[words >= size], closes[words >= size] - size]
+        place = (np.arange(len(part)) - np.repeat(opens, words)).astype(np.uint64)
+        whole = np.add.reduceat(mix(found.hashes ^ mix(place + np.uint64(1))), opens)
+        few = (words >= min_words) & (words < size)
+        short.append((opens[few], closes[few], whole[few]))
+    first = np.unique(np.concatenate(long))
     at, hashes = found.windows(size)
     hashes = hashes[np.searchsorted(at, first)]
+    opening, closing, whole = map(np.concatenate, zip(*short))
+    once = np.unique(np.stack((opening, closing)), axis=1, return_index=True)[1]  # a text may be one line
 
-    first, last = np.concatenate((first, opens[short])), np.concatenate((first + size, closes[short]))
-    opening = np.isin(first, opens)
-    start = np.where(opening, edges[line[first]], found.starts[first])
-    end = np.where(np.isin(last, closes), edges[line[first] + 1], found.starts[np.minimum(last, len(line) - 1)])
+    first, last = np.concatenate((first, opening[once])), np.concatenate((first + size, closing[once]))
+    opens, closes = _parts(line)
+    start = np.where(np.isin(first, opens), edges[line[first]], found.starts[first])
+    end = np.where(np.isin(last, closes), edges[line[last - 1] + 1], found.starts[np.minimum(last, len(line) - 1)])
     points = np.concatenate(([0], np.cumsum((found.data & 0xC0) != 0x80)))
     text = found.text[first]
     begin = points[found.offsets[text]]
     return (text, points[start] - begin, points[end] - begin,
-            np.concatenate((hashes, whole[short])).view(np.int64))
+            np.concatenate((hashes, whole[once])).view(np.int64))
 
 
 def _emit_runs(min_words: int):
@@ -128,6 +140,10 @@ def repeated_spans(docs: DataFrame, *, id: str = "doc_id", text: str = "text",
     later = (F.col("row") != F.col("first.row")) | (F.col("start") >= F.col("first.end"))
     found = placed.where(later).groupBy("row").agg(
         F.array_sort(F.collect_set(F.struct("start", "end"))).alias("found"))
+    # A run may lie inside another; with starts and ends each in order, what they cover is the same.
+    found = found.select("row", F.zip_with(
+        F.col("found.start"), F.array_sort(F.col("found.end")),
+        lambda a, b: F.struct(a.alias("start"), b.alias("end"))).alias("found"))
     # Runs that touch form one span, from a run with none before it to one with none after it.
     opening = F.filter("found", lambda x, i: (i == 0) | (F.get("found", i - 1).end < x.start))
     closing = F.filter("found", lambda x, i: (i == F.size("found") - 1) | (F.get("found", i + 1).start > x.end))

@@ -170,6 +170,20 @@ def test_repeated_passages_inside_different_lines(spark):
     assert len(plain_words(out[81].text)) == 25
 
 
+def test_repeated_passages_wrapped_into_short_lines(spark):
+    def wrap(text, n):
+        w = text.split()
+        return "\n".join(" ".join(w[i:i + n]) for i in range(0, len(w), n))
+    long, verse, note, phrase = prose(700, 120), prose(701, 40), prose(702, 18), prose(703, 9)
+    texts = [f"{prose(704, 9)}\n{wrap(long, 8)}\n{prose(705, 7)}", wrap(verse, 6), wrap(note, 5), f"{phrase}\n{prose(706, 9)}",
+             f"{prose(707, 5)}\n{wrap(long, 11)}\n{prose(708, 6)}", wrap(verse, 7), note, f"{phrase}\n{prose(709, 9)}"]
+    out = {r.doc_id: r.text for r in repeated_lines.without_repeated_lines(docs(spark, texts)).collect()}
+    assert [out[i] for i in (0, 1, 2, 3, 7)] == [texts[i] for i in (0, 1, 2, 3, 7)]
+    assert out[5] == out[6] == ""
+    left = plain_words(out[4])
+    assert left[:5] == plain_words(texts[4])[:5] and left[-6:] == plain_words(texts[4])[-6:] and len(left) <= 11 + 48
+
+
 def test_quality_on_held_out_documents(spark, data_dir):
     from pyspark.sql import functions as F
     folder = f"{data_dir}/sf0.1"
