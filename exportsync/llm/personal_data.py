@@ -4,7 +4,8 @@ E-mail addresses, IP addresses, card numbers and phone numbers in their usual fo
 patterns and checks.  They are the seeds of a second search for identifiers in other formats:
 
 1. The two words before a seed are a lexical pattern.  Other strings with a digit or an at sign are
-   candidates, and the words before them are patterns too.  Patterns and values form a graph.
+   candidates, and the words before them are patterns too.  Such strings among the words count as
+   one placeholder, so side by side identifiers have patterns too.  Patterns and values form a graph.
 2. In each round a pattern scores the mean confidence of the values it introduces, and a value gets
    the best score of the patterns that introduce it.  Seeds keep a confidence of 1.  A pattern
    needs `MIN_SUPPORT` different confident values, so copies of one text prove nothing.
@@ -39,11 +40,17 @@ FORMATS = {
     "phone": r"\+[0-9][ ().0-9-]+[0-9]",
 }
 IP_PARTS = r"^(?:0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])(?:\.|$)){4}$"
+# Words with a digit or an at sign, as many as stand side by side.
+IDENTIFIERS = r"(?<!\S)(?:[^\s0-9@]*+[0-9@]\S*+\s*+)++"
 CANDIDATE = r"(?<!\S)(?=[^\s0-9@]*+[0-9@])\S++(?: [0-9().-]++(?!\S))*+"
 
 SPANS = "array<struct<start: int, end: int, value: string, before: string>>"
 
 
+def _last_chars(text: Column) -> Column:
+    return F.right(text, F.lit(CONTEXT_CHARS))
+
+
 def matches(text: Column, pattern: str) -> Column:
     """Every match of `pattern` from left to right: where it is, its text and what stands before it."""
     values = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
@@ -52,13 +59,14 @@ def matches(text: Column, pattern: str) -> Column:
     def add(state: Column, x: Column) -> Column:
         start = state.at + F.length(x.gap)
         end = start + F.length(x.value)
-        span = F.struct(start.alias("start"), end.alias("end"), x.value.alias("value"),
-                        F.right(x.gap, F.lit(CONTEXT_CHARS)).alias("before"))
-        return F.struct(end.alias("at"), F.concat(state.spans, F.array(span)).alias("spans"))
+        before = _last_chars(F.concat(state.before, x.gap))
+        span = F.struct(start.alias("start"), end.alias("end"), x.value.alias("value"), before.alias("before"))
+        return F.struct(end.alias("at"), _last_chars(F.concat(state.before, x.gap, x.value)).alias("before"),
+                        F.concat(state.spans, F.array(span)).alias("spans"))
 
     pairs = F.zip_with(values, F.slice(between, F.lit(1), F.size(values)),
                        lambda v, b: F.struct(v.alias("value"), b.alias("gap")))
-    start = F.struct(F.lit(0).alias("at"), F.expr(f"CAST(array() AS {SPANS})").alias("spans"))
+    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("before"), F.expr(f"CAST(array() AS {SPANS})").alias("spans"))
     return F.aggregate(pairs, start, add, lambda state: state.spans)
 
 
@@ -90,8 +98,8 @@ def _found(kind: str, text: Column) -> Column:
 
 
 def _words_before(before: Column) -> Column:
-    """The last two words, in lower case; empty if there are none."""
-    last = F.regexp_extract(before, r"(\S+\s+)?\S+\s*$", 0)
+    """The last two words, in lower case, identifiers as one `#`; empty if there are none."""
+    last = F.regexp_extract(F.regexp_replace(before, IDENTIFIERS, "# "), r"(\S+\s+)?\S+\s*$", 0)
     return F.lower(F.trim(F.regexp_replace(last, r"\s+", " ")))
 
 
@@ -110,9 +118,10 @@ def scan(docs: DataFrame, *, id: str = "doc_id", text: str = "text") -> DataFram
     def trimmed(x: Column) -> Column:
         core = F.regexp_replace(x.value, "^[^A-Za-z0-9+(]+", "")
         start = x.end - F.length(core)
+        before = F.concat(x.before, F.left(x.value, F.length(x.value) - F.length(core)))
         core = F.regexp_replace(core, "[^A-Za-z0-9]+$", "")
         return F.struct(start.alias("start"), (start + F.length(core)).alias("end"), core.alias("value"),
-                        _words_before(x.before).alias("pattern"))
+                        _words_before(_last_chars(before)).alias("pattern"))
 
     seeds = F.array_sort(F.concat(*[F.transform(k, as_seed(k)) for k in KINDS]))
     found = found.select("row", "id", seeds.alias("seeds"), F.transform("strings", trimmed).alias("strings"))

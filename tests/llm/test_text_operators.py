@@ -136,6 +136,15 @@ def test_personal_data_formats_and_what_patterns_introduce(spark):
     assert personal_data.personal_data(docs(spark, texts).limit(0)).count() == 0
 
 
+def test_identifiers_side_by_side_have_patterns(spark):
+    texts = [f"ana{i}@mail.example phone +56 91234567{i}" for i in range(4)] + ["bo7@mail.example phone 5551-234x"]
+    texts += [f"{prose(i, 3)} card AB1234{i} eva{i}@mail.example" for i in range(4)] + ["own card AB99999 eva(at)mail9.example"]
+    got = {r.doc_id: r for r in personal_data.personal_data(docs(spark, texts)).collect()}
+    assert {x.pattern for i in range(4) for x in got[i].seeds if x.kind == "phone"} == {"# phone"}
+    assert [(x.kind, texts[4][x.start:x.end]) for x in got[4].spans] == [("email", "bo7@mail.example"), ("phone", "5551-234x")]
+    assert ("email", "eva(at)mail9.example") in [(x.kind, texts[9][x.start:x.end]) for x in got[9].spans]
+
+
 def test_repeated_lines_keep_their_first_place(spark):
     line, short = prose(3, 20), prose(4, 6)
     texts = [f"own a\n{line}\n{short}", f"{ascii_upper(line)}!\né own b\n{line}", f"{short}\nown c\n {line} ", None, "",
