@@ -110,10 +110,8 @@ def parsed_json(bodies: DataFrame) -> DataFrame:
 
 
 def _items_of_large(text: Column) -> Column:
-    """Items of an envelope, cut out as texts first and then parsed one by one."""
-    top = F.from_json(text, "array<string>")
-    data = F.from_json(text, "data array<string>").data
-    return F.transform(F.when(F.ltrim(text).startswith("["), top).otherwise(data), F.try_parse_json)
+    """Items of an envelope, each parsed to a variant of its own."""
+    return F.coalesce(F.from_json(text, "array<variant>"), F.from_json(text, "data array<variant>").data)
 
 
 def json_items(bodies: DataFrame, variant_bytes: int = VARIANT_BYTES) -> DataFrame:
@@ -124,7 +122,8 @@ def json_items(bodies: DataFrame, variant_bytes: int = VARIANT_BYTES) -> DataFra
     top = F.try_variant_get(doc, "$", "array<variant>")
     data = F.when(F.schema_of_variant(doc).startswith("OBJECT"),
                   F.try_variant_get(doc, "$.data", "array<variant>"))
-    large = F.octet_length("_text") >= variant_bytes
+    # A variant can be larger than its text, so a body below the limit may not fit either.
+    large = doc.isNull() | (F.octet_length("_text") >= variant_bytes)
     items = F.when(large, _items_of_large(F.col("_text"))).otherwise(F.coalesce(top, data))
     return (parsed_json(bodies)
             .select("body_id", "url", "fetched_at", F.posexplode(items).alias("item_no", "_item"))

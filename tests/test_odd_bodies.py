@@ -36,6 +36,15 @@ def test_items_of_bodies_too_large_for_one_variant(spark, text):
     assert [json.loads(r.item) for r in got] == [{"id": 1, "x": [1, {"y": "z"}]}, {"id": 2}]
 
 
+@pytest.mark.parametrize("text, items", [
+    ('\n[{"id": 1}, null, "a", "{}", 2.50]', 5), ('\r\n\t{"data": [{"id": 1, "id": 2}, "null"]}', 2),
+    ('\n[{"id": 1}, {bad]', 0), ('\n{"data": {"id": 1}}', 0), ('[{"data": [5]}]', 1), ("\n", 0)])
+def test_items_do_not_depend_on_the_size_of_the_body(spark, text, items):
+    small, large = ([tuple(r) for r in B.json_items(body(spark, text, "application/json"), variant_bytes=n).selectExpr(
+        "item_no", "to_json(item) AS item").orderBy("item_no").collect()] for n in (B.VARIANT_BYTES, 1))
+    assert small == large and len(small) == items
+
+
 def test_ids_are_plain_decimals(spark):
     text = '[{"id": 1e3}, {"id": 1e25}, {"id": 7}, {"id": 1.50}, {"id": "1e3"}, {"id": 100}]'
     got = B.keyed_items(body(spark, text, "application/json")).orderBy("item_no").collect()
