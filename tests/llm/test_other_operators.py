@@ -62,6 +62,13 @@ def test_main_text_of_marked_and_plain_pages(spark):
     assert main_text.with_main_text(frame.limit(0), "text").count() == 0
 
 
+def test_main_elements_in_comments_and_scripts_do_not_mark_a_page(spark):
+    pages = ["<!-- <article> --><p>one story", "<script>x = '<main>'</script><p>two stories", "<template><article>x</article></template><p>three"]
+    frame = spark.createDataFrame([(i, "http://a.example/", x) for i, x in enumerate(pages)], "page_id long, url string, html string")
+    got = {r.page_id: r.text for r in main_text.with_main_text(frame, "text").collect()}
+    assert got == {0: "one story", 1: "two stories", 2: "three"}
+
+
 def test_nearest_matches_all_products(spark, monkeypatch):
     r = random.Random(1)
     rows = [(i, [r.gauss(0, 1) * 10 ** r.randint(-2, 2) for _ in range(8)]) for i in range(150)]
