@@ -69,6 +69,14 @@ def test_main_elements_in_comments_and_scripts_do_not_mark_a_page(spark):
     assert got == {0: "one story", 1: "two stories", 2: "three"}
 
 
+def test_boilerplate_on_few_pages_of_a_large_host(spark):
+    notice = "<div>this notice stands on a few pages of the large host only</div>"
+    frame = spark.range(3000).select(F.col("id").alias("page_id"), F.lit("http://a.example/").alias("url"), F.concat(
+        F.when(F.col("id") % 600 == 0, notice).otherwise(""), F.lit("<p>"), F.col("id"), F.lit(" is a page")).alias("html"))
+    got = {r.page_id: r.text for r in main_text.with_main_text(frame, "text").collect()}
+    assert got == {i: f"{i} is a page" for i in range(3000)}
+
+
 def test_nearest_matches_all_products(spark, monkeypatch):
     r = random.Random(1)
     rows = [(i, [r.gauss(0, 1) * 10 ** r.randint(-2, 2) for _ in range(8)]) for i in range(150)]
