@@ -9,8 +9,9 @@ So that a passage is also found inside lines that differ around it, or wrapped i
 the words of a document are also compared by runs of `PASSAGE` words, whatever lines they are on.
 Runs start where the hash of two words is the smallest among its neighbours, so the same passage has
 runs at the same places wherever it stands, and at the start and end of each line and document, so
-whole repeated lines and documents are cut whole.  Every repeated passage of more than 50 words is
-found, but for some words at its ends.
+whole repeated lines and documents are cut whole.  Then every run of `PASSAGE` words across an end
+of what was found, in the document or at the first place, is compared too, up to the passage's real
+ends.  So every repeated passage of more than 50 words is cut whole.
 
 The digests of the runs are grouped over the whole corpus; only a count and the first place are
 kept for each, so a run that a third of all documents share costs no more than others.
@@ -25,6 +26,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from exportsync.llm.frames import column, free_name
@@ -64,6 +66,28 @@ def _parts(part: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return opens, np.append(opens[1:], len(part))
 
 
+def _lines(found: Words) -> tuple[np.ndarray, np.ndarray]:
+    """Where lines start and end in the bytes, and the line of each word."""
+    edges = np.unique(np.concatenate((found.offsets, np.flatnonzero(found.data == 10) + 1)))
+    return edges, np.searchsorted(edges, found.starts, side="right") - 1
+
+
+def _points(found: Words) -> np.ndarray:
+    """Code points before each byte."""
+    return np.concatenate(([0], np.cumsum((found.data & 0xC0) != 0x80)))
+
+
+def _places(found: Words, first: np.ndarray, last: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Text, start and end (code points) of runs from word `first` to before word `last`."""
+    edges, line = _lines(found)
+    opens, closes = _parts(line)
+    start = np.where(np.isin(first, opens), edges[line[first]], found.starts[first])
+    end = np.where(np.isin(last, closes), edges[line[last - 1] + 1], found.starts[np.minimum(last, len(line) - 1)])
+    points, text = _points(found), found.text[first]
+    begin = points[found.offsets[text]]
+    return text, points[start] - begin, points[end] - begin
+
+
 def _runs(found: Words, min_words: int) -> tuple[np.ndarray, ...]:
     """Text, start, end (code points) and hash of each run of words to compare.
 
@@ -72,10 +96,7 @@ def _runs(found: Words, min_words: int) -> tuple[np.ndarray, ...]:
     if not len(found.starts):
         return (np.empty(0, np.int64),) * 4
     size = max(PASSAGE, min_words)
-    breaks = np.flatnonzero(found.data == 10) + 1
-    edges = np.unique(np.concatenate((found.offsets, breaks)))
-    line = np.searchsorted(edges, found.starts, side="right") - 1
-
+    line = _lines(found)[1]
     opens, closes = _parts(found.text)
     inner = np.flatnonzero(_cuts(found.hashes, found.text))
     long, short = [inner[inner + size <= np.repeat(closes, closes - opens)[inner]]], []
@@ -93,22 +114,33 @@ def _runs(found: Words, min_words: int) -> tuple[np.ndarray, ...]:
     opening, closing, whole = map(np.concatenate, zip(*short))
     once = np.unique(np.stack((opening, closing)), axis=1, return_index=True)[1]  # a text may be one line
 
-    first, last = np.concatenate((first, opening[once])), np.concatenate((first + size, closing[once]))
-    opens, closes = _parts(line)
-    start = np.where(np.isin(first, opens), edges[line[first]], found.starts[first])
-    end = np.where(np.isin(last, closes), edges[line[last - 1] + 1], found.starts[np.minimum(last, len(line) - 1)])
-    points = np.concatenate(([0], np.cumsum((found.data & 0xC0) != 0x80)))
-    text = found.text[first]
-    begin = points[found.offsets[text]]
-    return (text, points[start] - begin, points[end] - begin,
+    return (*_places(found, np.concatenate((first, opening[once])), np.concatenate((first + size, closing[once]))),
             np.concatenate((hashes, whole[once])).view(np.int64))
 
 
-def _emit_runs(min_words: int):
+def _runs_across(found: Words, marks: np.ndarray, min_words: int) -> tuple[np.ndarray, ...]:
+    """As `_runs`, for each run with words on both sides of a mark (a code point counted over all texts)."""
+    size = max(PASSAGE, min_words)
+    at, hashes = found.windows(size)
+    word = np.searchsorted(_points(found)[found.starts], marks)
+    first = np.unique(word[:, None] - np.arange(1, size))
+    among = np.flatnonzero(np.isin(at, first))
+    if not len(among):
+        return (np.empty(0, np.int64),) * 4
+    return *_places(found, at[among], at[among] + size), hashes[among].view(np.int64)
+
+
+def _emit_runs(min_words: int, marked: bool = False):
+    """Runs of all texts, or only those across the `marks` of each."""
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for start, _, found in slices(batch.column("text")):
-                text, *rest = _runs(found, min_words)
+            for start, end, found in slices(batch.column("text")):
+                if marked:
+                    marks = batch.column("marks").slice(start, end - start)
+                    begin = _points(found)[found.offsets[pa.compute.list_parent_indices(marks).to_numpy()]]
+                    text, *rest = _runs_across(found, marks.flatten().to_numpy() + begin, min_words)
+                else:
+                    text, *rest = _runs(found, min_words)
                 rows = batch.select(["id", "row"]).take(pa.array(text + start))
                 yield pa.RecordBatch.from_arrays([*rows.columns, *map(pa.array, rest)],
                                                  ["id", "row", "start", "end", "run"])
@@ -120,14 +152,8 @@ def _row(docs: DataFrame, id: str, text: str) -> Column:
     return F.unhex(F.md5(F.concat_ws("\n", column(docs, id).cast("string"), column(docs, text))))
 
 
-def repeated_spans(docs: DataFrame, *, id: str = "doc_id", text: str = "text",
-                   min_words: int = MIN_WORDS) -> DataFrame:
-    """`row` (digest of id and text) and `spans` of the repeated text, for documents that have any."""
-    rows = docs.select(column(docs, id).alias("id"), _row(docs, id, text).alias("row"),
-                       column(docs, text).alias("text"))
-    id_type = rows.schema["id"].dataType.simpleString()
-    runs = cut_lineage(rows.mapInArrow(_emit_runs(min_words), f"id {id_type}, row binary, start bigint, "
-                                       "end bigint, run bigint"))
+def _later_places(runs: DataFrame) -> DataFrame:
+    """`row`, `start` and `end` of each run that has an earlier place, and that `first` place."""
     firsts = cut_lineage(runs.groupBy("run").agg(
         F.min(F.struct(F.isnull("id").alias("last"), "id", "row", "start", "end")).alias("first"),
         F.count("*").alias("n")).where("n > 1"))
@@ -138,16 +164,39 @@ def repeated_spans(docs: DataFrame, *, id: str = "doc_id", text: str = "text",
         runs.join(frequent.select("run"), "run", "left_anti").join(firsts, "run"))
     # A run that overlaps its own first place, as in one word repeated, is part of what is kept.
     later = (F.col("row") != F.col("first.row")) | (F.col("start") >= F.col("first.end"))
-    found = placed.where(later).groupBy("row").agg(
-        F.array_sort(F.collect_set(F.struct("start", "end"))).alias("found"))
+    return placed.where(later).select("row", "start", "end", F.struct("first.row", "first.start", "first.end").alias("first"))
+
+
+def _joined(places: DataFrame) -> DataFrame:
+    """`row`, and the `opening` and `closing` run of each span that its runs form."""
+    found = places.groupBy("row").agg(F.collect_set(F.struct("start", "end", "first")).alias("found"))
     # A run may lie inside another; with starts and ends each in order, what they cover is the same.
-    found = found.select("row", F.zip_with(
-        F.col("found.start"), F.array_sort(F.col("found.end")),
-        lambda a, b: F.struct(a.alias("start"), b.alias("end"))).alias("found"))
+    found = found.select("row", F.array_sort("found").alias("starts"), F.array_sort(F.transform(
+        "found", lambda x: F.struct(x.end.alias("end"), x["first"].alias("first")))).alias("ends"))
     # Runs that touch form one span, from a run with none before it to one with none after it.
-    opening = F.filter("found", lambda x, i: (i == 0) | (F.get("found", i - 1).end < x.start))
-    closing = F.filter("found", lambda x, i: (i == F.size("found") - 1) | (F.get("found", i + 1).start > x.end))
-    return found.select("row", F.zip_with(opening, closing, lambda a, b: F.struct(
+    return found.select(
+        "row", F.filter("starts", lambda x, i: (i == 0) | (F.get("ends", i - 1).end < x.start)).alias("opening"),
+        F.filter("ends", lambda x, i: (i == F.size("ends") - 1) | (F.get("starts", i + 1).start > x.end)).alias("closing"))
+
+
+def repeated_spans(docs: DataFrame, *, id: str = "doc_id", text: str = "text",
+                   min_words: int = MIN_WORDS) -> DataFrame:
+    """`row` (digest of id and text) and `spans` of the repeated text, for documents that have any."""
+    rows = docs.select(column(docs, id).alias("id"), _row(docs, id, text).alias("row"),
+                       column(docs, text).alias("text"))
+    schema = f"id {rows.schema['id'].dataType.simpleString()}, row binary, start bigint, end bigint, run bigint"
+    found = cut_lineage(_joined(_later_places(cut_lineage(rows.mapInArrow(_emit_runs(min_words), schema)))))
+
+    opening, closing = (found.select("row", F.explode(c).alias("x")) for c in ("opening", "closing"))
+    marks = opening.selectExpr("row", "x.start AS mark").union(opening.selectExpr("x.first.row", "x.first.start")).union(
+        closing.selectExpr("row", "x.end")).union(closing.selectExpr("x.first.row", "x.first.end"))
+    marks = marks.groupBy("row").agg(F.collect_set("mark").alias("marks"))
+    ends = _later_places(cut_lineage(rows.join(marks, "row").select("id", "row", "text", "marks").mapInArrow(
+        _emit_runs(min_words, marked=True), schema)))
+
+    spans = found.select("row", F.explode(F.arrays_zip("opening", "closing")).alias("x")).selectExpr(
+        "row", "x.opening.start", "x.closing.end", "x.opening.first")
+    return _joined(spans.unionByName(ends)).select("row", F.zip_with("opening", "closing", lambda a, b: F.struct(
         a.start.alias("start"), b.end.alias("end"))).alias("spans"))
 
 

@@ -179,6 +179,16 @@ def test_repeated_passages_inside_different_lines(spark):
     assert len(plain_words(out[81].text)) == 25
 
 
+def test_repeated_passages_are_cut_to_their_ends(spark):
+    passages = [prose(800 + i, 51 + i) for i in range(30)]
+    texts = [f"one{i} {prose(900 + i, i)} a{i} {p} b{i} {prose(1000 + i, 9)}" for i, p in enumerate(passages)]
+    texts += [f"two{i} {prose(1100 + i, 30 - i)} c{i} {p} d{i} {prose(1200 + i, 40)}" for i, p in enumerate(passages)]
+    out = {r.doc_id: r for r in repeated_lines.without_repeated_lines(docs(spark, texts)).collect()}
+    for i, passage in enumerate(passages):
+        assert out[i].text == texts[i]
+        assert [texts[30 + i][s.start:s.end].strip() for s in out[30 + i].removed] == [passage]
+
+
 def test_repeated_passages_wrapped_into_short_lines(spark):
     def wrap(text, n):
         w = text.split()
@@ -190,7 +200,7 @@ def test_repeated_passages_wrapped_into_short_lines(spark):
     assert [out[i] for i in (0, 1, 2, 3, 7)] == [texts[i] for i in (0, 1, 2, 3, 7)]
     assert out[5] == out[6] == ""
     left = plain_words(out[4])
-    assert left[:5] == plain_words(texts[4])[:5] and left[-6:] == plain_words(texts[4])[-6:] and len(left) <= 11 + 48
+    assert left[:5] == plain_words(texts[4])[:5] and left[-6:] == plain_words(texts[4])[-6:] and len(left) == 11
 
 
 def test_quality_on_held_out_documents(spark, data_dir):
