@@ -1,10 +1,14 @@
-"""Reading the rows of chosen keys."""
+"""Joins on keys: reading the rows of chosen keys, and joining rows to their groups."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from exportsync.session import cut_lineage
+
+FREQUENT = 10_000
+
 
 def rows_with_keys(df: DataFrame, keys: DataFrame, column: str) -> DataFrame:
     """Rows of ``df`` whose ``column`` is one of the values in ``keys``.
@@ -18,3 +22,17 @@ def rows_with_keys(df: DataFrame, keys: DataFrame, column: str) -> DataFrame:
     if low is None:
         return df.limit(0)
     return df.where(F.col(column).between(low, high)).join(keys, column, "left_semi").select(*df.columns)
+
+
+def joined_to_groups(rows: DataFrame, groups: DataFrame, key: str) -> DataFrame:
+    """``rows`` with the columns of their group, for rows that have one.
+
+    ``groups`` has one row per key with the number ``n`` of its rows.  Keys
+    with over 1 / FREQUENT of these rows are at most FREQUENT, so they are
+    broadcast and the rows of a common key stay spread over the tasks.
+    """
+    groups = cut_lineage(groups)
+    total = groups.agg(F.sum("n")).first()[0] or 0
+    frequent = F.broadcast(groups.where(F.col("n") * FREQUENT > total))
+    return rows.join(frequent, key).unionByName(
+        rows.join(frequent.select(key), key, "left_anti").join(groups, key))

@@ -68,3 +68,14 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(checkpoint_root(spark))
     return df.checkpoint(eager=True)
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written to a new Parquet table below the checkpoint folder and read back.
+
+    It cuts lineage as ``cut_lineage`` does.  Columns are compressed, which
+    checkpoints are not, so large intermediate tables take far less disk.
+    """
+    path = run_folder(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
