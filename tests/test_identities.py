@@ -68,3 +68,15 @@ def test_customers_after_all_exports(spark, sf001):
     assert dict(out.dtypes) == {"id": "string", "person_id": "string", "records": "bigint"}
     table = identities.customers_sync(spark, sf001).select("id", "email", "phone").collect()
     assert {tuple(r) for r in rows} == _persons([tuple(r) for r in table]) and len(rows) == len(table)
+
+
+def test_components_match_a_search(spark):
+    r = random.Random(4)
+    links = [(r.randrange(60), r.randrange(60)) for _ in range(40)] + [(i, i + 1) for i in range(100, 140)] + [(7, 7)]
+    group = {n: n for link in links for n in link}
+    for _ in group:
+        for a, b in links:
+            group[a] = group[b] = min(group[a], group[b])
+    got = {r.node: r.component for r in connected_components(
+        spark.createDataFrame(links, "a long, b long")).collect()}
+    assert got == {n: g for n, g in group.items() if n != g}
