@@ -31,7 +31,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from exportsync.llm.frames import column, free_name
 from exportsync.llm.words import Words, mix, slices
-from exportsync.session import cut_lineage
+from exportsync.session import cut_lineage, stored
 
 MIN_WORDS = 16
 PASSAGE = 25
@@ -185,14 +185,14 @@ def repeated_spans(docs: DataFrame, *, id: str = "doc_id", text: str = "text",
     rows = docs.select(column(docs, id).alias("id"), _row(docs, id, text).alias("row"),
                        column(docs, text).alias("text"))
     schema = f"id {rows.schema['id'].dataType.simpleString()}, row binary, start bigint, end bigint, run bigint"
-    found = cut_lineage(_joined(_later_places(cut_lineage(rows.mapInArrow(_emit_runs(min_words), schema)))))
+    found = cut_lineage(_joined(_later_places(stored(rows.mapInArrow(_emit_runs(min_words), schema), "runs"))))
 
     opening, closing = (found.select("row", F.explode(c).alias("x")) for c in ("opening", "closing"))
     marks = opening.selectExpr("row", "x.start AS mark").union(opening.selectExpr("x.first.row", "x.first.start")).union(
         closing.selectExpr("row", "x.end")).union(closing.selectExpr("x.first.row", "x.first.end"))
     marks = marks.groupBy("row").agg(F.collect_set("mark").alias("marks"))
-    ends = _later_places(cut_lineage(rows.join(marks, "row").select("id", "row", "text", "marks").mapInArrow(
-        _emit_runs(min_words, marked=True), schema)))
+    ends = _later_places(stored(rows.join(marks, "row").select("id", "row", "text", "marks").mapInArrow(
+        _emit_runs(min_words, marked=True), schema), "runs"))
 
     spans = found.select("row", F.explode(F.arrays_zip("opening", "closing")).alias("x")).selectExpr(
         "row", "x.opening.start", "x.closing.end", "x.opening.first")
