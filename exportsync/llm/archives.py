@@ -27,12 +27,14 @@ import pyarrow as pa
 from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from exportsync.llm.frames import column, joined_to_groups
+from exportsync.llm.frames import column
+from exportsync.operators.joins import joined_to_groups
 from exportsync.session import run_folder
 
 MIN_BYTES = 0
 GAP_BYTES = 1 << 16
 READ_BYTES = 8 << 20
+TASK_BYTES = 64 << 20
 
 IDENTICAL = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 INDEX = {"id": "string", "archive": "string", "offset": "bigint", "length": "bigint", "url": "string", "digest": "string"}
@@ -156,7 +158,8 @@ def read_records(index: DataFrame, *, id: str = "page_id") -> DataFrame:
     Size and digest are those of the full payload, which revisits don't hold: they have null there.
     """
     kind = index.schema[id].dataType
-    rows = index.repartitionByRange("archive", "offset").sortWithinPartitions("archive", "offset").select(
+    total = index.agg(F.sum("length")).first()[0] or 0
+    rows = index.repartitionByRange(total // TASK_BYTES + 1, "archive", "offset").sortWithinPartitions("archive", "offset").select(
         column(index, id).alias("id"), "archive", "offset", "length")
     return rows.mapInArrow(_read, _ddl({"id": kind.simpleString(), **RECORD})).withColumn(
         "refers_to", F.col("refers_to").cast(kind)).withColumnRenamed("id", id)

@@ -4,10 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, functions as F
 
-from exportsync.session import cut_lineage
-
-FREQUENT = 10_000
-
 
 def free_name(df: DataFrame, wanted: str) -> str:
     """`wanted`, with underscores before it until no column has that name."""
@@ -20,16 +16,3 @@ def free_name(df: DataFrame, wanted: str) -> str:
 def column(df: DataFrame, name: str):
     """A column by its exact name, dots and backticks included."""
     return F.col("`" + name.replace("`", "``") + "`")
-
-
-def joined_to_groups(rows: DataFrame, groups: DataFrame, key: str) -> DataFrame:
-    """`rows` with the columns of their group, for rows that have one.
-
-    `groups` has one row for each key, with the number `n` of its rows.  Keys with over 1 / FREQUENT of
-    these rows are at most FREQUENT: they are broadcast, so the rows of a common key stay spread.
-    """
-    groups = cut_lineage(groups)
-    total = groups.agg(F.sum("n")).first()[0] or 0
-    frequent = F.broadcast(groups.where(F.col("n") * FREQUENT > total))
-    return rows.join(frequent, key).unionByName(
-        rows.join(frequent.select(key), key, "left_anti").join(groups, key))

@@ -7,19 +7,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from exportsync.llm import chat, components, main_text, mixing, nearest, sharding
-
-
-def test_components_match_a_search(spark):
-    r = random.Random(4)
-    links = [(r.randrange(60), r.randrange(60)) for _ in range(40)] + [(i, i + 1) for i in range(100, 140)] + [(7, 7)]
-    group = {n: n for link in links for n in link}
-    for _ in group:
-        for a, b in links:
-            group[a] = group[b] = min(group[a], group[b])
-    got = {r.node: r.component for r in components.connected_components(
-        spark.createDataFrame(links, "a long, b long")).collect()}
-    assert got == {n: g for n, g in group.items() if n != g}
+from exportsync.llm import chat, main_text, mixing, nearest, sharding
 
 
 def test_conversations_are_read_back_exactly(spark):
