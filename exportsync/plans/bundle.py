@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 from collections.abc import Callable
 from datetime import datetime
+from decimal import Decimal
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,14 +14,13 @@ from pyspark.sql import functions as F
 from exportsync.functions.json import variant_text
 from exportsync.operators.conform import conform_amount, conform_timestamp
 from exportsync.operators.dedupe import dedupe_last_wins
-from exportsync.plans import mapping
 from exportsync.plans.inputs import ENTITY_TABLES
 from exportsync.plans.ledger import Run, new_run_id
 from exportsync.plans.loads import RUN_TS, _store, load_table
 from exportsync.schemas import UPDATE_COLUMNS
 from exportsync.session import cut_lineage
 from exportsync.sources import bodies
-from exportsync.sources.bundle import route_bundle, source_records
+from exportsync.sources.bundle import source_records
 from exportsync.sources.exports import read_table
 
 # Members that an id is hashed from where a record has none, and the member that is a time.
@@ -30,39 +30,27 @@ ID_MEMBERS = {"appointments": ("customer_email", "starts_at", "service_name"),
 TIME_MEMBER = {"appointments": "starts_at", "payments": "paid_at"}
 
 
-def bundle_rows(bundle) -> DataFrame:
-    """Every routed row of a bundle as ``(entity, id, raw)``."""
-    out = None
-    for entity, df in route_bundle(bundle).items():
-        part = df.select(F.lit(entity).alias("entity"), F.col("id").cast("string"),
-                         F.col("raw").cast("string"))
-        out = part if out is None else out.unionByName(part)
-    return out
-
-
-def custom_source_bundle(spark: SparkSession, folder: str) -> DataFrame:
-    """Route a bundle such as a user source returns: appointments from the
-    JSON API, customers and payments from their exports."""
-    bundle = {
-        "appointments": bodies.map_appointments_api(read_table(spark, folder, "http_bodies")),
-        "customers": mapping.map_customers_standard(spark, folder),
-        "payments": mapping.map_payments_standard(spark, folder),
-    }
-    return bundle_rows(bundle)
-
-
 def read_json_payload(payload: str):
     """A source that returned JSON text: its bundle, or None when the text holds none."""
     def no_number(text):
         raise ValueError(f"{text} is no JSON number")
 
     try:
-        bundle = json.loads(payload, parse_constant=no_number)
+        bundle = json.loads(payload, parse_constant=no_number, parse_float=Decimal)
     except ValueError:
         return None
     return bundle if isinstance(bundle, (list, dict)) else None
 
 
+def custom_source_bundle(spark: SparkSession, folder: str,
+                         read: Callable[[str], object] = read_json_payload) -> DataFrame:
+    """Every record that the user function ``read`` takes from what sources returned, by entity."""
+    results = read_table(spark, folder, "source_results")
+    records = source_records(results, read, "payload").select(F.inline("records"))
+    ident = bodies.id_text(bodies.member(F.try_parse_json("record"), "id"))
+    return records.select("entity", ident.alias("id"), F.col("record").alias("raw"))
+
+
 def first_with_records(results: DataFrame) -> DataFrame:
     """Per run, the records of its first source by priority that has any."""
     found = results.where(F.size("records") > 0)
@@ -126,8 +114,10 @@ def source_bundle_load(spark: SparkSession, folder: str, run_ts: datetime = RUN_
                 (F.col(at) if at else F.lit(None)).cast("timestamp").alias("at"), "created_at"))
             used.append(last.groupBy("run_id").agg(F.count("*").alias("rows")))
         rows = reduce(DataFrame.unionByName, used).groupBy("run_id").agg(F.sum("rows").alias("row_count"))
-        ended.ends = returned.groupBy("run_id").agg(F.count("records").alias("answers")).join(
+        ended.ends = returned.groupBy("run_id").agg(
+            F.count("records").alias("answers"), F.min_by("failure", F.when(
+                F.col("failure").isNotNull(), F.struct("priority", "result_id"))).alias("failure")).join(
             rows, "run_id", "left").select(
             "run_id", F.lit("bookings").alias("job_name"), F.coalesce("row_count", F.lit(0)).alias("row_count"),
-            F.when(F.col("answers") == 0, "every source failed").alias("error"))
+            F.when(F.col("answers") == 0, F.concat_ws(": ", F.lit("every source failed"), "failure")).alias("error"))
     return reduce(DataFrame.unionByName, loaded)

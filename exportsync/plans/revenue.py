@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from exportsync.functions.amounts import AMOUNT_TYPE, locale_amount
-from exportsync.functions.dates import standardize_timestamp
+from exportsync.functions.dates import standardize_timestamp, utc_date
 from exportsync.operators.dedupe import dedupe_last_wins
 from exportsync.operators.profiles import field, map_payments_fuzzy
 from exportsync.plans.inputs import payment_records
@@ -29,7 +29,7 @@ def revenue_by_service(spark: SparkSession, folder: str) -> DataFrame:
         field(c).alias(f"_{c}") for c in ("appointment_date", "service", *AMOUNTS.values())])
     last = dedupe_last_wins(
         ids.select("id", *ORDER_COLUMNS,
-                   F.to_date(F.date_trunc("month", standardize_timestamp("_appointment_date"))).alias("month"),
+                   F.trunc(utc_date(standardize_timestamp("_appointment_date")), "month").alias("month"),
                    F.nullif(F.col("_service"), F.lit("")).alias("service"),
                    *[locale_amount(f"_{c}").alias(name) for name, c in AMOUNTS.items()]),
         ["id"], ORDER_COLUMNS)

@@ -95,38 +95,32 @@ def csv_named_rows(bodies: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
                        fields_map(F.col("_layout"), csv_cells(F.col("_rec"))).alias("fields"))
 
 
-# A variant holds at most 128 MiB.
-VARIANT_BYTES = 128 * 1024 * 1024
+# JSON as the standard has it; Spark's reader is laxer by default.
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
-def parsed_json(bodies: DataFrame) -> DataFrame:
-    """JSON bodies as text and parsed to ``variant``; invalid JSON gives null,
-    as do bodies too large for one variant.  Of members with one name, the
-    last counts."""
+def envelope_items(text: Column) -> Column:
+    """The elements of a top-level array, or of the ``data`` array of a top-level object.
+
+    Each element is a variant of its own, so a body may be larger than one variant holds.  Spark
+    stops reading where a value ends.  To reject text after that, the body is read as a member of
+    an object and as the only element of an array: only a single whole value fits into both.
+    """
+    inside = F.concat(F.lit('{"body":'), text, F.lit("}"))
+    top = F.from_json(inside, "body array<variant>", STRICT_JSON).body
+    data = F.from_json(inside, "body struct<data: array<variant>>", STRICT_JSON).body.data
+    alone = F.size(F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<string>", STRICT_JSON)) == 1
+    return F.when(alone, F.coalesce(top, data))
+
+
+def json_items(bodies: DataFrame) -> DataFrame:
+    """Items of JSON envelopes: ``(body_id, url, fetched_at, item_no, item)`` with ``item`` a
+    variant (SQL null for a JSON null element).  Invalid JSON has none.  Of members with one name,
+    the last counts."""
     bodies.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     text = F.make_valid_utf8(F.col("body").cast("string"))
     return (bodies.where(has_type(F.col("content_type"), "application/json"))
-            .select("body_id", "url", "fetched_at", text.alias("_text"), F.try_parse_json(text).alias("_doc")))
-
-
-def _items_of_large(text: Column) -> Column:
-    """Items of an envelope, each parsed to a variant of its own."""
-    return F.coalesce(F.from_json(text, "array<variant>"), F.from_json(text, "data array<variant>").data)
-
-
-def json_items(bodies: DataFrame, variant_bytes: int = VARIANT_BYTES) -> DataFrame:
-    """Items of JSON envelopes: the elements of a top-level array, or of the
-    ``data`` array of a top-level object.  ``(body_id, item_no, item)`` with
-    ``item`` a variant (SQL null for a JSON null element)."""
-    doc = F.col("_doc")
-    top = F.try_variant_get(doc, "$", "array<variant>")
-    data = F.when(F.schema_of_variant(doc).startswith("OBJECT"),
-                  F.try_variant_get(doc, "$.data", "array<variant>"))
-    # A variant can be larger than its text, so a body below the limit may not fit either.
-    large = doc.isNull() | (F.octet_length("_text") >= variant_bytes)
-    items = F.when(large, _items_of_large(F.col("_text"))).otherwise(F.coalesce(top, data))
-    return (parsed_json(bodies)
-            .select("body_id", "url", "fetched_at", F.posexplode(items).alias("item_no", "_item"))
+            .select("body_id", "url", "fetched_at", F.posexplode(envelope_items(text)).alias("item_no", "_item"))
             .select("body_id", "url", "fetched_at", F.col("item_no").cast("bigint"),
                     F.when(~F.is_variant_null("_item"), F.col("_item")).alias("item")))
 

@@ -14,7 +14,10 @@ key-sorted JSON text, ready for the mappers.
 from __future__ import annotations
 
 import json
+import re
+import uuid
 from collections.abc import Callable, Iterator, Mapping, Sequence
+from decimal import Decimal
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -61,10 +64,13 @@ class _Reader(DataSourceReader):
         return [_Partition(p) for p in self.parts]
 
     def read(self, partition):
-        for entity, record in self.fetch(partition.value):
-            if entity not in ENTITIES:
-                raise ValueError(f"unknown entity {entity!r}")
-            yield (entity, json.dumps(record, ensure_ascii=False, sort_keys=True, default=str))
+        try:
+            for entity, record in self.fetch(partition.value):
+                if entity not in ENTITIES:
+                    raise ValueError(f"unknown entity {entity!r}")
+                yield entity, record_json(record), None
+        except Exception as error:
+            yield None, None, f"{partition.value}: {type(error).__name__}: {error}"
 
 
 def bundle_source(fetch: Callable[[object], Iterator[tuple[str, dict]]],
@@ -72,7 +78,8 @@ def bundle_source(fetch: Callable[[object], Iterator[tuple[str, dict]]],
                   ) -> type[DataSource]:
     """A data source whose partitions are read by ``fetch(partition)`` on executors.
 
-    Pass it to ``spark.dataSource.register`` and read it with
+    A partition that fails ends with a row that only has ``failure``; the others go on.  Pass the
+    source to ``spark.dataSource.register`` and read it with
     ``spark.read.format(name).load()``.  The class is made here, around the
     function, so that it reaches the executors together with it.
     """
@@ -82,7 +89,7 @@ def bundle_source(fetch: Callable[[object], Iterator[tuple[str, dict]]],
             return name
 
         def schema(self):
-            return "entity string, record string"
+            return "entity string, record string, failure string"
 
         def reader(self, schema):
             return _Reader(fetch, partitions)
@@ -99,23 +106,37 @@ def name_lists(bundle) -> dict[str, list]:
     return {"appointments": list(bundle)}
 
 
+# Marks decimals in JSON text until their quotes are removed.
+_DECIMAL = uuid.uuid4().hex
+
+
+def record_json(record: Mapping) -> str:
+    """A record as key-sorted JSON text; decimals are numbers with all their digits."""
+    text = json.dumps(record, ensure_ascii=False, sort_keys=True,
+                      default=lambda x: f"{_DECIMAL}{x}" if isinstance(x, Decimal) else str(x))
+    return re.sub(f'"{_DECIMAL}([^"]*)"', r"\1", text)
+
+
 def source_records(results: DataFrame, read: Callable[[object], object], column: str) -> DataFrame:
     """``results`` with ``records``, what the user function ``read`` makes of ``column`` on executors.
 
     ``read`` gets one value and returns a bundle, or None when the source failed; then ``records``
-    is null.  Each record has its entity, its place in its list and its JSON text.  Values that
-    are no objects are no records.
+    is null.  A source whose function raises has failed too, and ``failure`` says why; the others
+    go on.  Each record has its entity, its place in its list and its JSON text.  Values that are
+    no objects are no records.
     """
     def records(value):
-        bundle = None if value is None else read(value)
-        if bundle is None:
-            return None
-        return [(entity, i, json.dumps(record, ensure_ascii=False, sort_keys=True, default=str))
-                for entity, rows in name_lists(bundle).items()
-                for i, record in enumerate(rows) if isinstance(record, Mapping)]
-
-    shape = "array<struct<entity: string, item_no: bigint, record: string>>"
-    return results.withColumn("records", F.udf(records, shape)(column))
+        try:
+            bundle = None if value is None else read(value)
+            return None if bundle is None else ([
+                (entity, i, record_json(record)) for entity, rows in name_lists(bundle).items()
+                for i, record in enumerate(rows) if isinstance(record, Mapping)], None)
+        except Exception as error:
+            return None, f"{type(error).__name__}: {error}"
+
+    shape = "struct<records: array<struct<entity: string, item_no: bigint, record: string>>, failure: string>"
+    return results.withColumn("_read", F.udf(records, shape)(column)).select(
+        *results.columns, "_read.records", "_read.failure")
 
 
 def records_as_columns(records: DataFrame, columns: Sequence[str]) -> DataFrame:

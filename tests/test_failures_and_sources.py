@@ -6,7 +6,7 @@ from decimal import Decimal
 
 import pytest
 
-from exportsync.plans import fetched, loads, mapping, revenue
+from exportsync.plans import bundle, fetched, loads, mapping, revenue
 from exportsync.plans.ledger import RunLedger
 from exportsync.schemas import UPDATE_COLUMNS, empty_table
 from exportsync.sources.bundle import bundle_source, route_bundle
@@ -37,13 +37,51 @@ def test_unreadable_amounts_are_set_aside(spark, scratch):
 
 def test_user_function_runs_on_executors(spark):
     def fetch(site):
+        if site == "west":
+            raise ConnectionError("no answer")
         yield "appointments", {"id": f"{site}-1"}
         yield "customers", {"id": f"{site}-2", "name": "Ana"}
 
-    spark.dataSource.register(bundle_source(fetch, ["north", "south"], "two_sites"))
-    bundle = route_bundle(spark.read.format("two_sites").load())
-    assert sorted(r.record for r in bundle["appointments"].collect()) == ['{"id": "north-1"}', '{"id": "south-1"}']
-    assert bundle["customers"].count() == 2 and bundle["payments"].count() == 0
+    spark.dataSource.register(bundle_source(fetch, ["north", "west", "south"], "three_sites"))
+    read = spark.read.format("three_sites").load()
+    assert [r.failure for r in read.where("failure IS NOT NULL").collect()] == ["west: ConnectionError: no answer"]
+    routed = route_bundle(read)
+    assert sorted(r.record for r in routed["appointments"].collect()) == ['{"id": "north-1"}', '{"id": "south-1"}']
+    assert routed["customers"].count() == 2 and routed["payments"].count() == 0
+
+
+def test_failing_sources_are_skipped(spark, sf001, scratch):
+    # Made up: one run whose first source raises, and one whose sources all do.
+    rows = [(1, 10, "a", "api", 1, "fail"), (2, 10, "a", "csv", 2, '[{"id": "x", "status": "s"}]'),
+            (3, 11, "a", "api", 1, None), (4, 11, "a", "csv", 2, "fail"),
+            (5, 12, "a", "api", 1, '{"payments": [{"id": "p", "amount": 12345678901234567.89}]}')]
+    folder = f"{scratch}/in"
+    spark.createDataFrame(rows, "result_id long, run_id long, site string, source string, priority long, payload string").selectExpr(
+        "*", "TIMESTAMP '2025-01-01 00:00:00' AS fetched_at").write.parquet(f"{folder}/source_results.parquet")
+    for name in ("appointment_state", "customer_state", "payment_state"):
+        read_table(spark, sf001, name).limit(0).write.parquet(f"{folder}/{name}.parquet")
+
+    def read(payload):
+        if payload == "fail":
+            raise TimeoutError("too slow")
+        return bundle.read_json_payload(payload)
+
+    got = {(r.entity, r.id): r for r in bundle.source_bundle_load(spark, folder, read=read, root=scratch).collect()}
+    assert set(got) == {("appointments", "x"), ("payments", "p")} and got["appointments", "x"].result_id == 2
+    assert got["payments", "p"].amount == Decimal("12345678901234567.89")
+    runs = {r.id: (r.status, r.error) for r in RunLedger(spark, scratch).ledger().collect()}
+    assert runs[10][0] == runs[12][0] == "success"
+    assert runs[11] == ("error", "every source failed: TimeoutError: too slow")
+    assert {tuple(r) for r in bundle.custom_source_bundle(spark, folder, read).select("entity", "id").collect()} == set(got)
+
+
+def test_months_are_those_of_utc(spark, sf001):
+    want = sorted(map(str, revenue.revenue_by_service(spark, sf001).collect()))
+    spark.conf.set("spark.sql.session.timeZone", "America/Santiago")
+    try:
+        assert sorted(map(str, revenue.revenue_by_service(spark, sf001).collect())) == want
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
 
 
 def test_replay_closes_the_run_of_a_written_batch(spark, sf001, scratch):

@@ -28,21 +28,20 @@ def test_a_repeated_member_loses_no_item(spark):
     assert [json.loads(r.item) for r in got] == [{"id": 1, "status": "b"}, {"id": 2}]
 
 
-@pytest.mark.parametrize("text", ['[{"id": 1, "x": [1, {"y": "z"}]}, {"id": 2}]',
-                                  ' {"data": [{"id": 1, "x": [1, {"y": "z"}]}, {"id": 2}], "n": 2}'])
-def test_items_of_bodies_too_large_for_one_variant(spark, text):
-    got = B.json_items(body(spark, text, "application/json"), variant_bytes=10).selectExpr(
-        "item_no", "to_json(item) AS item").orderBy("item_no").collect()
-    assert [json.loads(r.item) for r in got] == [{"id": 1, "x": [1, {"y": "z"}]}, {"id": 2}]
-
-
-@pytest.mark.parametrize("text, items", [
-    ('\n[{"id": 1}, null, "a", "{}", 2.50]', 5), ('\r\n\t{"data": [{"id": 1, "id": 2}, "null"]}', 2),
-    ('\n[{"id": 1}, {bad]', 0), ('\n{"data": {"id": 1}}', 0), ('[{"data": [5]}]', 1), ("\n", 0)])
-def test_items_do_not_depend_on_the_size_of_the_body(spark, text, items):
-    small, large = ([tuple(r) for r in B.json_items(body(spark, text, "application/json"), variant_bytes=n).selectExpr(
-        "item_no", "to_json(item) AS item").orderBy("item_no").collect()] for n in (B.VARIANT_BYTES, 1))
-    assert small == large and len(small) == items
+VALID = ['[{"id": 1, "x": [1, {"y": "z"}]}, {"id": 2}]', ' {"data": [{"id": 1, "x": [1, {"y": "z"}]}, {"id": 2}], "n": 2}',
+         '\n[{"id": 1}, null, "a", "{}", 2.50]', '\r\n\t{"data": [{"id": 1, "id": 2}, "null"]}', '\n{"data": {"id": 1}}',
+         '[{"data": [5]}]', "[]", "null", '"x"', '{"data": [1], "data": [2]} ', '{"Data": [1]}', '{"x": 1}']
+INVALID = ["\n", '\n[{"id": 1}, {bad]', "[{'id': 1}]", '[{"id": NaN}]', '{"data": [1], "x": -Infinity}', '[{"id": 1}] x',
+           '[{"id": 1}]], [[2]', '[{"id": 1}]}, {"a": 2', '[1], "b": 2', "[1], [2]", "[1,]", "[01]", "[1] // x", "[1]\0", '{"data": [7], "k": [}']
+
+
+@pytest.mark.parametrize("text", VALID + INVALID)
+def test_items_are_those_of_valid_json(spark, text):
+    got = [json.loads(r.item) if r.item else None for r in
+           B.json_envelope_rows(body(spark, text, "application/json")).orderBy("item_no").collect()]
+    doc = json.loads(text) if text in VALID else None
+    items = doc.get("data") if isinstance(doc, dict) else doc
+    assert got == (items if isinstance(items, list) else [])
 
 
 def test_ids_are_plain_decimals(spark):
