@@ -91,7 +91,15 @@ class TableStore:
         reader = self.spark.read.schema(ddl) if ddl else self.spark.read
         return reader.parquet(self.version_path(name, versions[-1]))
 
-    def write(self, name: str, df: DataFrame, version: int | None = None) -> DataFrame:
+    def partitions(self, name: str, version: int, column: str) -> dict[str, str]:
+        """Path of each partition of a version that was written ``partition_by`` a column."""
+        jvm, fs = self._fs()
+        found = fs.listStatus(jvm.org.apache.hadoop.fs.Path(self.version_path(name, version)))
+        return {s.getPath().getName()[len(column) + 1:]: s.getPath().toString()
+                for s in found if s.getPath().getName().startswith(f"{column}=")}
+
+    def write(self, name: str, df: DataFrame, version: int | None = None,
+              partition_by: str | None = None) -> DataFrame:
         """Write ``df`` as version ``version`` of ``name`` (default: the next
         one) and return it read back.  Writing a version that is already
         complete does nothing, so a replayed stream batch that names its
@@ -101,16 +109,10 @@ class TableStore:
             version = (versions[-1] + 1) if versions else 1
         path = self.version_path(name, version)
         if version not in versions:
-            df.write.mode("overwrite").parquet(path)
+            df.write.mode("overwrite").parquet(path, partitionBy=partition_by)
         # The writer's schema is known, so reading back infers nothing.
         return self.spark.read.schema(df.schema).parquet(path)
 
-    def read_after(self, name: str, version: int) -> DataFrame | None:
-        """All complete versions of ``name`` newer than ``version`` together, or
-        None; for tables whose versions each hold one batch of changes."""
-        newer = [v for v in self.versions(name) if v > version]
-        return self.spark.read.parquet(*[self.version_path(name, v) for v in newer]) if newer else None
-
     def read_before(self, name: str, version: int) -> DataFrame:
         """The newest complete version of ``name`` older than ``version``."""
         older = [v for v in self.versions(name) if v < version]

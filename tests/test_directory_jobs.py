@@ -60,14 +60,11 @@ def test_files_in_any_order_give_the_same_tables(spark, sf001, scratch, rows_by_
     cells = {e: read_table(spark, sf001, t[0]) for e, t in ENTITY_TABLES.items()}
     initial = {e: read_table(spark, sf001, t[1]) for e, t in ENTITY_TABLES.items()}
     for _ in range(2):  # the second start finds nothing new
-        directory.directory_stream(spark, landing, cells, initial, root, files_per_batch=12,
-                                   publish_every=2).awaitTermination()
+        directory.directory_stream(spark, landing, cells, initial, root, files_per_batch=12).awaitTermination()
     store, ledger = TableStore(spark, root), RunLedger(spark, root)
-    directory.publish(store)
     before = store.versions("customers")
     ledger._append(0, directory.JOB, "running")
     directory.add_files(store, ledger, spark.read.parquet(landing).limit(0), cells, 0)  # a replay
-    directory.publish(store)
     assert store.versions("customers") == before
     for entity, files in rows_by_file.items():
         want = {r["id"]: (None, None, naive(r["created_at"]), naive(r["updated_at"]))
@@ -76,7 +73,7 @@ def test_files_in_any_order_give_the_same_tables(spark, sf001, scratch, rows_by_
             for line, ident in sorted(rows):
                 born = want[ident][2] if ident in want else naive(modified_at)
                 want[ident] = (export_id, line, born, naive(modified_at))
-        assert {r.id: tuple(r)[1:] for r in store.read(entity).select(
+        assert {r.id: tuple(r)[1:] for r in directory.keyed_table(store, entity).read().select(
             "id", "export_id", "line_no", "created_at", "updated_at").collect()} == want
     assert {r.status for r in ledger.ledger().collect()} == {"success"}
 

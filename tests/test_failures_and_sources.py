@@ -12,6 +12,7 @@ from exportsync.schemas import UPDATE_COLUMNS, empty_table
 from exportsync.sources.bundle import bundle_source, route_bundle
 from exportsync.sources.exports import read_table
 from exportsync.sources.store import TableStore
+from exportsync.streaming import directory
 
 
 def test_run_that_cannot_read_its_input_is_recorded(spark, scratch):
@@ -85,15 +86,15 @@ def test_months_are_those_of_utc(spark, sf001):
 
 
 def test_replay_closes_the_run_of_a_written_batch(spark, sf001, scratch):
-    from exportsync.streaming.sync import appointment_changes, merge_appointment_files
     store, ledger = TableStore(spark, scratch), RunLedger(spark, scratch)
-    store.write("appointments", empty_table(spark, "appointments"), 1)
-    ledger._append(0, "bookings_stream", "running")
+    directory.keyed_table(store, "appointments").write(directory.seed(empty_table(spark, "appointments"), "appointments"), 1)
+    ledger._append(0, directory.JOB, "running")
     files = read_table(spark, sf001, "export_files").where("entity = 'appointments'").limit(2)
-    cells = read_table(spark, sf001, "appointment_exports")
-    merge_appointment_files(store, ledger, files, cells, 0)
+    cells = {"appointments": read_table(spark, sf001, "appointment_exports")}
+    directory.add_files(store, ledger, files, cells, 0)
     run = ledger.ledger().first()
-    assert (run.status, run.row_count) == ("success", appointment_changes(files, cells).count())
+    changes = directory.file_changes("appointments", files, cells["appointments"])
+    assert (run.status, run.row_count) == ("success", changes.count())
 
 
 def test_revenue_by_service(spark, sf001):
