@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -100,19 +101,13 @@ def load_summary_of(batches: dict[str, DataFrame]) -> DataFrame:
     """Per entity and in total: input rows, rows affected (distinct non-null
     ids) and rows dropped before the load (duplicates plus null keys).
 
-    One rollup over the batches gives both levels in one pass: counting
-    distinct (entity, id) pairs is the per-entity distinct count on entity
-    rows and their sum on the total row, so the mappers run once.
+    Ids are counted per entity, so only one row of each reaches the total.
     """
-    out = None
-    for entity, df in batches.items():
-        part = df.select(F.lit(entity).alias("entity"), "id")
-        out = part if out is None else out.unionByName(part)
-    both = out.rollup("entity").agg(F.count(F.lit(1)).alias("input_rows"),
-                                    F.count_distinct("entity", "id").alias("affected"))
-    return both.select("entity", F.col("input_rows").cast("bigint"),
-                       F.col("affected").cast("bigint"),
-                       (F.col("input_rows") - F.col("affected")).cast("bigint").alias("dropped"))
+    per_entity = reduce(DataFrame.unionByName, [
+        df.agg(F.count(F.lit(1)).alias("input_rows"), F.count_distinct("id").alias("affected"))
+        .withColumn("entity", F.lit(entity)) for entity, df in batches.items()])
+    both = per_entity.rollup("entity").agg(F.sum("input_rows").alias("input_rows"), F.sum("affected").alias("affected"))
+    return both.select("entity", "input_rows", "affected", (F.col("input_rows") - F.col("affected")).alias("dropped"))
 
 
 def load_summary(spark: SparkSession, folder: str) -> DataFrame:

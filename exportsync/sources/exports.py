@@ -92,17 +92,20 @@ def records_by_columns(cells: DataFrame, listing: DataFrame | None = None,
     listed), which orders rows for last-row-wins.
     """
     cols = cell_columns(cells)
-    names = F.transform(F.array(*[F.lit(c) for c in cols]),
-                        lambda p: normalize_name(p, hyphen_to_underscore))
-    rows = cells.select(*KEY_COLUMNS, F.array(*[F.col(c) for c in cols]).alias("_cells"))
+    names = [c.strip().lower().replace(" ", "_") for c in cols]
+    if hyphen_to_underscore:
+        names = [n.replace("-", "_") for n in names]
+    # The names are known before the query runs, so rows only fill in their cells.
+    winners = sorted(dict(zip(names, cols)).items())
+    fields = F.map_from_arrays(F.lit([n for n, _ in winners]), F.array(*[F.col(c) for _, c in winners]))
+    rows = cells.select(*KEY_COLUMNS, fields.alias("fields"))
     if listing is not None:
         files = listing.select("export_id", "path", "modified_at")
         rows = rows.join(files, "export_id", "left")
     else:
         rows = (rows.withColumn("path", F.lit(None).cast("string"))
                 .withColumn("modified_at", F.lit(None).cast("timestamp")))
-    return rows.select("export_id", "line_no", "path", "modified_at", names.alias("names"),
-                       fields_map(winning_layout(names), F.col("_cells")).alias("fields"))
+    return rows.select("export_id", "line_no", "path", "modified_at", F.lit(names).alias("names"), "fields")
 
 
 def export_order() -> Column:
