@@ -21,6 +21,8 @@ run of their characters starts, so the time for a text is in proportion to its l
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from exportsync.llm.frames import column
@@ -29,7 +31,8 @@ from exportsync.session import cut_lineage
 MIN_SUPPORT = 3.0
 CONFIDENT = 0.6
 ROUNDS = 3
-CONTEXT_CHARS = 48
+# Long arrays are worked through in groups, as adding to an array copies it.
+GROUP = 256
 
 KINDS = ("email", "ip", "card", "phone")
 LOCAL = "[A-Za-z0-9._%+-]"
@@ -41,33 +44,55 @@ FORMATS = {
 }
 IP_PARTS = r"^(?:0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])(?:\.|$)){4}$"
 # Words with a digit or an at sign, as many as stand side by side.
-IDENTIFIERS = r"(?<!\S)(?:[^\s0-9@]*+[0-9@]\S*+\s*+)++"
+IDENTIFIERS = r"(?<!\S)[^\s0-9@]*+[0-9@]\S*+(?:\s++[^\s0-9@]*+[0-9@]\S*+)*+"
+LAST_WORDS = r"(?:(?<!\S)\S++\s++)?(?<!\S)\S++\s*+$"
 CANDIDATE = r"(?<!\S)(?=[^\s0-9@]*+[0-9@])\S++(?: [0-9().-]++(?!\S))*+"
 
 SPANS = "array<struct<start: int, end: int, value: string, before: string>>"
 
 
-def _last_chars(text: Column) -> Column:
-    return F.right(text, F.lit(CONTEXT_CHARS))
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """`use(value)` with `value` worked out only once, also where `use` needs it for each element of an array."""
+    return F.get(F.transform(F.array(value), use), 0)
+
+
+def _groups(array: Column, of: Callable[[Column], Column]) -> Column:
+    """`of` each `GROUP` elements of an array in a row; an empty array is one group."""
+    count = F.greatest(F.ceil(F.size(array) / GROUP).cast("int"), F.lit(1))
+    return F.transform(F.sequence(F.lit(1), count), lambda i: of(F.slice(array, (i - 1) * GROUP + 1, F.lit(GROUP))))
+
+
+def _last_words(text: Column) -> Column:
+    """The last two words and the space after them, with identifiers side by side as one `0`.
+
+    More text can be added to the result: its last words are those of the whole text.
+    """
+    return F.regexp_extract(F.regexp_replace(text, IDENTIFIERS, "0"), LAST_WORDS, 0)
 
 
 def matches(text: Column, pattern: str) -> Column:
-    """Every match of `pattern` from left to right: where it is, its text and what stands before it."""
+    """Every match of `pattern` from left to right: where it is, its text and the words before it."""
     values = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     between = F.split(text, pattern, -1)
 
     def add(state: Column, x: Column) -> Column:
         start = state.at + F.length(x.gap)
         end = start + F.length(x.value)
-        before = _last_chars(F.concat(state.before, x.gap))
-        span = F.struct(start.alias("start"), end.alias("end"), x.value.alias("value"), before.alias("before"))
-        return F.struct(end.alias("at"), _last_chars(F.concat(state.before, x.gap, x.value)).alias("before"),
+        span = F.struct(start.alias("start"), end.alias("end"), x.value.alias("value"),
+                        _last_words(F.concat(state.before, x.gap)).alias("before"))
+        return F.struct(end.alias("at"), _last_words(F.concat(state.before, x.gap, x.value)).alias("before"),
                         F.concat(state.spans, F.array(span)).alias("spans"))
 
+    def add_group(state: Column, group: Column) -> Column:
+        start = F.struct(state.at.alias("at"), state.before.alias("before"), F.expr(f"CAST(array() AS {SPANS})").alias("spans"))
+        return _once(F.aggregate(group, start, add), lambda done: F.struct(
+            done.at.alias("at"), done.before.alias("before"), F.concat(state.groups, F.array(done.spans)).alias("groups")))
+
     pairs = F.zip_with(values, F.slice(between, F.lit(1), F.size(values)),
                        lambda v, b: F.struct(v.alias("value"), b.alias("gap")))
-    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("before"), F.expr(f"CAST(array() AS {SPANS})").alias("spans"))
-    return F.aggregate(pairs, start, add, lambda state: state.spans)
+    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("before"), F.expr(f"CAST(array() AS array<{SPANS}>)").alias("groups"))
+    return F.aggregate(_once(pairs, lambda all: _groups(all, lambda group: group)), start, add_group,
+                       lambda state: F.flatten(state.groups))
 
 
 def _passes_luhn(digits: Column) -> Column:
@@ -99,8 +124,14 @@ def _found(kind: str, text: Column) -> Column:
 
 def _words_before(before: Column) -> Column:
     """The last two words, in lower case, identifiers as one `#`; empty if there are none."""
-    last = F.regexp_extract(F.regexp_replace(before, IDENTIFIERS, "# "), r"(\S+\s+)?\S+\s*$", 0)
-    return F.lower(F.trim(F.regexp_replace(last, r"\s+", " ")))
+    words = F.regexp_replace(_last_words(before), IDENTIFIERS, "#")
+    return F.lower(F.trim(F.regexp_replace(words, r"\s+", " ")))
+
+
+def _overlaps(groups: Column, x: Column) -> Column:
+    """Whether `x` overlaps a span of some group; groups that lie elsewhere are passed over."""
+    return F.exists(groups, lambda g: (g.start < x.end) & (g.end > x.start) & F.exists(
+        g.spans, lambda s: (s.start < x.end) & (s.end > x.start)))
 
 
 def scan(docs: DataFrame, *, id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -121,12 +152,15 @@ def scan(docs: DataFrame, *, id: str = "doc_id", text: str = "text") -> DataFram
         before = F.concat(x.before, F.left(x.value, F.length(x.value) - F.length(core)))
         core = F.regexp_replace(core, "[^A-Za-z0-9]+$", "")
         return F.struct(start.alias("start"), (start + F.length(core)).alias("end"), core.alias("value"),
-                        _words_before(_last_chars(before)).alias("pattern"))
+                        _words_before(before).alias("pattern"))
 
     seeds = F.array_sort(F.concat(*[F.transform(k, as_seed(k)) for k in KINDS]))
     found = found.select("row", "id", seeds.alias("seeds"), F.transform("strings", trimmed).alias("strings"))
-    free = F.filter("strings", lambda x: (F.length(x.value) >= 5) & (x.pattern != "") & ~F.exists(
-        "seeds", lambda s: (s.start < x.end) & (s.end > x.start)))
+    grouped = _groups(F.col("seeds"), lambda g: F.struct(
+        F.array_min(F.transform(g, lambda s: s.start)).alias("start"), F.array_max(F.transform(g, lambda s: s.end)).alias("end"),
+        g.alias("spans")))
+    free = _once(grouped, lambda groups: F.filter("strings", lambda x: (F.length(x.value) >= 5) & (x.pattern != "") & ~F.coalesce(
+        _overlaps(groups, x), F.lit(False))))
     return cut_lineage(found.select("row", "id", "seeds", free.alias("candidates")))
 
 

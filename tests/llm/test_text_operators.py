@@ -128,8 +128,7 @@ def test_personal_data_formats_and_what_patterns_introduce(spark):
     got = {r.doc_id: r for r in rows}
     assert len(rows) == len(texts)
     text = lambda r, spans: [(x.kind, texts[r.doc_id][x.start:x.end]) for x in spans]
-    assert text(got[10], got[10].seeds) == [("ip", "10.0.0.1"), ("phone", "+56 9 1234-5678 4111 1111 1111 1112")][:1] \
-        or ("card", card) in text(got[10], got[10].seeds)
+    assert text(got[10], got[10].seeds) == [("card", card), ("ip", "10.0.0.1")]
     assert text(got[11], got[11].seeds) == [("email", "a@b.c")]
     assert text(got[6], got[6].spans) == [("email", "bob(at)mail9.example")] and got[6].seeds == []
     assert all(not got[i].spans for i in (7, 8, 9, 12))
