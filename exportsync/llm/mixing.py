@@ -4,9 +4,11 @@ A source's target and size give the expected number of copies of its documents.
 taken for certain.  The fraction is decided by pivotal rounding: two documents exchange expected
 words, one giving what the other gains, until one of them is taken or left for certain; the other
 goes on to meet the next.  The exchange is random, keeps each document's expected copies and never
-changes the source's total.  The last open document of a source is rounded to the nearer side, so a
-source misses its target by at most half a document.  Long documents meet first, so the last one is
-usually short.
+changes the total.  The last open document is rounded to the nearer side, which misses by up to half of it.
+
+So the documents of a source are rounded in classes by length, the longest first.  What one class
+misses is made up by the next: its shorter documents are taken a little more or less often.  In the end a
+source misses its target by at most half of one of its shortest documents.
 
 The meetings form a tree: documents are dealt into chunks, each chunk leaves one undecided
 document, and those are dealt into chunks again.  No task sees more than about `CHUNK` documents of
@@ -19,6 +21,7 @@ wordless texts have no words: they are copied the whole number of times.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
@@ -28,6 +31,8 @@ from exportsync.session import cut_lineage
 WEIGHTS = (5.0, 2.0, 1.0)
 MOST_COPIES = 3
 CHUNK = 256
+# Shares of a source's documents that are no longer than those of each class but the first.
+CLASSES = (0.6, 0.3, 0.1)
 
 
 def word_count(text: Column) -> Column:
@@ -69,7 +74,7 @@ def _meet(state: Column, other: Column) -> Column:
     settled = F.when(rises, mine.size - mine.mass <= other.mass).otherwise(mine.mass <= other.size - other.mass)
     moved = F.when(rises, -rise).otherwise(fall)
     decided = F.struct(F.when(settled, mine.id).otherwise(other.id).alias("id"),
-                       (settled == rises).alias("taken"))
+                       F.when(settled, mine.size).otherwise(other.size).alias("size"), (settled == rises).alias("taken"))
     left = F.when(settled, _with_mass(other, other.mass + moved)).otherwise(_with_mass(mine, mine.mass - moved))
     return F.struct(left.alias("open"), F.concat(state.decided, F.array(decided)).alias("decided"))
 
@@ -79,13 +84,13 @@ def _with_mass(unit: Column, mass: Column) -> Column:
 
 
 def rounded(units: DataFrame) -> DataFrame:
-    """`source`, `id` and whether the unit gets the copy that its fraction stands for.
+    """`source`, `id`, `size` and whether the unit is `taken`: gets the copy that its fraction stands for.
 
     `units` has `source`, `id`, `size`, the expected words `mass` of the fraction, and `rows`, the
     number of rows of its source.
     """
     id_type = units.schema["id"].dataType.simpleString()
-    start = F.expr(f"CAST(array() AS array<struct<id: {id_type}, taken: boolean>>)")
+    start = F.expr(f"CAST(array() AS array<struct<id: {id_type}, size: double, taken: boolean>>)")
     key = F.xxhash64("id", F.lit(3))
     chunks = F.ceil(F.col("rows") / CHUNK)
     left = units.select("source", F.pmod(key, chunks).alias("chunk"), F.struct(
@@ -96,16 +101,41 @@ def rounded(units: DataFrame) -> DataFrame:
                           F.struct(F.col("units")[0].alias("open"), start.alias("decided")), _meet)
         left = cut_lineage(left.groupBy("source", "chunk").agg(F.array_sort(F.collect_list("unit")).alias("units"))
                            .select("source", "chunk", met.alias("met")))
-        decided = left.select("source", F.explode("met.decided").alias("d")).select("source", "d.id", "d.taken")
+        decided = left.select("source", F.explode("met.decided").alias("d")).select("source", "d.*")
         out = decided if out is None else out.union(decided)
         if most <= 1:
             last = F.col("met.open")
-            return out.union(left.select("source", last.id, (2 * last.mass > last.size)))
+            return out.union(left.select("source", last.id, last.size, (2 * last.mass > last.size)))
         most = -(-most // CHUNK)
         left = left.select("source", F.floor(F.col("chunk") / CHUNK).alias("chunk"),
                            F.col("met.open").alias("unit"))
 
 
+def rounded_by_length(units: DataFrame) -> DataFrame:
+    """As `rounded`, in classes from long to short documents, each making up for what the last one missed."""
+    cuts = units.groupBy("source").agg(F.percentile("size", F.lit(list(CLASSES))).alias("cuts"))
+    units = cut_lineage(units.drop("rows").join(cuts.withColumnRenamed("source", "of"), F.col("source").eqNullSafe(
+        F.col("of"))).withColumn("class", F.size(F.filter("cuts", lambda cut: F.col("size") <= cut))).drop("of", "cuts"))
+    missed = units.select(F.col("source").alias("of")).distinct().withColumn("missed", F.lit(0.0))
+    out = []
+    for number in range(len(CLASSES) + 1):
+        some = units.where(F.col("class") == number)
+        sums = cut_lineage(some.groupBy("source").agg(
+            F.count("*").alias("rows"), F.sum("mass").alias("masses"), F.sum(F.col("size") - F.col("mass")).alias("rest")
+        ).join(missed, F.col("source").eqNullSafe(F.col("of")), "right").drop("source"))
+        more = F.when(F.col("rest") > 0, F.least(F.col("missed") / F.col("rest"), F.lit(1.0))).otherwise(0.0)
+        less = F.when(F.col("masses") > 0, F.greatest(F.col("missed") / F.col("masses"), F.lit(-1.0))).otherwise(0.0)
+        mass = F.when(F.col("missed") > 0, F.col("mass") + (F.col("size") - F.col("mass")) * more).otherwise(
+            F.col("mass") * (1 + less))
+        taken = cut_lineage(rounded(some.join(sums, F.col("source").eqNullSafe(F.col("of"))).select(
+            "source", "id", "size", "rows", mass.alias("mass"))))
+        out.append(taken)
+        words = taken.groupBy("source").agg(F.sum(F.when(F.col("taken"), F.col("size")).otherwise(0.0)).alias("words"))
+        missed = sums.join(words, F.col("source").eqNullSafe(F.col("of")), "left").select("of", (
+            F.col("missed") + F.coalesce("masses", F.lit(0.0)) - F.coalesce("words", F.lit(0.0))).alias("missed"))
+    return reduce(DataFrame.union, out)
+
+
 def copies(sized: DataFrame, weights: Sequence[float] = WEIGHTS, most_copies: int = MOST_COPIES) -> DataFrame:
     """`source`, `id`, `copies` and the source's figures, for rows with `source`, `id` and `size`."""
     targets = source_targets(sized, weights, most_copies)
@@ -115,7 +145,7 @@ def copies(sized: DataFrame, weights: Sequence[float] = WEIGHTS, most_copies: in
     units = sized.groupBy("source", "id").agg(F.sum("size").alias("size"))
     units = units.join(targets.withColumnRenamed("source", "of"), F.col("source").eqNullSafe(F.col("of"))).select(
         "source", "id", "size", "rows", (F.col("size") * (F.col("expected") - F.col("whole"))).alias("mass"))
-    taken = rounded(units).withColumnRenamed("source", "s")
+    taken = rounded_by_length(units).withColumnRenamed("source", "s")
     return taken.join(targets, F.col("s").eqNullSafe(F.col("source"))).select(
         "source", "id", (F.col("whole") + F.col("taken").cast("int")).cast("int").alias("copies"),
         "source_size", "target")

@@ -28,7 +28,11 @@ from exportsync.llm.frames import column
 
 BLOCK_BYTES = 4 << 20
 TILE = 1024
+# Candidates are dealt into groups of so many blocks, and into `GROUPS` at least.
+GROUP_BLOCKS = 8
 GROUPS = 32
+# Sums of int8 products are exact in float32 up to this length.
+EXACT_LENGTH = (1 << 24) // 127 ** 2
 
 PACKED = "dim int, block bigint, ids binary, vectors binary"
 FOUND = "query_id bigint, vec_id bigint, score double"
@@ -86,7 +90,9 @@ class Codes:
         near = near * (self.scale[:, None] * other.scale[None, start:end])
         off = (self.error[:, None] * other.length[None, start:end]
                + (self.length + self.error)[:, None] * other.error[None, start:end])
-        return near, off * (1 + 1e-5) + 1e-6 * self.length[:, None] * other.length[None, start:end]
+        length = self.codes.shape[1]
+        rounding = 1e-6 + (length * 2.0 ** -22 if length > EXACT_LENGTH else 0)
+        return near, off * (1 + 1e-5) + rounding * self.length[:, None] * other.length[None, start:end]
 
 
 def _best(scores: np.ndarray, ids: np.ndarray, k: int) -> np.ndarray:
@@ -145,9 +151,11 @@ def nearest(vectors: DataFrame, queries: Column, k: int = 20, *, id: str = "vec_
     rows = vectors.where(column(vectors, id).isNotNull() & usable(column(vectors, vector)))
     packed = [x.select(column(x, id).cast("bigint"), column(x, vector).cast("array<double>"))
               .mapInArrow(_pack, PACKED) for x in (rows.where(queries), rows)]
-    asked = packed[0].select("dim", F.explode(F.sequence(F.lit(0), F.lit(GROUPS - 1))).alias("group"),
+    size = rows.agg(F.sum(8 * F.size(column(rows, vector)))).first()[0] or 0
+    groups = max(GROUPS, size // (GROUP_BLOCKS * BLOCK_BYTES))
+    asked = packed[0].select("dim", F.explode(F.sequence(F.lit(0), F.lit(groups - 1))).alias("group"),
                              F.col("ids").alias("q_ids"), F.col("vectors").alias("q_vectors"))
-    held = packed[1].withColumn("group", F.pmod(F.xxhash64("block"), F.lit(GROUPS)).cast("int"))
+    held = packed[1].withColumn("group", F.pmod(F.xxhash64("block"), F.lit(groups)).cast("int"))
     found = held.join(asked, ["dim", "group"]).mapInArrow(_compare(k), FOUND)
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select(

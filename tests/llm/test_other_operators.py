@@ -4,6 +4,7 @@ import math
 import random
 import re
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -84,6 +85,16 @@ def test_nearest_matches_all_products(spark, monkeypatch):
     assert nearest.nearest(frame.limit(0), F.lit(True)).count() == 0
 
 
+def test_nearest_of_long_vectors(spark, monkeypatch):
+    monkeypatch.setattr(nearest, "BLOCK_BYTES", 1 << 17)  # many blocks and groups
+    vectors = np.random.default_rng(2).normal(1, 1e-3, size=(300, 3000))
+    frame = spark.createDataFrame(list(enumerate(vectors.tolist())), "vec_id long, embedding array<double>")
+    found = nearest.nearest(frame, F.col("vec_id") % 50 == 0, 5).orderBy("query_id", "rank").collect()
+    scores = vectors @ vectors.T
+    np.fill_diagonal(scores, -np.inf)
+    assert [r.vec_id for r in found] == [int(i) for q in range(0, 300, 50) for i in np.argsort(-scores[q])[:5]]
+
+
 def test_mixing_meets_targets(spark):
     r = random.Random(3)
     rows = [(i, s, "w " * r.choice([1, 5, 40, 300]), 1) for i in range(900) for s in [r.choice(["a", "b", "b", "b", "c", None])]]
@@ -107,7 +118,8 @@ def test_mixing_meets_targets(spark):
     out = mixed.collect()
     for x in out:
         taken[x.source] = taken.get(x.source, 0) + len((x.text or "").split())
-    assert all(abs(taken.get(s, 0) - target[s]) <= 151 for s in order), (taken, target)
+    # Within half of a short document, or of the only one.
+    assert all(abs(taken.get(s, 0) - target[s]) <= 3 for s in order), (taken, target)
     assert sorted(map(str, out)) == sorted(map(str, mixing.mix(docs.repartition(7)).collect()))
     assert mixing.mix(docs.limit(0)).count() == 0
 
