@@ -26,6 +26,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
 from exportsync.llm.frames import column, free_name
+from exportsync.operators.joins import joined_to_groups
 from exportsync.session import cut_lineage
 
 WEIGHTS = (5.0, 2.0, 1.0)
@@ -111,27 +112,34 @@ def rounded(units: DataFrame) -> DataFrame:
                            F.col("met.open").alias("unit"))
 
 
+def _with_figures(units: DataFrame, figures: DataFrame) -> DataFrame:
+    """`units` with the figures of their source, among them the number `n` of its units."""
+    # As part of a struct, null equals null.
+    return joined_to_groups(units.withColumn("of", F.struct("source")), figures.withColumn("of", F.struct("source")).drop(
+        "source"), "of").drop("of")
+
+
 def rounded_by_length(units: DataFrame) -> DataFrame:
     """As `rounded`, in classes from long to short documents, each making up for what the last one missed."""
-    cuts = units.groupBy("source").agg(F.percentile("size", F.lit(list(CLASSES))).alias("cuts"))
-    units = cut_lineage(units.drop("rows").join(cuts.withColumnRenamed("source", "of"), F.col("source").eqNullSafe(
-        F.col("of"))).withColumn("class", F.size(F.filter("cuts", lambda cut: F.col("size") <= cut))).drop("of", "cuts"))
-    missed = units.select(F.col("source").alias("of")).distinct().withColumn("missed", F.lit(0.0))
+    cuts = units.groupBy("source").agg(F.percentile("size", F.lit(list(CLASSES))).alias("cuts"), F.count("*").alias("n"))
+    units = cut_lineage(_with_figures(units.drop("rows"), cuts).withColumn(
+        "class", F.size(F.filter("cuts", lambda cut: F.col("size") <= cut))).drop("cuts", "n"))
+    missed = cuts.select(F.col("source").alias("of"), F.lit(0.0).alias("missed"))
     out = []
     for number in range(len(CLASSES) + 1):
         some = units.where(F.col("class") == number)
         sums = cut_lineage(some.groupBy("source").agg(
-            F.count("*").alias("rows"), F.sum("mass").alias("masses"), F.sum(F.col("size") - F.col("mass")).alias("rest")
-        ).join(missed, F.col("source").eqNullSafe(F.col("of")), "right").drop("source"))
+            F.count("*").alias("n"), F.sum("mass").alias("masses"), F.sum(F.col("size") - F.col("mass")).alias("rest")
+        ).join(missed, F.col("source").eqNullSafe(F.col("of")), "right").drop("source").withColumnRenamed("of", "source"))
         more = F.when(F.col("rest") > 0, F.least(F.col("missed") / F.col("rest"), F.lit(1.0))).otherwise(0.0)
         less = F.when(F.col("masses") > 0, F.greatest(F.col("missed") / F.col("masses"), F.lit(-1.0))).otherwise(0.0)
         mass = F.when(F.col("missed") > 0, F.col("mass") + (F.col("size") - F.col("mass")) * more).otherwise(
             F.col("mass") * (1 + less))
-        taken = cut_lineage(rounded(some.join(sums, F.col("source").eqNullSafe(F.col("of"))).select(
-            "source", "id", "size", "rows", mass.alias("mass"))))
+        taken = cut_lineage(rounded(_with_figures(some, sums.where("n IS NOT NULL")).select(
+            "source", "id", "size", F.col("n").alias("rows"), mass.alias("mass"))))
         out.append(taken)
         words = taken.groupBy("source").agg(F.sum(F.when(F.col("taken"), F.col("size")).otherwise(0.0)).alias("words"))
-        missed = sums.join(words, F.col("source").eqNullSafe(F.col("of")), "left").select("of", (
+        missed = sums.withColumnRenamed("source", "of").join(words, F.col("source").eqNullSafe(F.col("of")), "left").select("of", (
             F.col("missed") + F.coalesce("masses", F.lit(0.0)) - F.coalesce("words", F.lit(0.0))).alias("missed"))
     return reduce(DataFrame.union, out)
 
