@@ -34,8 +34,8 @@ def identities(customers: DataFrame) -> DataFrame:
     """
     found = cut_lineage(contacts(customers))
     groups = found.groupBy("contact").agg(F.min("id").alias("least"), F.count("*").alias("n")).where("n > 1")
-    links = joined_to_groups(found, groups, "contact").select(F.col("id").alias("a"), F.col("least").alias("b"))
-    persons = connected_components(links).withColumnsRenamed({"node": "id", "component": "person_id"})
+    links = cut_lineage(joined_to_groups(found, groups, "contact").select(F.col("id").alias("a"), F.col("least").alias("b")))
+    persons = connected_components(links, hubs=True).withColumnsRenamed({"node": "id", "component": "person_id"})
     named = cut_lineage(customers.select("id").join(persons, "id", "left").withColumn(
         "person_id", F.coalesce("person_id", "id")))
     sizes = named.groupBy("person_id").agg(F.count("*").alias("n"))
