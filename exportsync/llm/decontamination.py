@@ -5,7 +5,7 @@ Both sides are read as lower-cased words.  A benchmark item is known by its wind
 broadcast and every document is scanned for them.  A hash that is found is verified against
 the words themselves, so a hash collision never marks a document.
 
-The broadcast never exceeds `block_chars` characters of benchmark text.  A larger benchmark is
+A broadcast holds about `block_chars` characters of benchmark text, or one longer item.  A larger benchmark is
 dealt into blocks of that size, and the documents are scanned once for each block.
 
 Null, empty and wordless texts have no words and no hits.  Items without words match nothing;
