@@ -49,6 +49,10 @@ def _finish(records: DataFrame, cols: list[Column], keep_order: bool,
     return records.select("export_id", "line_no", *cols, *passed, *extra)
 
 
+def _named(fields: dict[str, Column]) -> list[Column]:
+    return [c.alias(n) for n, c in fields.items()]
+
+
 def _detected(entity: str, name: str) -> Column:
     return field_by_header(detect_header(F.col("names"), DETECT_TOKENS[entity][name]))
 
@@ -73,24 +77,27 @@ def appointment_natural_id() -> tuple[Column, Column]:
     return F.coalesce(given, hashed), given.isNull()
 
 
-def map_appointments_standard(records: DataFrame, source_tz: str = "UTC",
-                              keep_order: bool = False, extra: Sequence[str] = ()) -> DataFrame:
-    """Standard appointment profile: alias chains, parsed start, natural id.
+def appointments_standard_fields(source_tz: str = "UTC") -> dict[str, Column]:
+    """Standard appointment fields: alias chains, parsed start, natural id.
 
     The start chain picks before parsing, so a '-' in ``date`` hides a later
-    alias and gives null.  For the compact profile build the records with
-    ``hyphen_to_underscore=True``; the mapping is the same.
+    alias and gives null.
     """
     ident, _ = appointment_natural_id()
-    return _finish(records, [
-        ident.alias("id"),
-        chain("customer", "customer_name").alias("customer_name"),
-        chain("customer_email", "email").alias("customer_email"),
-        chain("service", "service_name").alias("service_name"),
-        standardize_timestamp(chain("date", "start_date", "starts_at"), source_tz).alias("starts_at"),
-        chain("status").alias("status"),
-        raw_json("fields").alias("raw"),
-    ], keep_order, extra)
+    start = chain("date", "start_date", "starts_at")
+    return {"id": ident, "customer_name": chain("customer", "customer_name"),
+            "customer_email": chain("customer_email", "email"),
+            "service_name": chain("service", "service_name"),
+            "starts_at": standardize_timestamp(start, source_tz), "status": chain("status"),
+            "raw": raw_json("fields")}
+
+
+def map_appointments_standard(records: DataFrame, source_tz: str = "UTC",
+                              keep_order: bool = False, extra: Sequence[str | Column] = ()) -> DataFrame:
+    """Standard appointment profile (see ``appointments_standard_fields``).
+    For the compact profile build the records with
+    ``hyphen_to_underscore=True``; the mapping is the same."""
+    return _finish(records, _named(appointments_standard_fields(source_tz)), keep_order, extra)
 
 
 def map_appointments_fuzzy(records: DataFrame, wide: bool = False,
@@ -151,10 +158,6 @@ def customers_fuzzy_fields() -> dict[str, Column]:
             "raw": raw_json("fields")}
 
 
-def _named(fields: dict[str, Column]) -> list[Column]:
-    return [c.alias(n) for n, c in fields.items()]
-
-
 def map_customers_standard(records: DataFrame, keep_order: bool = False) -> DataFrame:
     """Standard customer profile (see ``customers_standard_fields``)."""
     return _finish(records, _named(customers_standard_fields()), keep_order)
@@ -176,10 +179,10 @@ PAYMENT_AMOUNT_ALIASES = ("amount", "price", "total")
 PAYMENT_DATE_ALIASES = ("paid_at", "date", "payment_date")
 
 
-def map_payments_standard(records: DataFrame, source_tz: str = "UTC",
-                          amount_aliases: Sequence[str] = (), date_aliases: Sequence[str] = (),
-                          locale_amounts: bool = False, keep_order: bool = False) -> DataFrame:
-    """Standard payment profile: alias chains, currency 'CLP' by default,
+def payments_standard_fields(source_tz: str = "UTC", amount_aliases: Sequence[str] = (),
+                             date_aliases: Sequence[str] = (),
+                             locale_amounts: bool = False) -> dict[str, Column]:
+    """Standard payment fields: alias chains, currency 'CLP' by default,
     parsed date and the amount as text.
 
     Callers may append aliases to the amount and date chains; with
@@ -192,15 +195,20 @@ def map_payments_standard(records: DataFrame, source_tz: str = "UTC",
     ident = F.coalesce(chain("id", "payment_id"),
                        natural_key([text_or_empty(appointment_id), text_or_empty(amount_text),
                                     text_or_empty(date_text)]))
-    amount = locale_amount(amount_text) if locale_amounts else amount_text
-    return _finish(records, [
-        ident.alias("id"), appointment_id.alias("appointment_id"), amount.alias("amount"),
-        first_nonempty([field("currency")], F.lit("CLP")).alias("currency"),
-        chain("status", "payment_status").alias("status"),
-        chain("method", "payment_method").alias("method"),
-        standardize_timestamp(date_text, source_tz).alias("paid_at"),
-        raw_json("fields").alias("raw"),
-    ], keep_order)
+    return {"id": ident, "appointment_id": appointment_id,
+            "amount": locale_amount(amount_text) if locale_amounts else amount_text,
+            "currency": first_nonempty([field("currency")], F.lit("CLP")),
+            "status": chain("status", "payment_status"),
+            "method": chain("method", "payment_method"),
+            "paid_at": standardize_timestamp(date_text, source_tz), "raw": raw_json("fields")}
+
+
+def map_payments_standard(records: DataFrame, source_tz: str = "UTC",
+                          amount_aliases: Sequence[str] = (), date_aliases: Sequence[str] = (),
+                          locale_amounts: bool = False, keep_order: bool = False) -> DataFrame:
+    """Standard payment profile (see ``payments_standard_fields``)."""
+    return _finish(records, _named(payments_standard_fields(
+        source_tz, amount_aliases, date_aliases, locale_amounts)), keep_order)
 
 
 def map_payments_compact(records: DataFrame, source_tz: str = "UTC",

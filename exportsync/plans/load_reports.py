@@ -15,6 +15,7 @@ from exportsync.plans.ledger import Run, new_run_id
 from exportsync.plans.loads import RUN_TS, _store, load_table, order_columns
 from exportsync.schemas import UPDATE_COLUMNS
 from exportsync.session import cut_lineage
+from exportsync.sources.bodies import allow_repeated_members, object_members
 from exportsync.sources import listing as L
 from exportsync.sources.exports import read_table
 
@@ -72,8 +73,9 @@ def source_ids(state: DataFrame, entity: str) -> DataFrame:
 
     A row whose raw is no JSON object keeps its own id.
     """
-    is_object = F.coalesce(F.schema_of_variant(F.try_parse_json("raw")).startswith("OBJECT"), F.lit(False))
-    fields = F.from_json("raw", "map<string,string>")
+    allow_repeated_members(state.sparkSession)
+    fields = object_members(F.col("raw"))
+    is_object = fields.isNotNull()
     records = state.where(is_object).select(
         F.struct("id", "updated_at").alias("export_id"), F.lit(0).alias("line_no"),
         F.map_keys(fields).alias("names"), fields.alias("fields"))

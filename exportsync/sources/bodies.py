@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from exportsync.functions.json import variant_text
@@ -99,25 +99,46 @@ def csv_named_rows(bodies: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
+def is_single_value(text: Column) -> Column:
+    """Whether the text is one whole JSON value.  Spark stops reading where a value ends, so
+    text after that only shows when the value has to be the single element of an array."""
+    return F.size(F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<string>", STRICT_JSON)) == 1
+
+
+def object_members(text: Column) -> Column:
+    """Members of a JSON object as text by name; null for invalid JSON and for other values.
+
+    Nested values are JSON with sorted keys.  Missing text stays missing; of members with one
+    name, the last counts where the session allows them (see ``allow_repeated_members``).
+    """
+    inside = F.from_json(F.concat(F.lit('{"body":'), text, F.lit("}")), "body variant", STRICT_JSON).body
+    members = F.try_variant_get(inside, "$", "map<string,variant>")
+    return F.when(is_single_value(text), F.transform_values(members, lambda name, v: variant_text(v)))
+
+
+def allow_repeated_members(spark: SparkSession) -> None:
+    """Let objects repeat a member; the last one counts.  Spark has no option of the reader for it."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
 def envelope_items(text: Column) -> Column:
     """The elements of a top-level array, or of the ``data`` array of a top-level object.
 
-    Each element is a variant of its own, so a body may be larger than one variant holds.  Spark
-    stops reading where a value ends.  To reject text after that, the body is read as a member of
-    an object and as the only element of an array: only a single whole value fits into both.
+    Each element is a variant of its own, so a body may be larger than one variant holds.  The
+    body is read as a member of an object and as the only element of an array: only a single
+    whole value fits into both.
     """
     inside = F.concat(F.lit('{"body":'), text, F.lit("}"))
     top = F.from_json(inside, "body array<variant>", STRICT_JSON).body
     data = F.from_json(inside, "body struct<data: array<variant>>", STRICT_JSON).body.data
-    alone = F.size(F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<string>", STRICT_JSON)) == 1
-    return F.when(alone, F.coalesce(top, data))
+    return F.when(is_single_value(text), F.coalesce(top, data))
 
 
 def json_items(bodies: DataFrame) -> DataFrame:
     """Items of JSON envelopes: ``(body_id, url, fetched_at, item_no, item)`` with ``item`` a
     variant (SQL null for a JSON null element).  Invalid JSON has none.  Of members with one name,
     the last counts."""
-    bodies.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    allow_repeated_members(bodies.sparkSession)
     text = F.make_valid_utf8(F.col("body").cast("string"))
     return (bodies.where(has_type(F.col("content_type"), "application/json"))
             .select("body_id", "url", "fetched_at", F.posexplode(envelope_items(text)).alias("item_no", "_item"))
