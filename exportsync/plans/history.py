@@ -47,9 +47,13 @@ class BookingHistory:
         self.table = BucketTable(self.store, "booking_states", SEEN_DDL)
 
     def add(self, mapped: DataFrame) -> None:
-        """Take in mapped appointment rows; only the buckets of their bookings are rewritten."""
+        """Take in mapped appointment rows."""
+        self.merge(stored(last_seen(mapped), "history"))
+
+    def merge(self, seen: DataFrame) -> None:
+        """Take in states as from ``last_seen``; only the buckets of their bookings are rewritten."""
         done = self.store.versions(self.table.name)
-        self.table.merge(stored(last_seen(mapped), "history"), done[-1] + 1 if done else 0, last_seen)
+        self.table.merge(seen, done[-1] + 1 if done else 0, last_seen)
 
     def publish(self) -> DataFrame:
         """Write the versions of all bookings as the next ``booking_history`` table and return it."""
@@ -64,8 +68,9 @@ def booking_history(spark: SparkSession, folder: str, split_ts: datetime = SPLIT
     history, as when an archive of old exports turns up.  The result does not depend on the order.
     """
     history = BookingHistory(spark, root or run_folder(spark, "booking_history"))
-    mapped = mapped_appointments(spark, folder)
+    # The exports are mapped once for both loads.
+    seen = stored(last_seen(mapped_appointments(spark, folder)), "history")
     recent = F.col("modified_at") >= F.lit(split_ts).cast("timestamp")
-    history.add(mapped.where(recent))
-    history.add(mapped.where(~recent))
+    history.merge(seen.where(recent))
+    history.merge(seen.where(~recent))
     return history.publish()
