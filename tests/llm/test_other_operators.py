@@ -58,6 +58,14 @@ def test_main_elements_in_comments_and_scripts_do_not_mark_a_page(spark):
     assert got == {0: "one story", 1: "two stories", 2: "three"}
 
 
+def test_only_names_that_wholly_mean_surroundings_are_left_out(spark):
+    kept = ["share-price", "notice-period", "banner_of_arms", "menu-of-the-day", "ad4free"]
+    left = ["share-buttons", "related_posts", "Comment-List", "ad-300x250", "cookie-notice", "x sidebar"]
+    html = "<article>" + "".join(f"<div class='{x}'>{x}</div>" for x in kept + left) + "</article>"
+    frame = spark.createDataFrame([(1, "http://a.example/", html)], "page_id long, url string, html string")
+    assert main_text.with_main_text(frame, "text").first().text == "\n".join(kept)
+
+
 def test_boilerplate_on_few_pages_of_a_large_host(spark):
     notice = "<div>this notice stands on a few pages of the large host only</div>"
     frame = spark.range(3000).select(F.col("id").alias("page_id"), F.lit("http://a.example/").alias("url"), F.concat(
