@@ -43,6 +43,12 @@ DETECT_TOKENS: dict[str, dict[str, list[list[str]]]] = {
 WIDE_EMAIL_TOKENS = ["email", "correo", "e-mail", "mail"]
 
 
+def header_passes(entity: str) -> dict[str, list[list[str]]]:
+    """Token passes of each field of an entity, the appointments' ``wide_email`` included."""
+    wide = {"wide_email": [WIDE_EMAIL_TOKENS]} if entity == "appointments" else {}
+    return DETECT_TOKENS[entity] | wide
+
+
 def _contains_any(tokens: list[str]):
     return lambda n: reduce(lambda a, b: a | b, [n.contains(t) for t in tokens])
 
@@ -54,6 +60,19 @@ def detect_header(names: Column, passes: list[list[str]]) -> Column:
     return picks[0] if len(picks) == 1 else F.coalesce(*picks)
 
 
+def detected_headers(names: Column, entity: str) -> Column:
+    """The header that serves each field of an entity, as a struct; work this
+    out once per file and carry it to the file's rows."""
+    return F.struct(*[detect_header(names, passes).alias(f) for f, passes in header_passes(entity).items()])
+
+
+def known_headers(names: list[str], entity: str) -> Column:
+    """``detected_headers`` of names known before the query runs, as literals."""
+    def first(passes: list[list[str]]) -> str | None:
+        return next((n for tokens in passes for n in names if any(t in n for t in tokens)), None)
+    return F.struct(*[F.lit(first(passes)).cast("string").alias(f) for f, passes in header_passes(entity).items()])
+
+
 def normalize_headers(listing: DataFrame, hyphen_to_underscore: bool = False) -> DataFrame:
     """One row per (export_id, col_no) of each file's header line.
 

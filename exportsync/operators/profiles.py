@@ -14,7 +14,7 @@ reloading a file gives the same ids.  Mappers add no shuffle.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,7 +24,7 @@ from exportsync.functions.dates import standardize_timestamp
 from exportsync.functions.ids import natural_key, row_fingerprint
 from exportsync.functions.json import raw_json
 from exportsync.functions.text import first_nonempty, is_empty, strip
-from exportsync.operators.headers import DETECT_TOKENS, WIDE_EMAIL_TOKENS, detect_header
+from exportsync.operators.headers import detect_header, header_passes
 
 ORDER_PASSTHROUGH = ("path", "modified_at")
 
@@ -53,12 +53,15 @@ def _named(fields: dict[str, Column]) -> list[Column]:
     return [c.alias(n) for n, c in fields.items()]
 
 
-def _detected(entity: str, name: str) -> Column:
-    return field_by_header(detect_header(F.col("names"), DETECT_TOKENS[entity][name]))
+def _detected(records: DataFrame, entity: str) -> Callable[[str], Column]:
+    """The cell under the header that serves a field, null without one.
 
-
-def field_by_header(header: Column) -> Column:
-    return F.when(header.isNotNull(), F.col("fields")[header])
+    Records that carry ``headers`` have had them found once per file; others are searched row by row."""
+    def cell(name: str) -> Column:
+        header = (F.col("headers")[name] if "headers" in records.columns
+                  else detect_header(F.col("names"), header_passes(entity)[name]))
+        return F.when(header.isNotNull(), F.col("fields")[header])
+    return cell
 
 
 def fingerprint_if_empty(value: Column) -> Column:
@@ -108,20 +111,16 @@ def map_appointments_fuzzy(records: DataFrame, wide: bool = False,
     ``wide`` finds the email in one pass over a wider token list and strips
     the id before deciding that it is empty.
     """
-    names = F.col("names")
-    if wide:
-        email = field_by_header(detect_header(names, [WIDE_EMAIL_TOKENS]))
-        ident = fingerprint_if_empty(strip(_detected("appointments", "id")))
-    else:
-        email = _detected("appointments", "email")
-        ident = fingerprint_if_empty(_detected("appointments", "id"))
+    found = _detected(records, "appointments")
+    email = found("wide_email" if wide else "email")
+    ident = fingerprint_if_empty(strip(found("id")) if wide else found("id"))
     return _finish(records, [
         ident.alias("id"),
-        _detected("appointments", "name").alias("customer_name"),
+        found("name").alias("customer_name"),
         email.alias("customer_email"),
-        _detected("appointments", "service").alias("service_name"),
-        _detected("appointments", "start").alias("starts_at"),
-        _detected("appointments", "status").alias("status"),
+        found("service").alias("service_name"),
+        found("start").alias("starts_at"),
+        found("status").alias("status"),
         raw_json("fields").alias("raw"),
     ], keep_order, extra)
 
@@ -151,10 +150,11 @@ def customers_compact_fields() -> dict[str, Column]:
             "phone": chain("phone", "phone_number"), "raw": raw_json("fields")}
 
 
-def customers_fuzzy_fields() -> dict[str, Column]:
+def customers_fuzzy_fields(records: DataFrame) -> dict[str, Column]:
     """Fuzzy customer fields: detected headers and a fingerprint id."""
-    return {"id": fingerprint_if_empty(_detected("customers", "id")),
-            **{f: _detected("customers", f) for f in ("name", "email", "phone", "status")},
+    found = _detected(records, "customers")
+    return {"id": fingerprint_if_empty(found("id")),
+            **{f: found(f) for f in ("name", "email", "phone", "status")},
             "raw": raw_json("fields")}
 
 
@@ -170,7 +170,7 @@ def map_customers_compact(records: DataFrame, keep_order: bool = False) -> DataF
 
 def map_customers_fuzzy(records: DataFrame, keep_order: bool = False) -> DataFrame:
     """Fuzzy customer profile (see ``customers_fuzzy_fields``)."""
-    return _finish(records, _named(customers_fuzzy_fields()), keep_order)
+    return _finish(records, _named(customers_fuzzy_fields(records)), keep_order)
 
 
 # -------------------------------------------------------------------- payments
@@ -236,9 +236,10 @@ def map_payments_fuzzy(records: DataFrame, keep_order: bool = False,
     """Fuzzy payment profile: detected headers, every value as text, no
     default currency, a fingerprint id when the id is empty.  ``extra``
     adds columns of the record."""
+    found = _detected(records, "payments")
     return _finish(records, [
-        fingerprint_if_empty(_detected("payments", "id")).alias("id"),
-        *[_detected("payments", f).alias(f)
+        fingerprint_if_empty(found("id")).alias("id"),
+        *[found(f).alias(f)
           for f in ("appointment_id", "amount", "currency", "status", "method", "paid_at")],
         raw_json("fields").alias("raw"),
     ], keep_order, extra)

@@ -24,7 +24,7 @@ def appointment_records(spark: SparkSession, folder: str,
                         hyphen_to_underscore: bool = False) -> DataFrame:
     """Appointment export rows named by their file's own header line."""
     return records_by_header(read_table(spark, folder, "appointment_exports"),
-                             listing(spark, folder), hyphen_to_underscore)
+                             listing(spark, folder), hyphen_to_underscore, "appointments")
 
 
 def customer_records(spark: SparkSession, folder: str, ordered: bool = False,
@@ -32,14 +32,14 @@ def customer_records(spark: SparkSession, folder: str, ordered: bool = False,
     """Customer export rows named by the table's columns; ``ordered`` adds
     each file's path and modification time."""
     return records_by_columns(read_table(spark, folder, "customer_exports"),
-                              listing(spark, folder) if ordered else None, hyphen_to_underscore)
+                              listing(spark, folder) if ordered else None, hyphen_to_underscore, "customers")
 
 
 def payment_records(spark: SparkSession, folder: str, ordered: bool = False,
                     hyphen_to_underscore: bool = False) -> DataFrame:
     """Payment export rows named by the table's columns."""
     return records_by_columns(read_table(spark, folder, "payment_exports"),
-                              listing(spark, folder) if ordered else None, hyphen_to_underscore)
+                              listing(spark, folder) if ordered else None, hyphen_to_underscore, "payments")
 
 
 def mapped_exports(entity: str, cells: DataFrame, files: DataFrame) -> DataFrame:

@@ -144,15 +144,15 @@ def align_batches(spark: SparkSession, folder: str) -> DataFrame:
     cells = read_table(spark, folder, "customer_exports")
     if any("-" in c for c in cells.columns):
         return _align_by_union(spark, folder)
+    records = customer_records(spark, folder)
     shapes = {"standard": profiles.customers_standard_fields(),
               "compact": profiles.customers_compact_fields(),
-              "fuzzy": profiles.customers_fuzzy_fields()}
+              "fuzzy": profiles.customers_fuzzy_fields(records)}
 
     def shape(name: str, fields: dict[str, Column]) -> Column:
         return F.struct(F.lit(name).alias("profile"),
                         *[fields.get(f, F.lit(None).cast("string")).alias(f) for f in ALIGNED])
 
-    records = customer_records(spark, folder)
     return records.select("export_id", "line_no",
                           F.inline(F.array(*[shape(n, c) for n, c in shapes.items()]))).select(
         "profile", "export_id", "line_no", *ALIGNED)

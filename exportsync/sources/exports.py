@@ -10,7 +10,8 @@ header line.  A *record frame* joins the two once and carries per row
   cell of a short line is null,
 
 plus ``export_id``, ``line_no`` and, when a listing is given, ``path`` and
-``modified_at`` for ordering.  Every mapper is then one ``select`` over this
+``modified_at`` for ordering.  With an entity it also carries ``headers``, the
+header that serves each of the entity's fields, found once per file.  Every mapper is then one ``select`` over this
 frame, evaluated inside whole-stage code generation with no Python.
 """
 
@@ -20,6 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from exportsync.functions.text import normalize_name, remove_bom
+from exportsync.operators.headers import detected_headers, known_headers
 
 KEY_COLUMNS = ("export_id", "line_no")
 ORDER_COLUMNS = ("modified_at", "path", "export_id", "line_no")
@@ -68,7 +70,7 @@ def file_layouts(listing: DataFrame, hyphen_to_underscore: bool = False) -> Data
 
 
 def records_by_header(cells: DataFrame, listing: DataFrame,
-                      hyphen_to_underscore: bool = False) -> DataFrame:
+                      hyphen_to_underscore: bool = False, entity: str | None = None) -> DataFrame:
     """Record frame of export cells named by each file's own header line.
 
     Files of one entity may use different header layouts; each row is named
@@ -78,13 +80,17 @@ def records_by_header(cells: DataFrame, listing: DataFrame,
     cols = cell_columns(cells)
     rows = cells.select(*KEY_COLUMNS, F.array(*[F.col(c) for c in cols]).alias("_cells"))
     files = file_layouts(listing, hyphen_to_underscore)
+    found = []
+    if entity:
+        files = files.withColumn("headers", detected_headers(F.col("names"), entity))
+        found = ["headers"]
     return (rows.join(files, "export_id")
-            .select("export_id", "line_no", "path", "modified_at", "names",
+            .select("export_id", "line_no", "path", "modified_at", "names", *found,
                     fields_map(F.col("layout"), F.col("_cells")).alias("fields")))
 
 
 def records_by_columns(cells: DataFrame, listing: DataFrame | None = None,
-                       hyphen_to_underscore: bool = False) -> DataFrame:
+                       hyphen_to_underscore: bool = False, entity: str | None = None) -> DataFrame:
     """Record frame of export cells named by the table's own column names.
 
     Used for exports whose header is fixed.  With a listing, each row also
@@ -105,7 +111,8 @@ def records_by_columns(cells: DataFrame, listing: DataFrame | None = None,
     else:
         rows = (rows.withColumn("path", F.lit(None).cast("string"))
                 .withColumn("modified_at", F.lit(None).cast("timestamp")))
-    return rows.select("export_id", "line_no", "path", "modified_at", F.lit(names).alias("names"), "fields")
+    found = [known_headers(names, entity).alias("headers")] if entity else []
+    return rows.select("export_id", "line_no", "path", "modified_at", F.lit(names).alias("names"), *found, "fields")
 
 
 def export_order() -> Column:

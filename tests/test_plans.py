@@ -36,6 +36,14 @@ def test_mappers_neither_shuffle_nor_call_python(spark, sf001, job):
     assert not [n for n in PYTHON_NODES if n in plan], plan
 
 
+@pytest.mark.parametrize("job", [mapping.map_appointments_fuzzy, mapping.map_appointments_fuzzy_wide,
+                                 mapping.map_customers_fuzzy, mapping.map_payments_fuzzy, mapping.align_batches])
+def test_headers_are_found_once_and_not_for_each_row(spark, sf001, job):
+    plan = job(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
+    above_scan = plan.split("Join")[0] if "Join" in plan else plan
+    assert "Contains(" not in above_scan and "contains(" not in above_scan.lower(), plan
+
+
 def test_dedupe_combines_before_the_shuffle(spark, sf001):
     plan = plan_of(loads.dedupe_last_wins(spark, sf001))
     assert "partial_max_by" in plan
