@@ -50,6 +50,16 @@ def test_dedupe_combines_before_the_shuffle(spark, sf001):
     assert plan.count("ENSURE_REQUIREMENTS") == 1, plan
 
 
+def maps_after_dedupe(plan):
+    """Whether the JSON of rows is made only after the last row of each id was chosen."""
+    above, below = plan.split("partial_max_by", 1)
+    return "StructsToJson" not in below and "max_by" in above
+
+
+def test_dedupe_maps_only_the_last_rows(spark, sf001):
+    assert maps_after_dedupe(plan_of(loads.dedupe_last_wins(spark, sf001)))
+
+
 def test_newest_files_are_pushed_into_the_scan(spark, sf001):
     chosen = L.latest_snapshot(listing(spark, sf001))
     plan = plan_of(directory.newest_rows(spark, sf001, "customers", chosen))
