@@ -5,7 +5,7 @@ import re
 
 import pytest
 
-from exportsync.plans import directory, fetched, leads, loads, mapping
+from exportsync.plans import customers, directory, fetched, leads, loads, mapping
 from exportsync.sources import listing as L
 from exportsync.plans.inputs import listing
 
@@ -56,6 +56,10 @@ def maps_after_dedupe(plan):
     return "StructsToJson" not in below and "max_by" in above
 
 
+def test_retention_maps_only_the_last_rows(spark, sf001):
+    assert maps_after_dedupe(plan_of(customers.customer_retention(spark, sf001)))
+
+
 def test_dedupe_maps_only_the_last_rows(spark, sf001):
     assert maps_after_dedupe(plan_of(loads.dedupe_last_wins(spark, sf001)))
 
