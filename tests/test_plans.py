@@ -64,6 +64,14 @@ def test_dedupe_maps_only_the_last_rows(spark, sf001):
     assert maps_after_dedupe(plan_of(loads.dedupe_last_wins(spark, sf001)))
 
 
+def test_overlapping_exports_map_only_the_last_rows(spark, sf001, monkeypatch):
+    plans = []
+    keep = loads.cut_lineage
+    monkeypatch.setattr(loads, "cut_lineage", lambda df: plans.append(plan_of(df)) or keep(df))
+    loads.overlapping_exports_recent_bookings(spark, sf001)
+    assert len(plans) == 1 and maps_after_dedupe(plans[0])
+
+
 def test_newest_files_are_pushed_into_the_scan(spark, sf001):
     chosen = L.latest_snapshot(listing(spark, sf001))
     plan = plan_of(directory.newest_rows(spark, sf001, "customers", chosen))
