@@ -72,6 +72,15 @@ def test_overlapping_exports_map_only_the_last_rows(spark, sf001, monkeypatch):
     assert len(plans) == 1 and maps_after_dedupe(plans[0])
 
 
+def test_upsert_maps_only_the_last_rows(spark, sf001, monkeypatch):
+    plans = []
+    load = loads.load_table
+    monkeypatch.setattr(loads, "load_table",
+                        lambda *args, **named: plans.append(plan_of(args[4])) or load(*args, **named))
+    loads.upsert(spark, sf001)
+    assert len(plans) == 1 and maps_after_dedupe(plans[0])
+
+
 def test_newest_files_are_pushed_into_the_scan(spark, sf001):
     chosen = L.latest_snapshot(listing(spark, sf001))
     plan = plan_of(directory.newest_rows(spark, sf001, "customers", chosen))
