@@ -2,11 +2,15 @@
 
 Where the markup says what a part of the page is, it decides: the text is that of `article` and
 `main` elements, without menus, asides, forms, adverts, notices, reader comments and the like.
+Pages without such elements give the text of the whole page without those.
 
-Pages without such elements are compared with all other such pages of their host.  A run of `RUN`
-tokens that occurs on `PAGES` pages of different content is boilerplate, and the tokens it covers
-are removed.  What is left of each block is kept.  Runs are counted by host and hash, so no task
-holds a whole host.
+Every page is then compared with the others of its host.  A run of `RUN` tokens that occurs on
+`PAGES` pages of different content is boilerplate, and the tokens it covers are removed.  What is
+left of each block is kept.  Pages with main elements count what stands around those, other than
+links and what the main text has as well, and it must stand around at least half of them: so a
+notice is also found inside an article, while titles and sentences that several articles share, or
+that a few adverts quote, stay.  Pages without them count their whole text.  Runs are counted by
+host and hash, so no task holds a whole host.
 
 Character references are decoded, white space within a block becomes one space, and blocks are
 joined by line breaks in page order.  Null and empty pages have an empty text.  Pages without a
@@ -16,10 +20,10 @@ host in their address are compared with each other.  Repeated rows are extracted
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from hashlib import blake2b
 from html.parser import HTMLParser
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
@@ -29,10 +33,14 @@ from exportsync.session import cut_lineage
 RUN, PAGES = 8, 3
 # At most so many runs, those with the largest shares of all repeats, are broadcast.
 FREQUENT = 10_000
+# Numbers of 64 bits that tell which runs may be boilerplate.
+CELLS = 1 << 18
 
 MAIN = {"article", "main"}
 LEFT_OUT = {"head", "nav", "footer", "aside", "form", "script", "style", "noscript", "template",
             "iframe", "svg", "button", "select", "textarea", "dialog"}
+# What is no text around the main one: parts that are not shown, controls, and links, which name other pages.
+NOT_AROUND = {"head", "script", "style", "noscript", "template", "iframe", "svg", "button", "select", "textarea", "a"}
 LEFT_OUT_NAMES = {"ad", "ads", "advert", "advertisement", "banner", "breadcrumb", "breadcrumbs",
                   "comment", "comments", "consent", "cookie", "cookies", "footer", "menu", "nav", "navbar",
                   "navigation", "newsletter", "notice", "popup", "promo", "related", "share", "sidebar",
@@ -58,35 +66,38 @@ def names_surroundings(name: str) -> bool:
 class _Blocks(HTMLParser):
     """The text blocks of a page: those of its main elements, or all that are not left out.
 
-    `marked` tells whether a main element was met that is not left out.
+    `marked` tells whether a main element was met that is not left out, and `around` has the other text.
     """
 
     def __init__(self, anywhere: bool):
         super().__init__(convert_charrefs=True)
         self.anywhere = anywhere
         self.marked = False
-        self.open: list[tuple[str, bool, bool]] = []  # tag, whether in a main element, whether left out
+        # tag, whether in a main element, whether left out, whether no text around the main one
+        self.open: list[tuple[str, bool, bool, bool]] = []
         self.blocks: list[str] = []
         self.text: list[str] = []
+        self.around: list[str] = []
 
     def _end_block(self) -> None:
         if text := " ".join("".join(self.text).split()):
             self.blocks.append(text)
         self.text = []
+        self.around.append(" ")
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag not in INLINE:
             self._end_block()
         if tag in VOID:
             return
-        _, main, out = self.open[-1] if self.open else ("", False, False)
+        _, main, out, skipped = self.open[-1] if self.open else ("", False, False, False)
         named = dict(attrs)
         names = f"{named.get('class') or ''} {named.get('id') or ''}".lower().replace("_", "-").split()
         out = (out or tag in LEFT_OUT or (tag == "header" and not main)
                or (named.get("role") or "").lower() in LEFT_OUT_ROLES
                or (tag not in MAIN | {"body", "html"} and any(map(names_surroundings, names))))
         self.marked |= tag in MAIN and not out
-        self.open.append((tag, main or tag in MAIN, out))
+        self.open.append((tag, main or tag in MAIN, out, skipped or tag in NOT_AROUND))
 
     def handle_endtag(self, tag: str) -> None:
         if tag not in INLINE:
@@ -99,13 +110,15 @@ class _Blocks(HTMLParser):
                 return  # a stray end tag does not close what is around it
 
     def handle_data(self, data: str) -> None:
-        _, main, out = self.open[-1] if self.open else ("", False, False)
+        _, main, out, skipped = self.open[-1] if self.open else ("", False, False, False)
         if not out and (main or self.anywhere):
             self.text.append(data)
+        elif not skipped:
+            self.around.append(data)
 
 
-def blocks_of(html: str | None) -> tuple[list[str], bool]:
-    """Text blocks of one page, and whether they are those of its main elements."""
+def blocks_of(html: str | None) -> tuple[list[str], list[str] | None]:
+    """Text blocks of one page, and the tokens around its main elements, None if it has none."""
     for anywhere in (False, True):
         parser = _Blocks(anywhere)
         parser.feed(html or "")
@@ -113,27 +126,58 @@ def blocks_of(html: str | None) -> tuple[list[str], bool]:
         parser._end_block()
         if parser.marked:
             break
-    return parser.blocks, parser.marked
+    return parser.blocks, "".join(parser.around).split() if parser.marked else None
 
 
-def runs_of(blocks: list[str]) -> list[int]:
-    """Hash of each run of `RUN` tokens of a page, by its first token."""
-    tokens = " ".join(blocks).split(" ")
-    return [int.from_bytes(blake2b(" ".join(tokens[i:i + RUN]).encode("utf-8", "replace"), digest_size=8).digest(),
-                           "big", signed=True) for i in range(len(tokens) - RUN + 1)]
+def runs_of(tokens: list[str]) -> np.ndarray:
+    """Hash of each run of `RUN` tokens, by its first token."""
+    if len(tokens) < RUN:
+        return np.zeros(0, np.int64)
+    hashes = pd.util.hash_array(np.array(tokens, object), categorize=False)
+    runs = np.zeros(len(tokens) - RUN + 1, np.uint64)
+    for i in range(RUN):
+        runs = runs * np.uint64(0x9E3779B97F4A7C15) + hashes[i:i + len(runs)]
+    return (runs ^ (runs >> np.uint64(32))).view(np.int64)
 
 
-def _parse(html: str, blocks: str, runs: str) -> Callable:
-    """Put the blocks in place of the html, and the runs of pages without main elements."""
+def tokens_of(blocks: list[str]) -> list[str]:
+    return " ".join(blocks).split(" ")
+
+
+def counted_runs(blocks: list[str], around: list[str] | None) -> np.ndarray:
+    """The runs by which a page tells what is boilerplate on its host."""
+    if around is None:
+        return runs_of(tokens_of(blocks))
+    text, runs = f" {' '.join(blocks)} ", runs_of(around)
+    return runs[[f" {' '.join(around[i:i + RUN])} " not in text for i in range(len(runs))]] if len(runs) else runs
+
+
+def _parse(html: str, blocks: str, marked: str, runs: str) -> Callable:
+    """Put the blocks in place of the html, whether the page has main elements, and the runs it counts."""
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = [blocks_of(x.as_py()) for x in batch.column(html)]
             yield batch.drop_columns([html]).append_column(
                 blocks, pa.array([b for b, _ in found], pa.list_(pa.string()))).append_column(
-                runs, pa.array([None if marked else runs_of(b) for b, marked in found], pa.list_(pa.int64())))
+                marked, pa.array([around is not None for _, around in found], pa.bool_())).append_column(
+                runs, pa.array([counted_runs(*x) for x in found], pa.list_(pa.int64())))
     return parse
 
 
+def _compare(blocks: str, runs: str, cells: np.ndarray) -> Callable:
+    """Add the places and hashes of the runs that may be boilerplate, null where a page has none."""
+    def possible(page: list[str]) -> list[dict[str, int]] | None:
+        found = runs_of(tokens_of(page))
+        places = np.flatnonzero(cells[(found >> 6) & (CELLS - 1)] >> (found & 63) & 1)
+        return [{"place": int(i), "run": int(found[i])} for i in places] or None
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.append_column(runs, pa.array([possible(x.as_py()) for x in batch.column(blocks)], pa.list_(
+                pa.struct([("place", pa.int32()), ("run", pa.int64())]))))
+    return compare
+
+
 def without_runs(blocks: list[str], places: list[int] | None) -> str:
     """The text of a page without the runs that start at `places`."""
     words = [block.split(" ") for block in blocks]
@@ -154,18 +198,34 @@ def _cut(blocks: str, places: str, name: str) -> Callable:
 
 
 def boilerplate(pages: DataFrame) -> DataFrame:
-    """`row` and `places` of the runs that `PAGES` different contents of a host have.
+    """`host`, `run` and number `n` of the runs that are boilerplate.
 
-    `pages` has `row`, `host` and `runs`.
+    `pages` has `host` (`marked` and `name`), `content` and `runs`.
     """
-    contents = pages.where(F.size("runs") > 0).groupBy("host", F.xxhash64("runs").alias("content")).agg(
-        F.first("runs").alias("runs"), F.count("*").alias("n"))
-    often = cut_lineage(contents.select("host", "n", F.explode(F.array_distinct("runs")).alias("run")).groupBy(
-        "host", "run").agg(F.count("*").alias("contents"), F.sum("n").alias("n")).where(F.col("contents") >= PAGES))
+    hosts = pages.select("host", "content").distinct().groupBy("host").agg(F.count("*").alias("all"))
+    contents = pages.where(F.size("runs") > 0).groupBy("host", "content").agg(
+        F.min("runs").alias("runs"), F.count("*").alias("n"))
+    often = contents.select("host", "n", F.explode(F.array_distinct("runs")).alias("run")).groupBy(
+        "host", "run").agg(F.count("*").alias("contents"), F.sum("n").alias("n")).where(F.col("contents") >= PAGES)
+    return cut_lineage(often.join(hosts, "host").where(
+        ~F.col("host.marked") | (F.col("contents") * 2 >= F.col("all"))).select("host", "run", "n"))
+
+
+def cells_of(often: DataFrame) -> np.ndarray:
+    """A bit for each run in `often`, by its hash; other runs may share it."""
+    found = often.groupBy(F.shiftright("run", 6).bitwiseAND(CELLS - 1).alias("cell")).agg(
+        F.bit_or(F.expr("shiftleft(1L, int(run & 63))")).alias("bits")).toArrow()
+    cells = np.zeros(CELLS, np.int64)
+    cells[found["cell"].to_numpy()] = found["bits"].to_numpy()
+    return cells
+
+
+def places_of(pages: DataFrame, often: DataFrame) -> DataFrame:
+    """`row` and `places` of the runs of `pages` (`row`, `host`, `runs`) that are in `often`."""
     # Runs with over 1 / FREQUENT of all repeats are at most FREQUENT; their rows stay where they are.
     repeats = often.agg(F.sum("n")).first()[0] or 0
     frequent = F.broadcast(often.where(F.col("n") * FREQUENT > repeats).select("host", "run"))
-    runs = pages.select("row", "host", F.posexplode("runs").alias("place", "run"))
+    runs = pages.select("row", "host", F.inline("runs"))
     others = runs.join(frequent, ["host", "run"], "left_anti").join(often, ["host", "run"], "left_semi")
     return runs.join(frequent, ["host", "run"], "left_semi").unionByName(others).groupBy("row").agg(
         F.collect_list("place").alias("places"))
@@ -173,20 +233,28 @@ def boilerplate(pages: DataFrame) -> DataFrame:
 
 def with_main_text(pages: DataFrame, name: str, *, url: str = "url", html: str = "html") -> DataFrame:
     """`pages` with the main text in column `name` in place of the html."""
-    row, blocks, runs, places = (free_name(pages, x) for x in ("row", "blocks", "runs", "places"))
+    row, blocks, marked, runs, places = (free_name(pages, x) for x in ("row", "blocks", "marked", "runs", "places"))
     given = pages.withColumn(row, F.monotonically_increasing_id())
     kept = [f for f in given.schema if f.name != html]
-    found = [T.StructField(blocks, T.ArrayType(T.StringType())), T.StructField(runs, T.ArrayType(T.LongType()))]
-    parsed = cut_lineage(given.mapInArrow(_parse(html, blocks, runs), T.StructType(kept + found)))
+    found = [T.StructField(blocks, T.ArrayType(T.StringType())), T.StructField(marked, T.BooleanType())]
+    parsed = cut_lineage(given.mapInArrow(_parse(html, blocks, marked, runs), T.StructType(
+        kept + found + [T.StructField(runs, T.ArrayType(T.LongType()))])))
     columns = [column(pages, f.name) for f in kept if f.name != row]
-    marked = parsed.where(F.col(runs).isNull()).select(*columns, F.array_join(blocks, "\n").alias(name))
 
-    host = F.lower(F.regexp_extract(column(pages, url), r"^[A-Za-z][A-Za-z0-9+.-]*://([^/?#]*)", 1))
-    others = parsed.where(F.col(runs).isNotNull())
-    repeated = boilerplate(others.select(F.col(row).alias("row"), F.coalesce(host, F.lit("")).alias("host"),
-                                         F.col(runs).alias("runs"))).withColumnsRenamed({"row": row, "places": places})
+    # Pages with and without main elements count different text, so they are compared apart.
+    host = F.struct(F.col(marked).alias("marked"), F.coalesce(F.lower(F.regexp_extract(
+        column(pages, url), r"^[A-Za-z][A-Za-z0-9+.-]*://([^/?#]*)", 1)), F.lit("")).alias("name")).alias("host")
+    often = boilerplate(parsed.select(host, F.xxhash64(F.array_join(blocks, " ")).alias("content"),
+                                      F.col(runs).alias("runs")))
+    compared = parsed.drop(runs).mapInArrow(_compare(blocks, runs, cells_of(often)), T.StructType(
+        kept + found + [T.StructField(runs, T.ArrayType(T.StructType([
+            T.StructField("place", T.IntegerType()), T.StructField("run", T.LongType())])))]))
+    clean = compared.where(F.col(runs).isNull()).select(*columns, F.array_join(blocks, "\n").alias(name))
+    others = cut_lineage(compared.where(F.col(runs).isNotNull()))
+    repeated = places_of(others.select(F.col(row).alias("row"), host, F.col(runs).alias("runs")),
+                         often).withColumnsRenamed({"row": row, "places": places})
     schema = T.StructType([f for f in kept if f.name != row] + [T.StructField(name, T.StringType())])
-    return marked.union(others.join(repeated, row, "left").select(*columns, blocks, places).mapInArrow(
+    return clean.union(others.join(repeated, row, "left").select(*columns, blocks, places).mapInArrow(
         _cut(blocks, places, name), schema))
 
 

@@ -74,6 +74,20 @@ def test_boilerplate_on_few_pages_of_a_large_host(spark):
     assert got == {i: f"{i} is a page" for i in range(3000)}
 
 
+def test_boilerplate_inside_articles(spark):
+    notice, opening = "we and our partners store data on your device", "all of these reports begin with the same words"
+    pages = [f"<article><p>{opening}<p>story {i}</article><footer>{notice}</footer>" for i in range(4)]
+    pages += [f"<article><p>{opening}<p>{notice}<p>story 4</article>"]
+    # Neither a quote of the article beside it nor one on a few other pages makes it boilerplate.
+    pages += [f"<article><p>{opening}<p>story {i}</article><aside>{opening}</aside><footer>{notice}</footer>" for i in range(5, 8)]
+    title = "a long title that three other pages have in adverts"
+    pages += [f"<article><h1>{title}</h1></article>"]
+    pages += [f"<article><p>{opening}<p>story {i}</article><div class=ad>{title}</div>" for i in range(9, 12)]
+    frame = spark.createDataFrame([(i, "http://a.example/", x) for i, x in enumerate(pages)], "page_id long, url string, html string")
+    got = {r.page_id: r.text for r in main_text.with_main_text(frame, "text").collect()}
+    assert got == {i: title if i == 8 else f"{opening}\nstory {i}" for i in range(12)}
+
+
 def test_nearest_matches_all_products(spark, monkeypatch):
     r = random.Random(1)
     rows = [(i, [r.gauss(0, 1) * 10 ** r.randint(-2, 2) for _ in range(8)]) for i in range(150)]
