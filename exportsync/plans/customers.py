@@ -40,7 +40,7 @@ def retention(appointments: DataFrame) -> DataFrame:
 
 def customer_retention(spark: SparkSession, folder: str) -> DataFrame:
     """Retention by cohort over the latest state of each appointment."""
-    return retention(last_appointments(spark, folder))
+    return retention(last_appointments(spark, folder, ["customer_email", "starts_at"]))
 
 
 def match_payments(payments: DataFrame, appointments: DataFrame) -> DataFrame:

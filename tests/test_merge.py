@@ -71,3 +71,9 @@ def test_hot_key_holding_most_rows(spark):
     got = {r.id: r.v for r in dedupe_last_wins(df, ["id"], ["ord"]).collect()}
     assert got["hot"] == "v2999"
     assert len(got) == 1 + 1000
+
+
+def test_last_row_with_chosen_columns_only(spark):
+    last = dedupe_last_wins(batch(spark), ["id"], ["ord"], ["note"])
+    assert last.columns == ["id", "note"]
+    assert sorted(last.collect()) == [("a", "s"), ("b", "t"), ("c", "r")]

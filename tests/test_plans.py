@@ -60,6 +60,12 @@ def test_retention_maps_only_the_last_rows(spark, sf001):
     assert maps_after_dedupe(plan_of(customers.customer_retention(spark, sf001)))
 
 
+def test_retention_holds_only_the_columns_it_needs_while_choosing(spark, sf001):
+    plan = plan_of(customers.customer_retention(spark, sf001))
+    chosen = re.search(r"partial_max_by\(struct\(([^)]*)\)", plan)[1]
+    assert re.findall(r"(\w+)#", chosen) == ["customer_email", "start"], chosen
+
+
 def test_dedupe_maps_only_the_last_rows(spark, sf001):
     assert maps_after_dedupe(plan_of(loads.dedupe_last_wins(spark, sf001)))
 
