repeated_lines: shuffle each run of words once

Symptom: Finding repeated passages moved 5.8 times its input through shuffles.
Evidence: On 0.51 GB of documents 2,944 MB were shuffled. The runs of words went through the network twice: once to find each run's first place, and again to join their rows to it.
Fix: The first place is now found by a window over the rows of a run, after a single shuffle. Frequent runs are found beforehand and looked up by a broadcast of at most 10,000 rows at any data size, so their rows stay spread over the tasks.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 645 -> 635 s, shuffle 3.65 -> 2.49 GB, spill 0.00 -> 0.00 GB, read 2.89 -> 3.12 GB, longest task 17 -> 18 s, peak JVM execution memory of a task 206 -> 136 MB; at 6 GB of input CPU 3726 -> 3308 s, shuffle 37.14 -> 25.45 GB, spill 0.00 -> 0.00 GB, read 29.04 -> 31.28 GB, longest task 30 -> 36 s, peak JVM execution memory of a task 839 -> 201 MB; with hot keys, at 0.6 GB of input CPU 433 -> 437 s, shuffle 1.25 -> 0.88 GB, spill 0.00 -> 0.00 GB, read 0.92 -> 1.00 GB, longest task 10 -> 13 s, peak JVM execution memory of a task 101 -> 69 MB.

@@ -13,8 +13,8 @@ whole repeated lines and documents are cut whole.  Then every run of `PASSAGE` w
 of what was found, in the document or at the first place, is compared too, up to the passage's real
 ends.  So every repeated passage of more than 50 words is cut whole.
 
-The digests of the runs are grouped over the whole corpus; only a count and the first place are
-kept for each, so a run that a third of all documents share costs no more than others.
+Each run is compared over the whole corpus with its first place only.  Runs that many documents share
+are looked up where they are, so one that a third of all documents have costs no more than others.
 
 Null text has no lines and stays null.  Ids may be null or repeat: documents are told apart by id
 and text, null ids come last, and rows equal in both are one document, treated alike.
@@ -27,7 +27,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute
-from pyspark.sql import Column, DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
 from exportsync.llm.frames import column, free_name
 from exportsync.llm.words import Words, mix, slices
@@ -35,7 +35,7 @@ from exportsync.session import cut_lineage, stored
 
 MIN_WORDS = 16
 PASSAGE = 25
-# At most so many runs, those with the largest shares of all repeats, are broadcast.
+# At most so many runs, those with the largest shares of all runs among them, are broadcast.
 FREQUENT = 10_000
 
 
@@ -153,18 +153,21 @@ def _row(docs: DataFrame, id: str, text: str) -> Column:
 
 
 def _later_places(runs: DataFrame) -> DataFrame:
-    """`row`, `start` and `end` of each run that has an earlier place, and that `first` place."""
-    firsts = cut_lineage(runs.groupBy("run").agg(
-        F.min(F.struct(F.isnull("id").alias("last"), "id", "row", "start", "end")).alias("first"),
-        F.count("*").alias("n")).where("n > 1"))
-    # Runs with over 1 / FREQUENT of all repeats are at most FREQUENT; their rows stay where they are.
-    repeats = firsts.agg(F.sum("n")).first()[0] or 0
-    frequent = F.broadcast(firsts.where(F.col("n") * FREQUENT > repeats))
-    placed = runs.join(frequent, "run").unionByName(
-        runs.join(frequent.select("run"), "run", "left_anti").join(firsts, "run"))
+    """`row`, `start` and `end` of each run that has an earlier place, and that `first` place.
+
+    Rows of frequent runs stay where they are; all others are shuffled once, to meet their run's other places.
+    """
+    # At most FREQUENT runs, with all among them that have over 1 / FREQUENT of the rows.
+    frequent = runs.freqItems(["run"], 1 / FREQUENT).select(F.explode("run_freqItems").alias("run"))
+    firsts = F.broadcast(cut_lineage(runs.join(F.broadcast(frequent), "run").groupBy("run").agg(
+        F.min(F.struct(F.isnull("id").alias("last"), "id", "row", "start", "end")).alias("first")).select(
+        "run", F.struct("first.row", "first.start", "first.end").alias("first"))))
+    in_order = Window.partitionBy("run").orderBy(F.col("id").asc_nulls_last(), "row", "start", "end")
+    placed = runs.join(firsts, "run").unionByName(runs.join(firsts.select("run"), "run", "left_anti").withColumn(
+        "first", F.struct(*[F.first(c).over(in_order).alias(c) for c in ("row", "start", "end")])))
     # A run that overlaps its own first place, as in one word repeated, is part of what is kept.
     later = (F.col("row") != F.col("first.row")) | (F.col("start") >= F.col("first.end"))
-    return placed.where(later).select("row", "start", "end", F.struct("first.row", "first.start", "first.end").alias("first"))
+    return placed.where(later).select("row", "start", "end", "first")
 
 
 def _joined(places: DataFrame) -> DataFrame:

@@ -202,6 +202,37 @@ def test_repeated_passages_wrapped_into_short_lines(spark):
     assert left[:5] == plain_words(texts[4])[:5] and left[-6:] == plain_words(texts[4])[-6:] and len(left) == 11
 
 
+@pytest.mark.parametrize("frequent", [2, 10_000])
+def test_places_of_runs_after_the_first(spark, monkeypatch, frequent):
+    monkeypatch.setattr(repeated_lines, "FREQUENT", frequent)
+    r = random.Random(9)
+    rows = [(r.choice([None, 1, 2, 3]), r.choice([b"a", b"b"]), start, start + 5, r.choice([7, 7, 7, 8, 9, 10 + start]))
+            for start in r.choices(range(12), k=300)]
+    runs = spark.createDataFrame(rows + rows[:20], "id long, row binary, start long, end long, run long")
+    first, expected = {}, []
+    for x in rows:
+        first[x[4]] = min(first.get(x[4], x), x, key=lambda x: (x[0] is None, x[0] or 0, *x[1:4]))
+    for _, row, start, end, run in rows + rows[:20]:
+        _, *kept, _ = first[run]
+        if row != kept[0] or start >= kept[2]:
+            expected.append((row, start, end, *kept))
+    found = repeated_lines._later_places(runs).select("row", "start", "end", "first.*").collect()
+    assert sorted((bytes(a), b, c, bytes(d), e, f) for a, b, c, d, e, f in found) == sorted(expected)
+
+
+def test_runs_are_shuffled_once(spark, monkeypatch):
+    plans, keep = [], repeated_lines.cut_lineage
+
+    def plan_of(df):
+        return df._jdf.queryExecution().executedPlan().toString()
+    monkeypatch.setattr(repeated_lines, "cut_lineage", lambda df: plans.append(plan_of(df)) or keep(df))
+    runs = spark.range(1000).selectExpr("id", "binary('a') AS row", "id AS start", "id + 5 AS end", "id % 400 AS run")
+    placed = plan_of(repeated_lines._later_places(runs))
+    # Only rows of frequent runs are grouped beforehand, and each task groups its own first.
+    assert len(plans) == 1 and re.search(r"Aggregate.*BroadcastHashJoin \[run", plans[0], re.DOTALL), plans
+    assert placed.count("Exchange hashpartitioning(run") == 1 and "SortMergeJoin" not in placed, placed
+
+
 def test_quality_on_held_out_documents(spark, data_dir):
     from pyspark.sql import functions as F
     folder = f"{data_dir}/sf0.1"
