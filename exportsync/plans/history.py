@@ -23,11 +23,14 @@ SEEN_DDL = ("id string, modified_at timestamp, path string, export_id bigint, li
             "customer_email string, service_name string, starts_at timestamp, status string")
 
 
-def last_seen(rows: DataFrame) -> DataFrame:
-    """The state that each export time gives for each booking: its last row by path and line."""
-    payload = F.struct(*FILE_ORDER, *STATE)
-    return (rows.where("id IS NOT NULL").groupBy("id", "modified_at")
-            .agg(F.max_by(payload, F.struct(*FILE_ORDER)).alias("_last")).select("id", "modified_at", "_last.*"))
+def last_seen(rows: DataFrame, *parts: str) -> DataFrame:
+    """The state that each export time gives for each booking: its last row by path and line.
+
+    Columns that depend on the export time alone can be kept as ``parts``; tasks return their rows sorted by these.
+    """
+    payload, keys = F.struct(*FILE_ORDER, *STATE), [*parts, "id", "modified_at"]
+    return (rows.where("id IS NOT NULL").groupBy(*keys)
+            .agg(F.max_by(payload, F.struct(*FILE_ORDER)).alias("_last")).select(*keys, "_last.*"))
 
 
 def versions(seen: DataFrame) -> DataFrame:
@@ -53,7 +56,8 @@ class BookingHistory:
     def merge(self, seen: DataFrame) -> None:
         """Take in states as from ``last_seen``; only the buckets of their bookings are rewritten."""
         done = self.store.versions(self.table.name)
-        self.table.merge(seen, done[-1] + 1 if done else 0, last_seen)
+        # The first states meet no others, so they are stored as they are.
+        self.table.merge(seen, done[-1] + 1 if done else 0, last_seen if done else lambda first: first)
 
     def publish(self) -> DataFrame:
         """Write the versions of all bookings as the next ``booking_history`` table and return it."""
@@ -68,9 +72,10 @@ def booking_history(spark: SparkSession, folder: str, split_ts: datetime = SPLIT
     history, as when an archive of old exports turns up.  The result does not depend on the order.
     """
     history = BookingHistory(spark, root or run_folder(spark, "booking_history"))
-    # The exports are mapped once for both loads.
-    seen = stored(last_seen(mapped_appointments(spark, folder)), "history")
     recent = F.col("modified_at") >= F.lit(split_ts).cast("timestamp")
-    history.merge(seen.where(recent))
-    history.merge(seen.where(~recent))
+    # The exports are mapped once for both loads, and each load reads its own part.
+    mapped = mapped_appointments(spark, folder).withColumn("recent", recent)
+    seen = stored(last_seen(mapped, "recent"), "history", "recent")
+    history.merge(seen.where("recent").drop("recent"))
+    history.merge(seen.where("NOT recent").drop("recent"))
     return history.publish()

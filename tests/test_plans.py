@@ -5,7 +5,7 @@ import re
 
 import pytest
 
-from exportsync.plans import customers, directory, fetched, leads, loads, mapping
+from exportsync.plans import customers, directory, fetched, history, leads, loads, mapping
 from exportsync.sources import listing as L
 from exportsync.plans.inputs import listing
 
@@ -87,6 +87,18 @@ def test_upsert_maps_only_the_last_rows(spark, sf001, monkeypatch):
     assert len(plans) == 1 and maps_after_dedupe(plans[0])
 
 
+def test_history_reads_each_state_for_one_load_only(spark, sf001, monkeypatch):
+    plans = []
+    write = history.BucketTable.write
+    monkeypatch.setattr(history.BucketTable, "write",
+                        lambda table, rows, version: plans.append(plan_of(rows)) or write(table, rows, version))
+    history.booking_history(spark, sf001)
+    first, late = plans
+    assert "Exchange" not in first and "Aggregate" not in first, first
+    assert re.search(r"PartitionFilters: \[[^\]]*recent", first), first
+    assert re.search(r"PartitionFilters: \[[^\]]*NOT recent", late), late
+
+
 def test_newest_files_are_pushed_into_the_scan(spark, sf001):
     chosen = L.latest_snapshot(listing(spark, sf001))
     plan = plan_of(directory.newest_rows(spark, sf001, "customers", chosen))
