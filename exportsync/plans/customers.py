payment_appointments: work out match keys and ids once for each row

Symptom: Matching payments to appointments took far more CPU than its few joins need.
Evidence: Over 0.06 GB it took 744 CPU seconds a GB. Filters for null ids and null match keys repeated the expressions behind these columns, so the cells of a row were named by their header, and emails and services stripped, several times over.
Fix: Ids and match keys are empty text instead of null, so Spark adds no such filters. One plain condition drops appointments without an id. Choosing the last rows no longer carries the export order along twice.
Effect: at 1 GB of input CPU 1070 -> 886 s, shuffle 1.19 -> 1.02 GB, spill 0.00 -> 0.00 GB, read 0.56 -> 0.56 GB, longest task 47 -> 54 s, peak JVM execution memory of a task 483 -> 483 MB; at 6 GB of input CPU 5394 -> 4157 s, shuffle 7.39 -> 6.34 GB, spill 0.38 -> 0.38 GB, read 3.44 -> 3.44 GB, longest task 105 -> 88 s, peak JVM execution memory of a task 954 -> 954 MB; with hot keys, at 1 GB of input CPU 1119 -> 909 s, shuffle 1.07 -> 0.91 GB, spill 0.00 -> 0.00 GB, read 0.53 -> 0.53 GB, longest task 61 -> 46 s, peak JVM execution memory of a task 483 -> 483 MB.

@@ -50,19 +50,23 @@ def match_payments(payments: DataFrame, appointments: DataFrame) -> DataFrame:
     exactly one matches.  Appointments are counted per email, service and day before the join, so
     a shared front-desk email never pairs all its payments with all its appointments.
     """
-    key = {"_email": F.lower(given(F.col("email"))), "_service": F.lower(F.nullif(strip("service"), F.lit(""))),
-           "_day": utc_date("at")}
-    booked = (appointments.withColumns(key).dropna(subset=list(key)).groupBy(*key)
+    # A missing part is empty text and not null: Spark drops null keys before it joins, and would
+    # work out each part once more for that.
+    parts = {"_email": F.lower(given(F.col("email"))), "_service": F.lower(strip("service")),
+             "_day": utc_date("at").cast("string")}
+    key = {name: F.coalesce(c, F.lit("")) for name, c in parts.items()}
+    booked = (appointments.withColumns(key).groupBy(*key)
               .agg(F.count(F.lit(1)).alias("candidates"), F.min("id").alias("appointment_id")))
     payments = payments.select("id", *[c.alias(name) for name, c in key.items()])
     # A payment that lacks a part of the key matches nothing.  Its id takes the place of the
     # service, so that such payments are spread over all tasks instead of meeting in one.
-    complete = F.col("_email").isNotNull() & F.col("_service").isNotNull() & F.col("_day").isNotNull()
-    payments = payments.select("id", F.when(complete, F.col("_email")).alias("_email"), F.when(
-        complete, F.col("_service")).otherwise(F.col("id")).alias("_service"), "_day")
+    complete = (F.col("_email") != "") & (F.col("_service") != "") & (F.col("_day") != "")
+    payments = payments.withColumn("_complete", complete).withColumn(
+        "_service", F.when(F.col("_complete"), F.col("_service")).otherwise(F.col("id")))
+    candidates = F.when(F.col("_complete"), F.col("candidates"))
     return payments.join(booked, list(key), "left").select(
-        "id", F.coalesce("candidates", F.lit(0)).alias("candidates"),
-        F.when(F.col("candidates") == 1, F.col("appointment_id")).alias("appointment_id"))
+        "id", F.coalesce(candidates, F.lit(0)).alias("candidates"),
+        F.when(candidates == 1, F.col("appointment_id")).alias("appointment_id"))
 
 
 def payment_appointments(spark: SparkSession, folder: str) -> DataFrame:
@@ -74,11 +78,15 @@ def payment_appointments(spark: SparkSession, folder: str) -> DataFrame:
     payments = map_payments_fuzzy(payment_records(spark, folder, ordered=True), keep_order=True, extra=[
         field("customer_email").alias("email"), field("service").alias("service"),
         standardize_timestamp(field("appointment_date")).alias("at")])
+    own_id = strip("own_id")
     appointments = map_appointments_standard(appointment_records(spark, folder), keep_order=True, extra=[
-        given(chain("id", "appointment_id")).alias("own_id")])
-    columns = ["id", "email", "service", "at", *ORDER_COLUMNS]
+        chain("id", "appointment_id").alias("own_id")]).where(~own_id.isin("", "-"))
     appointments = appointments.select(
-        F.col("own_id").alias("id"), F.col("customer_email").alias("email"), F.col("service_name").alias("service"),
+        own_id.alias("id"), F.col("customer_email").alias("email"), F.col("service_name").alias("service"),
         F.col("starts_at").alias("at"), *ORDER_COLUMNS)
-    return match_payments(dedupe_last_wins(payments.select(*columns), ["id"], ORDER_COLUMNS),
-                          dedupe_last_wins(appointments, ["id"], ORDER_COLUMNS))
+    # No id is null here.  Saying so spares a search for null ids, for which Spark would name the
+    # cells of each row by its header several times more.
+    return match_payments(*[
+        dedupe_last_wins(rows.withColumn("id", F.coalesce("id", F.lit(""))), ["id"], ORDER_COLUMNS,
+                         ["email", "service", "at"])
+        for rows in (payments, appointments)])

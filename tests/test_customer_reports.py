@@ -76,6 +76,16 @@ def test_payment_appointments(spark, folder):
     assert any(a for _, a in want.values())
 
 
+def test_payments_match_complete_rows_only(spark):
+    ddl, day = "id string, email string, service string, at timestamp", datetime(2025, 3, 4, 10)
+    appointments = [("a", "eva@x.example", "Kayak ", day), ("b", None, "p2", day),
+                    ("c", "-", "kayak", day), ("d", "bo@x.example", "", day), ("e", "bo@x.example", "kayak", None)]
+    payments = [("p1", " EVA@x.example", "kayak", day), ("p2", None, "p2", day), ("p3", "", "kayak", day),
+                ("p4", "bo@x.example", None, day), ("p5", "bo@x.example", "kayak", None)]
+    rows = customers.match_payments(spark.createDataFrame(payments, ddl), spark.createDataFrame(appointments, ddl)).collect()
+    assert {tuple(r) for r in rows} == {("p1", 1, "a"), *((f"p{i}", 0, None) for i in range(2, 6))} and len(rows) == 5
+
+
 def versions_of(rows):
     """The history by plain rules: states by time, equal neighbours joined."""
     seen = defaultdict(dict)

@@ -87,6 +87,15 @@ def test_upsert_maps_only_the_last_rows(spark, sf001, monkeypatch):
     assert len(plans) == 1 and maps_after_dedupe(plans[0])
 
 
+def test_payments_are_matched_without_working_out_keys_twice(spark, sf001):
+    plan = customers.payment_appointments(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
+    # Conditions would repeat what the columns already hold; only appointments without an id are dropped by one.
+    conditions = [c for c in re.findall(r"(?:Filter|Join) .*", plan) if "map_from" in c or "regexp_replace" in c]
+    assert len(conditions) == 1 and conditions[0].count("regexp_replace") == 1, conditions
+    chosen = re.findall(r"max_by\(struct\(([^)]*)\)", plan)
+    assert len(chosen) == 2 and not [c for c in chosen if "path" in c], chosen
+
+
 def test_history_reads_each_state_for_one_load_only(spark, sf001, monkeypatch):
     plans = []
     write = history.BucketTable.write
